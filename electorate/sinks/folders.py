@@ -1,0 +1,27 @@
+"""Looking into output folders on any file system that Spark can write to."""
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the marker ``is_complete`` looks for, whatever the cluster's default."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` ran to its end."""
+    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
+    return file_system.exists(marker)
+
+
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what ``folder`` holds; none if it doesn't exist."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+
+
+def _locate(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
