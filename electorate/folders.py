@@ -1,4 +1,4 @@
-"""Looking into output folders on any file system that Spark can write to."""
+"""Looking into folders on any file system that Spark can reach."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -10,8 +10,13 @@ def marking_writer(rows: DataFrame) -> DataFrameWriter:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` ran to its end."""
-    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
 
 
 def entry_names(spark: SparkSession, folder: str) -> list[str]:

@@ -1,9 +1,16 @@
 """Exact integer arithmetic, for results that floating point would get wrong at the edges."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def long_array(values: Iterable[int]) -> Column:
+    """A constant array of integers, built in one call to the JVM however long it is."""
+    return F.expr(f"CAST(array({', '.join(f'{value:d}' for value in values)}) AS ARRAY<BIGINT>)")
+
+
 def divide_down(total: Column, count: Column) -> Column:
     """``total / count`` rounded down, for a positive count."""
     return F.call_function("div", total - F.pmod(total, count), count)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from electorate.operators.archive import dump_sequence, extend_runs
-from electorate.session import materialize
 from electorate.sinks.outputs import publish_table
 from electorate.sinks.versioned_table import VersionedTable
 from electorate.sources.dumps import parse_dumps
@@ -35,24 +34,15 @@ def merge_dumps(entries: DataFrame, folder: str) -> None:
     """
     spark = entries.sparkSession
     history = history_table(spark, folder)
-    merged = VersionedTable(
-        spark, f"{folder}/merged_dumps", "file_name STRING, dumped_at TIMESTAMP", ["file_name"]
-    )
+    dumps = VersionedTable(spark, f"{folder}/merged_dumps", "file_name STRING, dumped_at TIMESTAMP")
     open_runs = history.read().where("valid_to IS NULL")
-    known = merged.read().withColumn("is_known", F.lit(True))
-    dumps = materialize(
-        dump_sequence(known.unionByName(entries, allowMissingColumns=True))
-        .join(known.drop("dumped_at"), "file_name", "left")
-        .withColumn("position", F.struct("dumped_at", "file_name"))
-    )
     # The history itself says how far it has come, so a stop between the two writes is harmless.
-    reached = dumps.join(open_runs, F.expr("file_name = last_file"), "left_semi")
-    is_new = F.coalesce(F.col("position") > reached.agg(F.max("position")).scalar(), F.lit(True))
-    dumps = materialize(dumps.withColumn("is_new", is_new).drop("position"))
+    is_new = F.col("file_name") > (open_runs.agg(F.max("last_file")).first()[0] or "")
+    merged = dumps.read().where(~is_new)
 
-    if late := dumps.where("NOT is_new AND is_known IS NULL").first():
+    if late := entries.where(~is_new).join(merged, "file_name", "left_anti").first():
         raise ValueError(f"{late.file_name} is older than a dump that the history already holds")
-    fresh = entries.join(dumps.where("is_new"), "file_name", "left_semi")
+    fresh = entries.where(is_new)
     if not fresh.isEmpty():
-        merged.merge(dumps.where("is_new"))
-        history.merge(extend_runs(open_runs, fresh, dumps))
+        dumps.replace(merged.union(fresh.select(merged.columns)).distinct())
+        history.merge(extend_runs(open_runs, fresh, dump_sequence(dumps.read())))

@@ -25,9 +25,9 @@ def natural_bins(frequencies: DataFrame, bins: int = 6, max_passes: int = 100) -
         series: [math.log(low) + (step + 0.5) * math.log(high / low) / bins for step in range(bins)]
         for series, low, high in extremes
     }
-    previous = None
+    nearest, previous = _nearest_bin(bins), None
     for _ in range(max_passes):
-        clusters = _assign(points, centres, bins)
+        clusters = _assign(points, centres, nearest)
         found = clusters.collect()
         # Bins are intervals, so equal extremes mean equal assignments.
         assignment = {(row.series, row.bin, row.low, row.high) for row in found}
@@ -39,12 +39,12 @@ def natural_bins(frequencies: DataFrame, bins: int = 6, max_passes: int = 100) -
     return clusters.select("series", "bin", "low", "high", "cnt", F.exp("mean_log").alias("centre"))
 
 
-def _assign(points: DataFrame, centres: dict[str, list[float]], bins: int) -> DataFrame:
+def _assign(points: DataFrame, centres: dict[str, list[float]], nearest: Column) -> DataFrame:
     # One literal for all centres lets every pass reuse the same generated code.
     by_series = F.from_json(F.lit(json.dumps(centres)), "MAP<STRING, ARRAY<DOUBLE>>")
     return (
         points.withColumn("centres", by_series)
-        .groupBy("series", _nearest_bin(bins))
+        .groupBy("series", nearest)
         .agg(
             F.expr("min(value) AS low"),
             F.expr("max(value) AS high"),

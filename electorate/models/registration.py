@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from electorate.operators.ordering import with_range_blocks, with_running_sums
+from electorate.operators.skew import as_lookup
 from electorate.session import materialize
 
 _NEIGHBOURS = 15
@@ -84,9 +85,10 @@ def _with_guess_by_id(editors: DataFrame) -> DataFrame:
         WHEN above IS NULL THEN greatest(by_edit, below.time)
         ELSE below.time + (above.time - below.time) * ((user_id - below.id) / (above.id - below.id))
         END)""")
+    below = knots.selectExpr("knot + 1 AS segment", "struct(id, time) AS below")
+    above = knots.selectExpr("knot AS segment", "struct(id, time) AS above")
     return (
         ranked.withColumn("segment", segment)
-        .join(knots.selectExpr("knot + 1 AS segment", "struct(id, time) AS below"), "segment", "left")
-        .join(knots.selectExpr("knot AS segment", "struct(id, time) AS above"), "segment", "left")
+        .join(as_lookup(below.join(above, "segment", "full")), "segment", "left")
         .select(*editors.columns, by_id.alias("by_id"))
     )

@@ -2,8 +2,8 @@
 
 A *ledger* is the form in between. It has rows of ``user_id, at, last_at, edits, article_edits``,
 each standing for edits that no cutoff of interest separates, with the epoch seconds of the first
-and the last of them. Revisions are reduced to it per actor before accounts are looked up, so a
-busy author costs one row per slot of time and map task.
+and the last of them. Map tasks reduce their revisions to it before the shuffle, so a busy author
+costs one row per slot of time and task.
 """
 
 from collections.abc import Sequence
@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from electorate.functions.instants import run_date, seconds_literal, utc_date
+from electorate.operators.skew import as_lookup
 from electorate.policy import Policy
+from electorate.session import materialize
 from electorate.sources.extract import EditLog
 
-LEDGER_SCHEMA = "user_id BIGINT, at BIGINT, last_at BIGINT, edits BIGINT, article_edits BIGINT"
-
 
 def timed_revisions(log: EditLog) -> DataFrame:
     """The revisions with their time in epoch seconds, as ``at``."""
@@ -36,9 +36,9 @@ def article_pages(log: EditLog, policy: Policy) -> DataFrame:
     return log.wiki_pages.where(is_article).selectExpr("page_id AS rev_page")
 
 
-def article_revisions(log: EditLog, policy: Policy) -> DataFrame:
-    """The timed revisions of articles."""
-    return timed_revisions(log).join(article_pages(log, policy), "rev_page", "left_semi")
+def only_articles(revisions: DataFrame, log: EditLog, policy: Policy) -> DataFrame:
+    """Keep the revisions of articles."""
+    return revisions.join(article_pages(log, policy), "rev_page")
 
 
 def with_article_flag(revisions: DataFrame, log: EditLog, policy: Policy) -> DataFrame:
@@ -54,43 +54,49 @@ def account_actors(log: EditLog) -> DataFrame:
 
 
 def actors_of(accounts: DataFrame, log: EditLog) -> DataFrame:
-    """The ``rev_actor, user_id`` pairs of the given accounts."""
-    return account_actors(log).join(accounts.select("user_id"), "user_id", "left_semi")
+    """The rows of ``accounts``, once for each of their actors, with its ``rev_actor``."""
+    return account_actors(log).join(as_lookup(accounts), "user_id")
+
+
+def edits_of(accounts: DataFrame, log: EditLog) -> DataFrame:
+    """The timed revisions of some accounts, with their ``user_id``.
+
+    Their actors are written out first: if they prove few, the log is filtered without a shuffle.
+    """
+    actors = materialize(actors_of(accounts.select("user_id"), log))
+    return timed_revisions(log).join(actors, "rev_actor")
 
 
-def tally_edits(revisions: DataFrame, log: EditLog, policy: Policy, *slots: Column) -> DataFrame:
-    """The ledger of timed ``revisions``, with one row per actor and value of ``slots``."""
+def tally(edits: DataFrame, log: EditLog, policy: Policy, *keys: Column | str) -> DataFrame:
+    """The ledger columns of timed revisions, per value of ``keys``."""
     return (
-        with_article_flag(revisions, log, policy)
-        .groupBy("rev_actor", *slots)
+        with_article_flag(edits, log, policy)
+        .groupBy(*keys)
         .agg(
             F.min("at").alias("at"),
             F.max("at").alias("last_at"),
             F.count("*").alias("edits"),
             F.count_if("is_article").alias("article_edits"),
         )
-        .join(account_actors(log), "rev_actor")
     )
 
 
-def daily_ledger(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
-    """A ledger that is exact for every daily run, with at most two rows per account and day.
+def coarse_ledger(revisions: DataFrame, log: EditLog, policy: Policy, *slots: Column) -> DataFrame:
+    """A ledger of timed ``revisions`` with a few ``slots`` of time for each actor.
 
-    Slots end at the runs' time of day and at midnight, where calendar cutoffs can fall.
+    Accounts are looked up only afterwards, when a busy author has shrunk to those few rows.
     """
-    at = F.col("at")
-    slots = run_date(at, as_of).alias("run_day"), utc_date(at).alias("day")
-    return (
-        tally_edits(timed_revisions(log), log, policy, *slots)
-        .groupBy("user_id", "run_day", "day")
-        .agg(
-            F.min("at").alias("at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("edits").alias("edits"),
-            F.sum("article_edits").alias("article_edits"),
-        )
-        .drop("run_day", "day")
-    )
+    return tally(revisions, log, policy, "rev_actor", *slots).join(account_actors(log), "rev_actor")
+
+
+def daily_slots(as_of: datetime) -> tuple[Column, Column]:
+    """Slots that no daily run's cutoff divides: they end at its time of day and at midnight."""
+    return run_date(F.col("at"), as_of).alias("run_day"), utc_date(F.col("at")).alias("day")
+
+
+def daily_ledger(edits: DataFrame, log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
+    """A ledger of ``edits`` that suits every daily run, with up to two rows per account and day."""
+    return tally(edits, log, policy, "user_id", *daily_slots(as_of))
 
 
 def is_recent(instant: Column, policy: Policy) -> Column:
@@ -115,7 +121,7 @@ def sum_activity(
 def activity_at(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
     """The activity of every ``user_id`` with an edit, from a single pass over the log."""
     instant = seconds_literal(as_of)
-    ledger = tally_edits(timed_revisions(log), log, policy, is_recent(instant, policy))
+    ledger = coarse_ledger(timed_revisions(log), log, policy, is_recent(instant, policy))
     return sum_activity(ledger, instant, policy)
 
 

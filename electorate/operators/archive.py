@@ -1,4 +1,7 @@
-"""What the dumps of old runs say. The operators take the entries that ``parse_dumps`` yields."""
+"""What the dumps of old runs say. The operators take the entries that ``parse_dumps`` yields.
+
+A dump's name begins with its time in a fixed number of digits, so names sort by time.
+"""
 
 from datetime import UTC, datetime
 
@@ -13,7 +16,6 @@ from electorate.operators.ordering import so_far
 from electorate.operators.profile import registration_counts
 from electorate.operators.voter_rolls import voter_rolls
 from electorate.policy import Policy
-from electorate.session import materialize
 from electorate.sources.extract import EditLog
 
 
@@ -27,7 +29,7 @@ def listings(entries: DataFrame) -> DataFrame:
 def dump_sequence(entries: DataFrame) -> DataFrame:
     """One row per dump, with its ``previous_file``, ``next_file`` and ``next_dumped_at``."""
     # The window sees one row per dump.
-    in_order = Window.orderBy("dumped_at", "file_name")
+    in_order = Window.orderBy("file_name")
     neighbours = {
         "previous_file": F.lag("file_name").over(in_order),
         "next_file": F.lead("file_name").over(in_order),
@@ -100,23 +102,22 @@ def extend_runs(open_runs: DataFrame, entries: DataFrame, sequence: DataFrame) -
         f"{ALL_TIME} AS last_all_time",
     )
     # An account has at most one row per dump.
-    timeline = Window.partitionBy("user_id").orderBy("position")
+    timeline = Window.partitionBy("user_id").orderBy("first_file")
     expected = F.lag(F.array("next_file", "user_name")).over(timeline)
     opens = F.when(F.array("first_file", "user_name") == expected, 0).otherwise(1)
     return (
         single_runs.unionByName(open_runs.select(*single_runs.columns))
         .join(sequence, F.expr("last_file = file_name"))
-        .withColumn("position", F.struct("valid_from", "first_file"))
         .withColumn("opens", opens)
         .withColumn("run_no", F.sum("opens").over(so_far(timeline)))
         .groupBy("user_id", "user_name", "run_no")
         .agg(
-            F.min_by("first_file", "position").alias("first_file"),
-            F.max_by("last_file", "position").alias("last_file"),
+            F.min("first_file").alias("first_file"),
+            F.max("last_file").alias("last_file"),
             F.min("valid_from").alias("valid_from"),
-            F.max_by("next_dumped_at", "position").alias("valid_to"),
+            F.max_by("next_dumped_at", "last_file").alias("valid_to"),
             F.sum("dumps").alias("dumps"),
-            F.max_by("last_all_time", "position").alias("last_all_time"),
+            F.max_by("last_all_time", "last_file").alias("last_all_time"),
         )
         .drop("run_no")
     )

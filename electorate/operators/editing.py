@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from electorate.functions.instants import DAY, seconds_literal, utc_month, utc_year
 from electorate.operators.activity import (
-    account_actors,
     actors_of,
+    edits_of,
     is_recent,
     timed_revisions,
     with_article_flag,
@@ -44,8 +44,8 @@ def edits_by_author_status(log: EditLog, policy: Policy) -> DataFrame:
 
     The status is ``no_account``, ``bot``, ``eligible`` or ``not_eligible``.
     """
-    spells = merge_periods(exact_periods(log, policy)).join(account_actors(log), "user_id")
-    spells = spells.selectExpr("rev_actor AS voter", "starts", "ends")
+    spells = actors_of(merge_periods(exact_periods(log, policy)), log)
+    spells = materialize(spells.selectExpr("rev_actor AS voter", "starts", "ends"))
     # An account's spells are disjoint, and at most ``min_recent_edits`` of them end per window.
     in_spell = F.expr("rev_actor = voter AND starts <= at AND at < ends")
     status = F.expr("""CASE
@@ -54,8 +54,7 @@ def edits_by_author_status(log: EditLog, policy: Policy) -> DataFrame:
         WHEN could_vote THEN 'eligible'
         ELSE 'not_eligible' END""")
     return (
-        with_article_flag(timed_revisions(log), log, policy)
-        .join(spells, in_spell, "left")
+        with_article_flag(timed_revisions(log).join(spells, in_spell, "left"), log, policy)
         .groupBy(
             "rev_actor",
             utc_month(F.col("at")).alias("month"),
@@ -77,44 +76,37 @@ def namespace_activity(cohort: DataFrame, log: EditLog) -> DataFrame:
 
     Totals are labelled ``all``, and the namespace of a page without a row ``missing``.
     """
-    edits = timed_revisions(log).join(actors_of(cohort, log), "rev_actor")
-    # Members and pages are reduced side by side before the totals multiply any rows.
-    visits = (
+    edits = edits_of(cohort, log).withColumn("year", utc_year(F.col("at")))
+    year_and_total = F.expr("explode(array(string(year), 'all'))")
+    namespace_and_total = F.expr("explode(array(ifnull(string(page_namespace), 'missing'), 'all'))")
+    members = (
         with_namespace(edits, log)
-        .select(
-            utc_year(F.col("at")).alias("year"),
-            "page_namespace",
-            F.expr("stack(2, true, user_id, false, rev_page) AS (is_member, id)"),
-        )
-        .groupBy("year", "page_namespace", "is_member", "id")
-        .agg(F.count("*").alias("edits"))
+        .groupBy("year", "page_namespace", "user_id")
+        .count()
+        .withColumn("year", year_and_total)
+        .withColumn("namespace", namespace_and_total)
+        .groupBy("year", "namespace")
+        .agg(F.sum("count").alias("edits"), F.count_distinct("user_id").alias("members"))
     )
-    namespace = "coalesce(string(page_namespace), 'missing')"
-    return (
-        visits.withColumn("year", F.expr("explode(array(string(year), 'all'))"))
-        .withColumn("namespace", F.expr(f"explode(array({namespace}, 'all'))"))
-        .groupBy("year", "namespace", "is_member", "id")
-        .agg(F.sum("edits").alias("edits"))
+    yearly_pages = edits.select("year", "rev_page").withColumn("year", year_and_total).distinct()
+    # A page lies in one namespace, so its counts simply add up across them.
+    pages = (
+        with_namespace(yearly_pages, log)
+        .groupBy("year", "page_namespace")
+        .count()
+        .withColumn("namespace", namespace_and_total)
         .groupBy("year", "namespace")
-        .agg(
-            F.expr("sum(IF(is_member, edits, 0)) AS edits"),
-            F.expr("count_if(is_member) AS members"),
-            F.expr("count_if(NOT is_member) AS page_count"),
-        )
+        .agg(F.sum("count").alias("page_count"))
     )
+    return members.join(pages, ["year", "namespace"])
 
 
 def bot_suspects(
     cohort: DataFrame, log: EditLog, burst_seconds: int = 600, min_burst_edits: int = 50
 ) -> DataFrame:
-    """The members who made ``min_burst_edits`` within ``burst_seconds``, and their largest burst."""
+    """The members who made ``min_burst_edits`` in ``burst_seconds``, with their largest burst."""
     named = materialize(cohort.select("user_id", "user_name"))
-    per_second = (
-        timed_revisions(log)
-        .join(actors_of(named, log), "rev_actor")
-        .groupBy("user_id", "at")
-        .agg(F.count("*").alias("edits"))
-    )
+    per_second = edits_of(named, log).groupBy("user_id", "at").agg(F.count("*").alias("edits"))
     # An account is searched a day at a time, and each day borrows the start of the next.
     length = max(DAY, burst_seconds)
     own_day = f"floor(at / {length})"
@@ -139,4 +131,4 @@ def bot_suspects(
 
 
 def _known_authors(log: EditLog, policy: Policy) -> DataFrame:
-    return with_bot_flag(actors_of(log.accounts, log), log, policy)
+    return actors_of(with_bot_flag(log.accounts.select("user_id"), log, policy), log)

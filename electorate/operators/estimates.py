@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from electorate.functions.instants import utc_month, utc_year
-from electorate.operators.activity import account_actors, actors_of, article_revisions
+from electorate.functions.numbers import long_array
+from electorate.operators.activity import account_actors, edits_of, only_articles, timed_revisions
 from electorate.operators.eligibility import counter_suffices, verdicts_at, with_bot_flag
 from electorate.policy import Policy
 from electorate.sources.extract import EditLog
@@ -31,15 +32,16 @@ def activity_quantiles(
     """Per year, approximate quantiles of the article edits of the accounts that made any."""
     fractions = [percent / 100 for percent in percents]
     return (
-        article_revisions(log, policy)
+        only_articles(timed_revisions(log), log, policy)
         .groupBy("rev_actor", utc_year(F.col("at")).alias("year"))
         .agg(F.count("*").alias("edits"))
-        .join(actors_of(log.accounts, log), "rev_actor")
+        .join(account_actors(log), "rev_actor")
         .groupBy("user_id", "year")
         .agg(F.sum("edits").alias("edits"))
+        .join(log.accounts.select("user_id"), "user_id")
         .groupBy("year")
         .agg(
-            F.lit(list(percents)).cast("array<long>").alias("percent"),
+            long_array(percents).alias("percent"),
             F.count("*").alias("editors"),
             F.percentile_approx("edits", fractions, _QUANTILE_ACCURACY).alias("edits"),
         )
@@ -51,7 +53,7 @@ def activity_quantiles(
 def active_editors(log: EditLog, policy: Policy) -> DataFrame:
     """Per month, the estimated distinct article authors of it and of the year that it ends."""
     monthly = (
-        article_revisions(log, policy)
+        only_articles(timed_revisions(log), log, policy)
         .groupBy(utc_month(F.col("at")).alias("month"))
         .agg(
             F.count("*").alias("revisions"),
@@ -105,7 +107,7 @@ def sampled_cohort_size(
     """
     drawn = F.pmod(F.xxhash64("user_id", F.lit(seed)), one_in) == 0
     sample = log.accounts.where(counter_suffices(policy) & drawn)
-    revisions = log.revisions.join(actors_of(sample, log), "rev_actor", "left_semi")
+    revisions = edits_of(sample, log).select(log.revisions.columns)
     return (
         verdicts_at(replace(log, revisions=revisions), as_of, policy)
         .where("counter_ok")

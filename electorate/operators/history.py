@@ -16,7 +16,7 @@ from electorate.functions.instants import (
 )
 from electorate.functions.packed_time import pack_time
 from electorate.functions.text import SERIES_LABEL, series_date
-from electorate.operators.activity import timed_revisions
+from electorate.operators.activity import daily_slots, timed_revisions
 from electorate.operators.distribution import QUARTILES, summarize, whole_percentile
 from electorate.operators.eligibility import ALL_TIME, LAST_YEAR
 from electorate.operators.spells import (
@@ -87,7 +87,7 @@ def statistics_history(log: EditLog, as_of: datetime, policy: Policy) -> DataFra
 
 
 def calendar_rule_gap(log: EditLog, as_of: datetime, fixed: Policy, calendar: Policy) -> DataFrame:
-    """Per date, the voters under two policies that differ only in their spans, and under one only."""
+    """Per date, the voters under each of two policies that differ only in their spans."""
     ledger = materialize(contender_ledger(log, as_of, fixed))
     fixed_spells, calendar_spells = (
         materialize(merge_periods(as_run_dates(eligible_periods(ledger, policy), as_of)))
@@ -112,7 +112,7 @@ def rule_cutoffs(log: EditLog, as_of: datetime, fixed: Policy, calendar: Policy)
     at = F.col("at")
     slots = materialize(
         timed_revisions(log)
-        .groupBy(run_date(at, as_of).alias("run_day"), utc_date(at).alias("day"))
+        .groupBy(*daily_slots(as_of))
         .agg(F.min("at").alias("at"), F.count("*").alias("revisions"))
     )
     spans = {

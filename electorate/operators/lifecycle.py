@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from electorate.functions.instants import DAY, date_of, epoch_seconds, seconds_literal, utc_year
-from electorate.operators.activity import actors_of, article_revisions, first_edits
+from electorate.operators.activity import edits_of, first_edits, only_articles
 from electorate.operators.distribution import summarize
 from electorate.operators.eligibility import bots
-from electorate.operators.ordering import first_per_group
+from electorate.operators.skew import first_per_group
 from electorate.operators.spells import daily_periods, exact_periods, on_recurring_dates
 from electorate.operators.voter_rolls import voter_rolls
 from electorate.policy import Policy
@@ -49,7 +49,7 @@ def time_to_eligibility(log: EditLog, as_of: datetime, policy: Policy) -> DataFr
 
 
 def cohort_retention(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
-    """Of the accounts first eligible on an anniversary of ``as_of``, those eligible on later ones."""
+    """Judged yearly on the date of ``as_of``: how many of each year's new voters remain later."""
     last = date_of(as_of)
     retained = (
         on_recurring_dates(daily_periods(log, as_of, policy), last, every_months=12)
@@ -83,11 +83,8 @@ def eligibility_expiry(
     if required == 0:
         raise ValueError("Nobody lapses under a policy that asks for no recent edits")
     now = epoch_seconds(as_of)
-    edits = (
-        article_revisions(log, policy)
-        .join(actors_of(voter_rolls(log, [as_of], policy), log), "rev_actor")
-        .selectExpr("user_id", f"IF(at <= {now}, at, NULL) AS at")
-    )
+    edits = only_articles(edits_of(voter_rolls(log, [as_of], policy), log), log, policy)
+    edits = edits.selectExpr("user_id", f"IF(at <= {now}, at, NULL) AS at")
     later_cutoff = policy.recent_window.before(seconds_literal(as_of) + horizon_days * DAY)
     return (
         first_per_group(edits, ["user_id"], [F.desc_nulls_last("at")], required)

@@ -6,6 +6,7 @@ ordering handles one row per block. Keys and blocks must not be null.
 """
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 BLOCK = "block"
 
-_MIN_BLOCKS = 64
+_MIN_BLOCK_ROWS = 1_000
+_BLOCKS_PER_TASK = 8
 _MAX_BLOCKS = 50_000
+_SAMPLES_PER_BLOCK = 20
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -33,33 +36,26 @@ def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def first_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
-    """The first ``count`` rows of each group, with their ``place`` counted from 1.
-
-    Spark applies the limit in every map task before it shuffles, so a hot group is cheap. It does
-    so for counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
 def with_bucket(rows: DataFrame, column: str, bounds: Sequence[float], name: str) -> DataFrame:
     """Add, as ``name``, how many of the distinct ``bounds`` lie strictly below ``column``."""
-    if not bounds:
-        return rows.withColumn(name, F.lit(0))
-    splits = [-math.inf, *(math.nextafter(bound, math.inf) for bound in sorted(set(bounds)))]
-    search = Bucketizer(splits=[*splits, math.inf], inputCol=column, outputCol=name)
+    cuts = sorted({math.nextafter(bound, math.inf) for bound in bounds}) or [sys.float_info.max]
+    search = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol=name)
     # Declaring the bucket never null keeps joins on it from repeating the search in a filter.
     return search.transform(rows).withColumn(name, F.expr(f"coalesce(int({name}), 0)"))
 
 
 def with_range_blocks(rows: DataFrame, key: str) -> DataFrame:
-    """Add blocks of about equal size along a unique integer ``key``, however it is spread."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = min(max(2 * partitions, _MIN_BLOCKS), _MAX_BLOCKS)
-    bounds = rows.approxQuantile(key, [step / blocks for step in range(1, blocks)], 0.25 / blocks)
+    """Add blocks of about equal size along an integer ``key``, however it is spread.
+
+    A sample of fixed size places the cuts. It affects only the balance, never a result.
+    """
+    count = rows.count()
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(count // _MIN_BLOCK_ROWS, tasks * _BLOCKS_PER_TASK, _MAX_BLOCKS)
+    bounds = []
+    if blocks > 1:
+        sample = rows.select(key).sample(blocks * _SAMPLES_PER_BLOCK / count, seed=0).collect()
+        bounds = sorted(value for (value,) in sample)[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]
     return with_bucket(rows, key, bounds, BLOCK)
 
 

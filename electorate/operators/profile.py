@@ -22,7 +22,7 @@ from electorate.operators.distribution import (
     whole_percentile,
 )
 from electorate.operators.eligibility import EDIT_COUNTS, LAST_YEAR
-from electorate.operators.ordering import first_per_group
+from electorate.operators.skew import first_per_group
 from electorate.session import materialize
 
 # The year in which the wiki began to record registrations, which the report singles out.

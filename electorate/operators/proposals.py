@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from electorate.functions.instants import DAY, epoch_seconds, seconds_literal
+from electorate.functions.numbers import long_array
 from electorate.operators.activity import account_actors, is_recent, timed_revisions, with_namespace
 from electorate.operators.eligibility import COUNTER, judge
 from electorate.policy import Policy
@@ -94,7 +95,7 @@ def _activity(log: EditLog, as_of: datetime, policy: Policy, grid: Grid) -> Data
 
 def _with_proposals(rows: DataFrame, grid: Grid) -> DataFrame:
     """Each row once per proposal, with every parameter's value and its position, ``NAME_no``."""
-    axes = {name: F.lit(list(getattr(grid, name))).cast("array<long>") for name in _PARAMETERS[:-1]}
+    axes = {name: long_array(getattr(grid, name)) for name in _PARAMETERS[:-1]}
     axes["namespaces"] = F.lit([",".join(map(str, choice)) for choice in grid.namespaces])
     for name, values in axes.items():
         rows = rows.select("*", F.posexplode(values).alias(f"{name}_no", name))

@@ -14,14 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from electorate.functions.instants import date_literal, epoch_seconds, run_date
-from electorate.operators.activity import (
-    actors_of,
-    daily_ledger,
-    timed_revisions,
-    with_article_flag,
-)
+from electorate.operators.activity import daily_ledger, edits_of, with_article_flag
 from electorate.operators.eligibility import contenders
-from electorate.operators.ordering import before, first_per_group, so_far
+from electorate.operators.ordering import before, so_far
+from electorate.operators.skew import first_per_group
 from electorate.policy import Policy
 from electorate.sources.extract import EditLog
 
@@ -37,7 +33,8 @@ def eligible_periods(ledger: DataFrame, policy: Policy, known_at: str = "at") ->
     limit their number, as those of this module do.
     """
     expires_at = F.greatest(known_at, policy.recent_window.after(F.col("at")))
-    events = ledger.withColumn("expires_at", expires_at).select(
+    by_account = ledger.repartition("user_id").withColumn("expires_at", expires_at)
+    events = by_account.select(
         "user_id",
         policy.tenure.after(F.col("at")).alias("tenured_at"),
         F.expr(f"""stack(2,
@@ -68,16 +65,12 @@ def decisive_ledger(log: EditLog, policy: Policy) -> DataFrame:
     span; counts beyond the thresholds are not meaningful.
     """
     earliest = max(policy.min_total_edits, policy.min_recent_edits, 1)
-    edits = (
-        with_article_flag(timed_revisions(log), log, policy)
-        .join(actors_of(contenders(log, policy), log), "rev_actor")
-        .selectExpr(
-            "user_id",
-            "at",
-            f"floor(at / {policy.recent_window.shortest_seconds}) AS span",
-            "is_article",
-            "explode(IF(is_article, array(1, -1), array(1))) AS direction",
-        )
+    edits = with_article_flag(edits_of(contenders(log, policy), log), log, policy).selectExpr(
+        "user_id",
+        "at",
+        f"floor(at / {policy.recent_window.shortest_seconds}) AS span",
+        "is_article",
+        "explode(IF(is_article, array(1, -1), array(1))) AS direction",
     )
     groups = ["user_id", "span", "is_article", "direction"]
     needed = f"IF(is_article, IF(direction = 1, {earliest}, {policy.min_recent_edits}), 1)"
@@ -103,7 +96,7 @@ def exact_periods(log: EditLog, policy: Policy) -> DataFrame:
 
 def contender_ledger(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
     """The daily ledger of the accounts that counter and groups allow to vote."""
-    return daily_ledger(log, as_of, policy).join(contenders(log, policy), "user_id", "left_semi")
+    return daily_ledger(edits_of(contenders(log, policy), log), log, as_of, policy)
 
 
 def as_run_dates(periods: DataFrame, as_of: datetime) -> DataFrame:

@@ -43,7 +43,7 @@ def compact_snapshot_archive(
     """
     folder = output_dir or new_folder(spark)
     entries = _entries(spark, data_dir)
-    is_newest = F.col("dumped_at") == entries.agg(F.max("dumped_at")).scalar()
+    is_newest = F.col("file_name") == entries.agg(F.max("file_name")).first()[0]
     merge_dumps(entries.where(~is_newest), folder)
     merge_dumps(entries.where(is_newest), folder)
     return history_table(spark, folder).read().drop("last_file")

@@ -12,8 +12,8 @@ from electorate.operators import editing, history, lifecycle, spells
 from electorate.plans.defaults import RUN_INSTANT
 from electorate.policy import CALENDAR_POLICY, DEFAULT_POLICY, Policy
 from electorate.session import new_folder
-from electorate.sources.extract import EditLog, read_table
-from electorate.sources.series import published_points
+from electorate.sources.extract import EditLog
+from electorate.sources.series import published_points, read_series_lines
 
 
 def eligibility_history(
@@ -37,7 +37,7 @@ def catch_up_missed_runs(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fill the gaps that outages left in the series, without revising published points."""
-    published = read_table(spark, data_dir, "series_lines")
+    published = read_series_lines(spark, data_dir)
     table = series.import_points(published, output_dir or new_folder(spark))
     series.catch_up(EditLog.read(spark, data_dir), table, as_of, policy)
     so_far = (F.col("series") == SERIES_LABEL) & (F.col("date") <= date_literal(date_of(as_of)))
@@ -51,7 +51,7 @@ def series_audit(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Find faulty runs: each published point against a recomputation and the week before."""
-    points = published_points(read_table(spark, data_dir, "series_lines"))
+    points = published_points(read_series_lines(spark, data_dir))
     return history.series_audit(points, EditLog.read(spark, data_dir), as_of, policy)
 
 

@@ -12,7 +12,8 @@ from electorate.policy import DEFAULT_POLICY, Policy
 from electorate.session import materialize, new_folder
 from electorate.sinks import charts, snapshot
 from electorate.sinks.outputs import publish_table
-from electorate.sources.extract import EditLog, read_table
+from electorate.sources.extract import EditLog
+from electorate.sources.series import read_series_lines
 
 
 def daily_run(
@@ -103,7 +104,7 @@ def append_series(
 ) -> DataFrame:
     """Append the cohort's size to the text of the daily series, leaving its history as it is."""
     point = profile.daily_point(cohort(EditLog.read(spark, data_dir), as_of, policy), as_of)
-    published = read_table(spark, data_dir, "series_lines")
+    published = read_series_lines(spark, data_dir)
     return series.append_line(point, published, output_dir or new_folder(spark), as_of)
 
 
@@ -115,7 +116,7 @@ def upsert_series(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the series as a keyed table, in which a second run on a day corrects its point."""
-    published = read_table(spark, data_dir, "series_lines")
+    published = read_series_lines(spark, data_dir)
     table = series.import_points(published, output_dir or new_folder(spark))
     members = cohort(EditLog.read(spark, data_dir), as_of, policy)
     series.upsert_point(profile.daily_point(members, as_of), table)

@@ -2,7 +2,8 @@
 WITH tails AS (
     SELECT series, x_min, count(*) AS tail_cnt,
            1 + count(*) / sum(ln(value / (x_min::DOUBLE - 0.5))) AS alpha
-    FROM (SELECT DISTINCT series, value AS x_min FROM member_values) JOIN member_values USING (series)
+    FROM (SELECT DISTINCT series, value AS x_min FROM member_values)
+    JOIN member_values USING (series)
     WHERE value >= x_min
     GROUP BY series, x_min
 ), fits AS (

@@ -2,7 +2,8 @@
 -- Each account's verdict at every second at which it could change.
 WITH made AS (
     SELECT user_id, edited_at,
-           sum(count(*) FILTER (is_article)) OVER (PARTITION BY user_id ORDER BY edited_at) AS total,
+           sum(count(*) FILTER (is_article)) OVER (PARTITION BY user_id ORDER BY edited_at)
+               AS total,
            min(edited_at) OVER (PARTITION BY user_id) AS first_edit
     FROM edit_rows WHERE counter_ok AND NOT is_bot GROUP BY user_id, edited_at
 ), moments AS (

@@ -17,7 +17,8 @@ LEFT JOIN (
            actor_user IS NOT NULL AND NOT EXISTS (FROM accounts WHERE user_id = actor_user)
     FROM actors
     UNION ALL
-    SELECT 'account_with_several_actors', (SELECT count(*) FROM actors WHERE actor_user = user_id) > 1
+    SELECT 'account_with_several_actors',
+           (SELECT count(*) FROM actors WHERE actor_user = user_id) > 1
     FROM accounts
     UNION ALL
     SELECT 'counter_missing', user_editcount IS NULL FROM accounts

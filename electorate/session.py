@@ -42,16 +42,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/electorate-{uuid.uuid4().hex}"
+    """An unused path in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/electorate-{application}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, for results that several steps read."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    """Compute ``rows`` once, into a table in the shared folder.
+
+    Later steps don't repeat the work, even after executors are lost. They are also planned with the
+    table's true size, so Spark broadcasts it exactly when it is small.
+    """
+    folder = new_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:

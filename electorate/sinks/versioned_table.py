@@ -10,8 +10,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from electorate.sinks.folders import entry_names, is_complete, marking_writer
+from electorate.folders import entry_names, is_complete, marking_writer
+from electorate.sources.schemas import empty_table
 
 _FULL = "full"
 _DELTA = "delta"
@@ -46,7 +48,7 @@ class VersionedTable:
         if not (self.key and deltas):
             return self._load(versions, self.schema)
         base = self._load([name for name in versions if _kind(name) == _FULL], self.schema)
-        changes = self._load(deltas, f"{self.schema}, deleted BOOLEAN")
+        changes = self._load(deltas, self._schema_of(_DELTA))
         untouched = base.join(changes, list(self.key), "left_anti")
         if len(deltas) > 1:
             latest = F.max_by(F.struct("*"), "_metadata.file_path").alias("latest")
@@ -55,15 +57,14 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(self._conform(rows, self.schema), _FULL, label)
+        self._write(rows, _FULL, label)
 
     def merge(
         self, rows: DataFrame, label: str | None = None, delete_where: Column | None = None
     ) -> None:
         """Insert or replace ``rows``, one per key; those matching ``delete_where`` are deleted."""
         deleted = F.lit(False) if delete_where is None else delete_where
-        changes = rows.withColumn("deleted", deleted)
-        self._write(self._conform(changes, f"{self.schema}, deleted BOOLEAN"), _DELTA, label)
+        self._write(rows.withColumn("deleted", deleted), _DELTA, label)
 
     def compact(self) -> list[str]:
         """Fold all changes into one version, and return the folders that are no longer read."""
@@ -76,7 +77,11 @@ class VersionedTable:
         if label and any(name.endswith(suffix) and self._is_complete(name) for name in names):
             return
         number = int(names[-1].split("-")[0]) + 1 if names else 0
-        marking_writer(rows).parquet(f"{self.path}/{number:08d}{suffix}")
+        declared = rows.to(StructType.fromDDL(self._schema_of(kind)))
+        marking_writer(declared).parquet(f"{self.path}/{number:08d}{suffix}")
+
+    def _schema_of(self, kind: str) -> str:
+        return self.schema if kind == _FULL else f"{self.schema}, deleted BOOLEAN"
 
     def _live_versions(self) -> list[str]:
         """The complete versions from the newest back to the last full one."""
@@ -92,12 +97,9 @@ class VersionedTable:
 
     def _load(self, names: list[str], schema: str) -> DataFrame:
         if not names:
-            return self.spark.sql(f"SELECT inline(array(CAST(NULL AS STRUCT<{schema}>))) LIMIT 0")
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
 
-    def _conform(self, rows: DataFrame, schema: str) -> DataFrame:
-        return rows.to(self._load([], schema).schema)
-
 
 def _kind(version: str) -> str:
     return version.split("-")[1]

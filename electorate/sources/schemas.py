@@ -1,6 +1,6 @@
 """The declared columns of every input table, as the source systems deliver them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 RAW_SCHEMAS = {
@@ -38,6 +38,11 @@ def column_names(table: str) -> list[str]:
     return [column.split()[0] for column in RAW_SCHEMAS[table].split(",")]
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows with the columns of the DDL ``schema``, in a form that the optimiser sees through."""
+    return spark.sql(f"SELECT inline(array(CAST(NULL AS STRUCT<{schema}>))) LIMIT 0")
+
+
 def check_schema(rows: DataFrame, table: str) -> None:
     """Raise ``SchemaMismatch`` unless ``rows`` has the columns of ``table``. More are allowed."""
     found = dict(rows.dtypes)

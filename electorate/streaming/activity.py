@@ -1,29 +1,33 @@
 """Results that follow from a stored daily ledger, to which each batch adds its own rows.
 
-The jobs take a stream of raw revisions, each delivered once, and use ``log`` for the other four
-tables. An edit is classified by the page and actor rows that exist when it arrives.
+The jobs take a stream of raw revisions and use ``log`` for the other four tables. An edit keeps the
+namespace that its page had when it arrived; ``jobs.merges`` allows for later moves and deletions.
 """
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from electorate.functions.instants import run_date, seconds_literal
+from electorate.functions.instants import seconds_literal
 from electorate.jobs.merges import cohort_table
-from electorate.operators.activity import LEDGER_SCHEMA, daily_ledger, sum_activity
+from electorate.operators.activity import daily_ledger, sum_activity
 from electorate.operators.eligibility import judge, members
+from electorate.operators.skew import having_keys
 from electorate.policy import Policy
 from electorate.session import materialize
 from electorate.sinks.versioned_table import VersionedTable
-from electorate.sources.extract import EditLog, decode_revisions
-from electorate.streaming.batches import process_arrivals
+from electorate.sources.extract import EditLog
+from electorate.streaming.batches import process_edits
 
 
 def ledger_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The activity per account and day."""
-    return VersionedTable(spark, f"{folder}/ledger", LEDGER_SCHEMA)
+    schema = (
+        "user_id BIGINT, run_day DATE, at BIGINT, last_at BIGINT, "
+        "edits BIGINT, article_edits BIGINT"
+    )
+    return VersionedTable(spark, f"{folder}/ledger", schema)
 
 
 def update_cohort(
@@ -36,10 +40,10 @@ def update_cohort(
     """
     ledger = ledger_table(revisions.sparkSession, folder)
 
-    def apply_batch(batch: DataFrame, label: str) -> None:
-        ledger.merge(_batch_ledger(batch, log, as_of, policy), label)
+    def apply_batch(edits: DataFrame, label: str) -> None:
+        ledger.merge(daily_ledger(edits, log, as_of, policy), label)
 
-    process_arrivals(revisions, folder, apply_batch)
+    process_edits(revisions, log, folder, apply_batch)
     instant = seconds_literal(as_of)
     activity = sum_activity(ledger.read(), instant, policy)
     cohort = cohort_table(revisions.sparkSession, folder)
@@ -58,25 +62,17 @@ def update_daily_totals(
     ledger = ledger_table(spark, folder)
     schema = "run_day DATE, edits BIGINT, article_edits BIGINT, editors BIGINT"
     totals = VersionedTable(spark, f"{folder}/daily_totals", schema, ["run_day"])
-    run_day = run_date(F.col("at"), as_of).alias("run_day")
     sums = [F.sum(name).alias(name) for name in ("edits", "article_edits")]
 
-    def apply_batch(batch: DataFrame, label: str) -> None:
-        arrived = _batch_ledger(batch, log, as_of, policy)
-        arrived = materialize(arrived.join(log.accounts, "user_id", "left_semi"))
+    def apply_batch(edits: DataFrame, label: str) -> None:
+        arrived = materialize(daily_ledger(edits, log, as_of, policy))
         ledger.merge(arrived, label)
         touched = (
-            ledger.read()
-            .select("*", run_day)
-            .join(arrived.select(run_day).distinct(), "run_day", "left_semi")
+            having_keys(ledger.read(), arrived, "run_day")
             .groupBy("run_day")
             .agg(*sums, F.count_distinct("user_id").alias("editors"))
         )
         totals.merge(touched, label)
 
-    process_arrivals(revisions, folder, apply_batch)
+    process_edits(revisions, log, folder, apply_batch)
     return totals.read()
-
-
-def _batch_ledger(batch: DataFrame, log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
-    return daily_ledger(replace(log, revisions=decode_revisions(batch)), as_of, policy)

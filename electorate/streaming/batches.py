@@ -1,13 +1,18 @@
 """Feeding a stream to a job, one micro-batch at a time."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from electorate.operators.activity import actors_of, timed_revisions
+from electorate.session import materialize
+from electorate.sources.extract import EditLog, decode_revisions
 
-def process_arrivals(
-    stream: DataFrame, folder: str, apply_batch: Callable[[DataFrame, str], None]
-) -> None:
+ApplyBatch = Callable[[DataFrame, str], None]
+
+
+def process_arrivals(stream: DataFrame, folder: str, apply_batch: ApplyBatch) -> None:
     """Call ``apply_batch(rows, label)`` for everything that has arrived since the last call.
 
     A batch that was interrupted is delivered again with the same rows and label. Passing the label
@@ -23,3 +28,17 @@ def process_arrivals(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def process_edits(revisions: DataFrame, log: EditLog, folder: str, apply_batch: ApplyBatch) -> None:
+    """Process a stream of raw revisions as edits of known accounts, with ``user_id`` and ``at``.
+
+    Each revision must be delivered once, and not before ``log`` knows its actor and its page.
+    """
+    actors = materialize(actors_of(log.accounts.select("user_id"), log))
+
+    def attribute(batch: DataFrame, label: str) -> None:
+        timed = timed_revisions(replace(log, revisions=decode_revisions(batch)))
+        apply_batch(timed.join(actors, "rev_actor"), label)
+
+    process_arrivals(revisions, folder, attribute)

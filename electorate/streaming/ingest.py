@@ -1,11 +1,15 @@
 """Landing the revision feed: every revision once, damaged ones apart."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from electorate.operators.skew import having_keys
 from electorate.session import materialize
 from electorate.sinks.versioned_table import VersionedTable
 from electorate.sources.feeds import (
+    ACCEPTED,
     CHECKED_REVISION_SCHEMA,
     check_revision_feed,
     damaged_revisions,
@@ -24,16 +28,10 @@ def quarantine_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def unseen_revisions(batch: DataFrame, *seen: DataFrame) -> DataFrame:
-    """The checked rows of a raw feed ``batch`` whose ``rev_id`` is in none of ``seen``.
-
-    Each table is first cut down to the batch's ids, so that a small batch needs only a scan of its
-    id column and no shuffle of it.
-    """
-    unseen = check_revision_feed(batch)
-    for table in seen:
-        repeated = table.select("rev_id").join(batch, "rev_id", "left_semi")
-        unseen = unseen.join(repeated, "rev_id", "left_anti")
-    return materialize(unseen)
+    """The checked rows of a raw feed ``batch`` whose ``rev_id`` is in none of ``seen``."""
+    seen_ids = reduce(DataFrame.union, (table.select("rev_id") for table in seen))
+    repeated = having_keys(seen_ids, batch, "rev_id")
+    return materialize(check_revision_feed(batch).join(repeated, "rev_id", "left_anti"))
 
 
 def ingest_feed(feed: DataFrame, folder: str) -> DataFrame:
@@ -42,8 +40,8 @@ def ingest_feed(feed: DataFrame, folder: str) -> DataFrame:
     quarantine = quarantine_table(feed.sparkSession, folder)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        unseen = unseen_revisions(batch, accepted.read().unionByName(quarantine.read()))
-        accepted.merge(unseen.where(F.col("status") == "accepted"), label)
+        unseen = unseen_revisions(batch, accepted.read(), quarantine.read())
+        accepted.merge(unseen.where(F.col("status") == ACCEPTED), label)
         quarantine.merge(damaged_revisions(unseen), label)
 
     process_arrivals(feed, folder, apply_batch)

@@ -1,17 +1,15 @@
 """When each account met the two conditions for voting that it can never lose again."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from electorate.operators.activity import actors_of, timed_revisions, with_article_flag
-from electorate.operators.ordering import first_per_group
+from electorate.operators.activity import with_article_flag
+from electorate.operators.skew import first_per_group
 from electorate.policy import Policy
 from electorate.session import materialize
 from electorate.sinks.versioned_table import VersionedTable
-from electorate.sources.extract import EditLog, decode_revisions
-from electorate.streaming.batches import process_arrivals
+from electorate.sources.extract import EditLog
+from electorate.streaming.batches import process_edits
 
 
 def update_milestones(revisions: DataFrame, log: EditLog, folder: str, policy: Policy) -> DataFrame:
@@ -25,13 +23,10 @@ def update_milestones(revisions: DataFrame, log: EditLog, folder: str, policy: P
     schema = "user_id BIGINT, first_at BIGINT, earliest ARRAY<BIGINT>"
     state = VersionedTable(revisions.sparkSession, f"{folder}/earliest_edits", schema, ["user_id"])
 
-    def apply_batch(batch: DataFrame, label: str) -> None:
-        edits = timed_revisions(replace(log, revisions=decode_revisions(batch)))
-        edits = with_article_flag(edits, log, policy).join(
-            actors_of(log.accounts, log), "rev_actor"
-        )
+    def apply_batch(edits: DataFrame, label: str) -> None:
+        flagged = with_article_flag(edits, log, policy)
         arrived = materialize(
-            first_per_group(edits, ["user_id", "is_article"], ["at"], needed)
+            first_per_group(flagged, ["user_id", "is_article"], ["at"], needed)
             .groupBy("user_id")
             .agg(
                 F.min("at").alias("first_at"),
@@ -47,7 +42,7 @@ def update_milestones(revisions: DataFrame, log: EditLog, folder: str, policy: P
             label,
         )
 
-    process_arrivals(revisions, folder, apply_batch)
+    process_edits(revisions, log, folder, apply_batch)
     milestone = F.array_max("earliest")
     qualified = F.greatest(milestone, policy.tenure.after(F.col("first_at")))
     return (

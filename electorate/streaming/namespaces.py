@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from electorate.operators.ordering import BLOCK, with_running_max
+from electorate.operators.ordering import with_range_blocks, with_running_max
+from electorate.operators.skew import as_lookup, having_keys
 from electorate.policy import Policy
 from electorate.session import materialize
 from electorate.sinks.versioned_table import VersionedTable
@@ -20,29 +21,27 @@ def match_namespaces(revisions: DataFrame, changes: DataFrame, pages: DataFrame)
     """Add ``namespace_then`` and ``namespace_now`` to rows with ``rev_page`` and ``logged_at``.
 
     This is an as-of join: the page's greatest ``change_id`` logged by then decides, or ``pages`` if
-    there is none. Changes and revisions share one timeline per page, sorted a minute at a time, so
+    there is none. Changes and revisions share one timeline per page, sorted block by block, so
     a busy page neither fills one task nor pairs each of its revisions with each of its changes.
     """
     moments = materialize(
-        changes.selectExpr(
-            "page_id AS rev_page", "logged_at", "struct(change_id, page_namespace) AS change"
-        )
+        having_keys(changes.withColumnRenamed("page_id", "rev_page"), revisions, "rev_page")
+        .selectExpr("rev_page", "logged_at", "struct(change_id, page_namespace) AS change")
         .unionByName(revisions.select("rev_page", "logged_at"), allowMissingColumns=True)
         .groupBy("rev_page", "logged_at")
         .agg(F.max("change").alias("change"))
-        .withColumn(BLOCK, F.expr("floor(unix_seconds(logged_at) / 60)"))
-    )
-    timeline = with_running_max(moments, ["rev_page"], "logged_at", "change")
-    touched = pages.selectExpr("page_id AS rev_page", "page_namespace").join(
-        revisions, "rev_page", "left_semi"
+        .withColumn("micros", F.unix_micros("logged_at"))
     )
+    blocked = with_range_blocks(moments, "micros")
+    timeline = with_running_max(blocked, ["rev_page"], "micros", "change")
+    extracted = having_keys(pages.withColumnRenamed("page_id", "rev_page"), revisions, "rev_page")
 
     def namespace(change: str) -> str:
         return f"IF({change} IS NULL, page_namespace, {change}.page_namespace)"
 
     return (
         revisions.join(timeline, ["rev_page", "logged_at"])
-        .join(touched, "rev_page", "left")
+        .join(as_lookup(extracted), "rev_page", "left")
         .selectExpr(
             *revisions.columns,
             f"{namespace('change_so_far')} AS namespace_then",
@@ -68,10 +67,10 @@ def update_namespaces(
         new_changes = page_changes(batch.where("change_id IS NOT NULL"))
         changes.merge(new_changes, label)
         arrived = sound_revisions(check_revision_feed(batch.where("rev_id IS NOT NULL")))
-        outdated = matches.read().join(new_changes, F.expr("rev_page = page_id"), "left_semi")
+        changed_pages = new_changes.selectExpr("page_id AS rev_page")
+        outdated = having_keys(matches.read(), changed_pages, "rev_page")
         due = materialize(arrived.select(identity).union(outdated.select(identity)).distinct())
-        relevant = changes.read().join(due, F.expr("page_id = rev_page"), "left_semi")
-        matches.merge(match_namespaces(due, relevant, pages), label)
+        matches.merge(match_namespaces(due, changes.read(), pages), label)
 
     both = revision_feed.unionByName(page_feed, allowMissingColumns=True)
     process_arrivals(both, folder, apply_batch)

@@ -15,7 +15,7 @@ from electorate.functions.instants import (
 from electorate.functions.numbers import divide_up
 from electorate.functions.text import SERIES_LABEL
 from electorate.jobs.series import points_table
-from electorate.operators.activity import tally_edits, timed_revisions
+from electorate.operators.activity import coarse_ledger, timed_revisions
 from electorate.operators.eligibility import contenders
 from electorate.operators.history import count_on_dates
 from electorate.operators.spells import as_run_dates, eligible_periods
@@ -51,7 +51,7 @@ def update_series(
     def tally(revisions: DataFrame) -> DataFrame:
         """Edits are alike if the same runs first see them and first find them old."""
         old_on = run_date(policy.recent_window.after(F.col("at")), first_run)
-        return tally_edits(
+        return coarse_ledger(
             revisions,
             log,
             policy,
