@@ -1,4 +1,4 @@
-"""Decoding of stored text and the line format that the charts read."""
+"""Decoding and quoting of text, and the line format that the charts read."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,8 +13,14 @@ def decode_text(column: str) -> Column:
     return F.validate_utf8(F.col(column).cast("string"))
 
 
+def quote(field: Column) -> Column:
+    """Enclose a field that holds a quote, tab or line break in quotes, doubling its own."""
+    enclosed = F.format_string('"%s"', F.replace(field, F.lit('"'), F.lit('""')))
+    return F.when(field.rlike(r'["\t\r\n]'), enclosed).otherwise(field)
+
+
 def unquote(field: Column) -> Column:
-    """Undo CSV quoting if the field is enclosed in quotes; otherwise leave it as it is."""
+    """Undo ``quote`` if the field is enclosed in quotes; otherwise leave it as it is."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.rlike(r'(?s)\A".*"\z'), inner).otherwise(field)
 

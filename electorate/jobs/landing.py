@@ -11,7 +11,7 @@ from electorate.operators.audits import count_violations, find_violations
 from electorate.session import run_together
 from electorate.sinks.outputs import publish_table
 from electorate.sources.extract import EditLog, check_extract
-from electorate.sources.schemas import EXTRACT_KEYS
+from electorate.sources.schemas import DECODED_SCHEMAS, EXTRACT_KEYS
 
 
 def validate(log: EditLog, output_dir: str, as_of: datetime) -> DataFrame:
@@ -40,8 +40,11 @@ def land_extract(spark: SparkSession, input_dir: str, output_dir: str) -> None:
 
 def read_landed(spark: SparkSession, folder: str) -> EditLog:
     """Open the typed copies. Every operator accepts them in place of a raw extract."""
-    tables = {table: spark.read.parquet(f"{folder}/{table}") for table in EXTRACT_KEYS}
-    return EditLog(**{table: rows.drop("month") for table, rows in tables.items()})
+    tables = {
+        table: spark.read.schema(DECODED_SCHEMAS[table]).parquet(f"{folder}/{table}").drop("month")
+        for table in EXTRACT_KEYS
+    }
+    return EditLog(**tables)
 
 
 def manifest(log: EditLog) -> DataFrame:

@@ -20,22 +20,22 @@ from electorate.operators.ordering import with_range_blocks, with_running_max
 from electorate.policy import Policy
 from electorate.sources.extract import EditLog
 
-# The checks of each table, as conditions on its rows and on what ``find_violations`` adds to them.
+# The checks of each table: how many copies of a row offend, given what ``find_violations`` adds.
 CHECKS = {
     "revisions": {
-        "revision_without_page": "page_id IS NULL",
-        "revision_without_actor": "actor_id IS NULL",
-        "revision_after_run": "rev_timestamp > run_start",
+        "revision_without_page": "int(page_id IS NULL)",
+        "revision_without_actor": "int(actor_id IS NULL)",
+        "revision_after_run": "int(rev_timestamp > run_start)",
     },
-    "actors": {"actor_without_account": "user_id IS NULL"},
+    "actors": {"actor_without_account": "int(user_id IS NULL)"},
     "accounts": {
-        "account_with_several_actors": "actors > 1",
-        "counter_missing": "user_editcount IS NULL",
-        "registration_invalid": "malformed",
+        "account_with_several_actors": "int(actors > 1)",
+        "counter_missing": "int(user_editcount IS NULL)",
+        "registration_invalid": "int(malformed)",
     },
     "memberships": {
-        "membership_without_account": "user_id IS NULL",
-        "membership_repeated": "is_repeat",
+        "membership_without_account": "IF(user_id IS NULL, equal_rows, 0)",
+        "membership_repeated": "equal_rows - 1",
     },
 }
 
@@ -58,10 +58,8 @@ def find_violations(log: EditLog, as_of: datetime) -> DataFrame:
         ).join(actor_counts, "user_id", "left"),
         "memberships": (
             log.memberships.groupBy("ug_user", "ug_group")
-            .count()
+            .agg(F.count("*").alias("equal_rows"))
             .join(users, F.expr("ug_user = user_id"), "left")
-            .selectExpr("*", "stack(2, false, 1L, true, count - 1) AS (is_repeat, copies)")
-            .where("copies > 0")
         ),
     }
     return reduce(
@@ -150,17 +148,11 @@ def late_edit_audit(log: EditLog) -> DataFrame:
 
 
 def _offenders(rows: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    failed = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in CHECKS[table].items())
-    copies = F.col("copies") if "copies" in rows.columns else F.lit(1).cast("long")
+    outcomes = [f"'{name}', bigint({copies})" for name, copies in CHECKS[table].items()]
+    record = F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
     return (
-        rows.withColumn("check_name", F.expr(f"stack({len(CHECKS[table])}, {failed})"))
-        .where("check_name IS NOT NULL")
-        .select(
-            "check_name",
-            F.lit(table).alias("table_name"),
-            F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timeZone": "UTC"}).alias(
-                "record"
-            ),
-            copies.alias("copies"),
-        )
+        rows.selectExpr("*", f"stack({len(outcomes)}, {', '.join(outcomes)}) AS (name, copies)")
+        .where("copies > 0")
+        .withColumn("record", record)
+        .selectExpr("name AS check_name", f"'{table}' AS table_name", "record", "copies")
     )

@@ -21,8 +21,8 @@ from electorate.operators.skew import first_per_group
 from electorate.policy import Policy
 from electorate.sources.extract import EditLog
 
-# The end, in epoch seconds, of a period that nothing ends.
-_NEVER = 2**40
+# The end of a period that nothing ends.
+_NEVER = epoch_seconds(datetime(9999, 1, 1))
 
 
 def eligible_periods(ledger: DataFrame, policy: Policy, known_at: str = "at") -> DataFrame:

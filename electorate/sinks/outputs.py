@@ -10,9 +10,15 @@ def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def publish_text(lines: DataFrame, order: str, folder: str, name: str) -> None:
-    """Replace the text ``name`` with the ``line`` column, sorted by ``order`` with nulls first.
+def publish_text(
+    lines: DataFrame, order: str, folder: str, name: str, header: str | None = None
+) -> None:
+    """Replace the text ``name`` with the ``header`` and the ``line`` column, sorted by ``order``.
 
     The text is a folder of part files that follow each other in name order.
     """
+    if header is not None:
+        # The header has no value to be sorted by, and nulls come first.
+        first = lines.sparkSession.sql("SELECT ? AS line", [header])
+        lines = lines.unionByName(first, allowMissingColumns=True)
     lines.orderBy(order).select("line").write.mode("overwrite").text(f"{folder}/{name}")

@@ -18,6 +18,12 @@ RAW_SCHEMAS = {
     "series_lines": "line_no BIGINT, line STRING",
 }
 
+# The same after decoding, which changes two of the tables.
+DECODED_SCHEMAS = RAW_SCHEMAS | {
+    "revisions": "rev_id BIGINT, rev_page BIGINT, rev_actor BIGINT, rev_timestamp TIMESTAMP",
+    "accounts": "user_id BIGINT, user_name STRING, user_editcount BIGINT, user_registration STRING",
+}
+
 # The five tables of an extract and the column by which each is divided into ranges.
 # Every table comes before the tables that it refers to.
 EXTRACT_KEYS = {
