@@ -69,11 +69,12 @@ def _with_guess_by_id(editors: DataFrame) -> DataFrame:
     ranked = materialize(
         with_running_sums(with_range_blocks(editors, "user_id"), [], "user_id", ["examples"])
     )
+    middle_id = F.get(F.sort_array(F.collect_list("user_id")), _NEIGHBOURS // 2)
     knots = (
         ranked.where("target IS NOT NULL")
         .groupBy(F.expr(f"examples_before DIV {_NEIGHBOURS} AS knot"))
         .agg(
-            F.get(F.sort_array(F.collect_list("user_id")), _NEIGHBOURS // 2).alias("id"),
+            middle_id.cast("decimal(20, 0)").alias("id"),
             F.median("target").alias("time"),
             F.count("*").alias("size"),
         )

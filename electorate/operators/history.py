@@ -13,6 +13,7 @@ from electorate.functions.instants import (
     run_date,
     run_instant,
     utc_date,
+    utc_month,
 )
 from electorate.functions.packed_time import pack_time
 from electorate.functions.text import SERIES_LABEL, series_date
@@ -64,10 +65,10 @@ def cohort_turnover(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
         starts, int(spell_no = 1), int(spell_no > 1), 0,
         ends, 0, 0, 1) AS (date, first_entries, returns, exits)""")
     judged = changes.where(F.col("date") <= date_literal(date_of(as_of)))
+    dates = dates_since(timed_revisions(log), utc_month(F.col("at")), as_of)
     month = F.trunc("date", "month")
-    monthly = _sum_per_date(
-        [rows.withColumn("date", month) for rows in (judged, _lifetime(log, as_of))]
-    )
+    monthly = _sum_per_date([rows.withColumn("date", month) for rows in (judged, dates)])
+    # The window sees one row per month.
     closing = F.sum(F.expr("first_entries + returns - exits")).over(Window.orderBy("date"))
     return monthly.withColumn("cnt", closing).withColumnRenamed("date", "month")
 
@@ -149,6 +150,7 @@ def series_audit(points: DataFrame, log: EditLog, as_of: datetime, policy: Polic
     """Each published point beside its recomputed value and the mean of the week before."""
     published = points.where(F.col("series") == SERIES_LABEL)
     recomputed = count_on_dates(published, {"recomputed": daily_periods(log, as_of, policy)})
+    # The window sees one row per date.
     prior_week = Window.orderBy(F.unix_date("date")).rangeBetween(-7, -1)
     return published.join(recomputed, "date").select(
         "date",

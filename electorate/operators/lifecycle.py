@@ -1,16 +1,24 @@
 """How accounts gain the right to vote, keep it and lose it."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from electorate.functions.instants import DAY, date_of, epoch_seconds, seconds_literal, utc_year
+from electorate.functions.numbers import long_array
 from electorate.operators.activity import edits_of, first_edits, only_articles
 from electorate.operators.distribution import summarize
 from electorate.operators.eligibility import bots
 from electorate.operators.skew import first_per_group
-from electorate.operators.spells import daily_periods, exact_periods, on_recurring_dates
+from electorate.operators.spells import (
+    daily_periods,
+    exact_periods,
+    merge_periods,
+    on_recurring_dates,
+)
 from electorate.operators.voter_rolls import voter_rolls
 from electorate.policy import Policy
 from electorate.session import materialize
@@ -100,3 +108,40 @@ def eligibility_expiry(
             "edits_needed",
         )
     )
+
+
+def upcoming_voters(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
+    """The accounts that only wait for tenure, and when they could vote without another edit."""
+    now = epoch_seconds(as_of)
+    waiting = first_edits(log).where(policy.tenure.after(F.unix_seconds("first_edit")) > now)
+    edits = materialize(edits_of(waiting, log)).where(f"at <= {now}")
+    periods = exact_periods(replace(log, revisions=edits.select(log.revisions.columns)), policy)
+    return merge_periods(periods).selectExpr(
+        "user_id", "timestamp_seconds(starts) AS starts_at", "timestamp_seconds(ends) AS lapses_at"
+    )
+
+
+def last_minute_voters(
+    log: EditLog, openings: Sequence[datetime], policy: Policy, lead_days: int = 14
+) -> DataFrame:
+    """The voters of each vote who could not vote ``lead_days`` before it opened.
+
+    ``since`` is when their current spell began, and ``is_debut`` says that it is their first.
+    """
+    lead = lead_days * DAY
+    spells = merge_periods(exact_periods(log, policy)).withColumn(
+        "opening", F.explode(long_array(set(map(epoch_seconds, openings))))
+    )
+    latest = (F.max(name).alias(name) for name in ("spell_no", "starts", "ends"))
+    return (
+        spells.where(f"starts <= opening AND ends > opening - {lead}")
+        .groupBy("user_id", "opening")
+        .agg(F.min("starts").alias("earliest"), *latest)
+        .where(f"earliest > opening - {lead} AND ends > opening")
+        .selectExpr(
+            "timestamp_seconds(opening) AS as_of",
+            "user_id",
+            "timestamp_seconds(starts) AS since",
+            "spell_no = 1 AS is_debut",
+        )
+    )

@@ -1,5 +1,6 @@
 """Queries on eligibility over time. Every moment is judged by the edits made up to it."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from electorate.functions.instants import date_literal, date_of
 from electorate.functions.text import SERIES_LABEL
 from electorate.jobs import series
 from electorate.operators import editing, history, lifecycle, spells
-from electorate.plans.defaults import RUN_INSTANT
+from electorate.plans.defaults import RUN_INSTANT, VOTE_OPENINGS
 from electorate.policy import CALENDAR_POLICY, DEFAULT_POLICY, Policy
 from electorate.session import new_folder
 from electorate.sources.extract import EditLog
@@ -118,6 +119,27 @@ def eligibility_expiry(
     return lifecycle.eligibility_expiry(EditLog.read(spark, data_dir), as_of, policy, horizon_days)
 
 
+def upcoming_voters(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = RUN_INSTANT,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The newcomers that have the edits and only wait for tenure, and from when they may vote."""
+    return lifecycle.upcoming_voters(EditLog.read(spark, data_dir), as_of, policy)
+
+
+def last_minute_voters(
+    spark: SparkSession,
+    data_dir: str,
+    instants: Sequence[datetime] = VOTE_OPENINGS,
+    policy: Policy = DEFAULT_POLICY,
+    lead_days: int = 14,
+) -> DataFrame:
+    """The voters who qualified just before a vote opened, which can be a sign of canvassing."""
+    return lifecycle.last_minute_voters(EditLog.read(spark, data_dir), instants, policy, lead_days)
+
+
 def cohort_retention(
     spark: SparkSession,
     data_dir: str,

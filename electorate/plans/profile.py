@@ -11,6 +11,16 @@ from electorate.policy import DEFAULT_POLICY, Policy
 from electorate.sources.extract import EditLog
 
 
+def daily_point(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = RUN_INSTANT,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The cohort's size as the run's point of the daily series, without publishing anything."""
+    return profile.daily_point(cohort(EditLog.read(spark, data_dir), as_of, policy), as_of)
+
+
 def accounts_per_edit_count(
     spark: SparkSession,
     data_dir: str,

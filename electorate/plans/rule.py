@@ -71,6 +71,16 @@ def tenured_accounts(
     return eligibility.tenured_accounts(EditLog.read(spark, data_dir), as_of, policy)
 
 
+def group_members(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The ids that the bot gate excludes: the distinct users in the policy's excluded groups."""
+    return eligibility.bots(EditLog.read(spark, data_dir), policy)
+
+
+def first_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's earliest edit, which decides tenure and can stand in for the registration."""
+    return activity.first_edits(EditLog.read(spark, data_dir))
+
+
 def attribute_edits(
     spark: SparkSession,
     data_dir: str,
