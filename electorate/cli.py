@@ -21,7 +21,7 @@ from electorate.sinks.outputs import publish_table
 from electorate.sources.database import Database
 from electorate.sources.extract import EditLog
 from electorate.sources.feeds import stream_table
-from electorate.streaming import activity, ingest, milestones, namespaces, series
+from electorate.streaming import activity, cohort, ingest, milestones, namespaces, series
 
 _log = logging.getLogger(__name__)
 
@@ -80,7 +80,7 @@ def _stream(args: argparse.Namespace) -> None:
 
     match args.job:
         case "cohort":
-            activity.update_cohort(arrivals("revisions"), log, folder, instant("as_of"), policy)
+            cohort.update_cohort(arrivals("revisions"), log, folder, instant("as_of"), policy)
         case "daily-totals":
             as_of = instant("as_of")
             activity.update_daily_totals(arrivals("revisions"), log, folder, as_of, policy)

@@ -2,8 +2,9 @@
 
 import json
 import math
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from electorate.session import materialize
@@ -11,6 +12,8 @@ from electorate.session import materialize
 # Distances that differ by no more than this are a tie, which the lowest bin wins.
 _TIE = 1e-12
 
+_BORDERS_TYPE = "MAP<STRING, ARRAY<DOUBLE>>"
+
 
 def natural_bins(frequencies: DataFrame, bins: int = 6, max_passes: int = 100) -> DataFrame:
     """Cluster the positive values of each series in ``series, value, cnt``.
@@ -25,9 +28,9 @@ def natural_bins(frequencies: DataFrame, bins: int = 6, max_passes: int = 100) -
         series: [math.log(low) + (step + 0.5) * math.log(high / low) / bins for step in range(bins)]
         for series, low, high in extremes
     }
-    nearest, previous = _nearest_bin(bins), None
+    previous = None
     for _ in range(max_passes):
-        clusters = _assign(points, centres, nearest)
+        clusters = _assign(points, centres)
         found = clusters.collect()
         # Bins are intervals, so equal extremes mean equal assignments.
         assignment = {(row.series, row.bin, row.low, row.high) for row in found}
@@ -39,12 +42,15 @@ def natural_bins(frequencies: DataFrame, bins: int = 6, max_passes: int = 100) -
     return clusters.select("series", "bin", "low", "high", "cnt", F.exp("mean_log").alias("centre"))
 
 
-def _assign(points: DataFrame, centres: dict[str, list[float]], nearest: Column) -> DataFrame:
-    # One literal for all centres lets every pass reuse the same generated code.
-    by_series = F.from_json(F.lit(json.dumps(centres)), "MAP<STRING, ARRAY<DOUBLE>>")
+def _assign(points: DataFrame, centres: dict[str, list[float]]) -> DataFrame:
+    """Summarise the values nearest to each centre. Centres never overtake each other."""
+    borders = {
+        series: [(lower + upper + _TIE) / 2 for lower, upper in pairwise(ascending)]
+        for series, ascending in centres.items()
+    }
     return (
-        points.withColumn("centres", by_series)
-        .groupBy("series", nearest)
+        points.withColumn("borders", F.from_json(F.lit(json.dumps(borders)), _BORDERS_TYPE))
+        .groupBy("series", F.expr("1L + size(filter(borders[series], edge -> log > edge)) AS bin"))
         .agg(
             F.expr("min(value) AS low"),
             F.expr("max(value) AS high"),
@@ -52,10 +58,3 @@ def _assign(points: DataFrame, centres: dict[str, list[float]], nearest: Column)
             F.expr("sum(cnt * log) / sum(cnt) AS mean_log"),
         )
     )
-
-
-def _nearest_bin(bins: int) -> Column:
-    distances = [f"abs(log - centres[series][{index}])" for index in range(bins)]
-    shortest = f"least({', '.join(distances)}, NULL)"
-    ties = ", ".join(f"{distance} - {shortest} <= {_TIE}" for distance in distances)
-    return F.expr(f"array_position(array({ties}), true) AS bin")

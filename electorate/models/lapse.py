@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from electorate.functions.instants import DAY, epoch_seconds
-from electorate.operators.spells import contender_ledger, eligible_periods
+from electorate.operators.spells import daily_ledger, eligible_periods
 from electorate.policy import Policy
 from electorate.session import materialize
 from electorate.sources.extract import EditLog
@@ -35,7 +35,7 @@ def yearly_examples(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
     eligible a year later; it is null for ``as_of`` itself.
     """
     now = epoch_seconds(as_of)
-    ledger = materialize(contender_ledger(log, as_of, policy))
+    ledger = materialize(daily_ledger(log, as_of, policy))
     first = f"greatest(floor(({now} - ends) / {_YEAR}) + 1, 0)"
     last = f"floor(({now} - starts) / {_YEAR})"
     next_year = F.lag("years_back").over(Window.partitionBy("user_id").orderBy("years_back"))

@@ -94,11 +94,6 @@ def daily_slots(as_of: datetime) -> tuple[Column, Column]:
     return run_date(F.col("at"), as_of).alias("run_day"), utc_date(F.col("at")).alias("day")
 
 
-def daily_ledger(edits: DataFrame, log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
-    """A ledger of ``edits`` that suits every daily run, with up to two rows per account and day."""
-    return tally(edits, log, policy, "user_id", *daily_slots(as_of))
-
-
 def is_recent(instant: Column, policy: Policy) -> Column:
     """Whether ``at`` is strictly after the recent cutoff. Edits after ``instant`` are too."""
     return F.col("at") > policy.recent_window.before(instant)

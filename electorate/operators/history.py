@@ -22,7 +22,7 @@ from electorate.operators.distribution import QUARTILES, summarize, whole_percen
 from electorate.operators.eligibility import ALL_TIME, LAST_YEAR
 from electorate.operators.spells import (
     as_run_dates,
-    contender_ledger,
+    daily_ledger,
     daily_periods,
     eligible_periods,
     merge_periods,
@@ -89,7 +89,7 @@ def statistics_history(log: EditLog, as_of: datetime, policy: Policy) -> DataFra
 
 def calendar_rule_gap(log: EditLog, as_of: datetime, fixed: Policy, calendar: Policy) -> DataFrame:
     """Per date, the voters under each of two policies that differ only in their spans."""
-    ledger = materialize(contender_ledger(log, as_of, fixed))
+    ledger = materialize(daily_ledger(log, as_of, fixed))
     fixed_spells, calendar_spells = (
         materialize(merge_periods(as_run_dates(eligible_periods(ledger, policy), as_of)))
         for policy in (fixed, calendar)

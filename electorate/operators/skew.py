@@ -15,12 +15,12 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
-def having_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def having_keys(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """The ``rows`` whose ``key`` occurs in ``wanted``, however often it repeats on either side.
 
     While ``wanted`` is small, this picks rows out of a large table without shuffling it.
     """
-    return rows.join(as_lookup(wanted.select(key).distinct()), key, "left_semi")
+    return rows.join(as_lookup(wanted.select(*key).distinct()), list(key), "left_semi")
 
 
 def first_per_group(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from electorate.functions.instants import date_literal, epoch_seconds, run_date
-from electorate.operators.activity import daily_ledger, edits_of, with_article_flag
+from electorate.operators.activity import daily_slots, edits_of, tally, with_article_flag
 from electorate.operators.eligibility import contenders
 from electorate.operators.ordering import before, so_far
 from electorate.operators.skew import first_per_group
@@ -94,9 +94,10 @@ def exact_periods(log: EditLog, policy: Policy) -> DataFrame:
     return periods.select("user_id", "starts", "ends")
 
 
-def contender_ledger(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
-    """The daily ledger of the accounts that counter and groups allow to vote."""
-    return daily_ledger(edits_of(contenders(log, policy), log), log, as_of, policy)
+def daily_ledger(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
+    """A ledger of contenders that is exact at every daily run: two rows per day at most."""
+    edits = edits_of(contenders(log, policy), log)
+    return tally(edits, log, policy, "user_id", *daily_slots(as_of))
 
 
 def as_run_dates(periods: DataFrame, as_of: datetime) -> DataFrame:
@@ -107,7 +108,7 @@ def as_run_dates(periods: DataFrame, as_of: datetime) -> DataFrame:
 
 def daily_periods(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
     """The periods of eligibility as run dates, with the counts that those runs find."""
-    return as_run_dates(eligible_periods(contender_ledger(log, as_of, policy), policy), as_of)
+    return as_run_dates(eligible_periods(daily_ledger(log, as_of, policy), policy), as_of)
 
 
 def merge_periods(periods: DataFrame) -> DataFrame:

@@ -1,18 +1,12 @@
-"""Results that follow from a stored daily ledger, to which each batch adds its own rows.
-
-The jobs take a stream of raw revisions and use ``log`` for the other four tables. An edit keeps the
-namespace that its page had when it arrived; ``jobs.merges`` allows for later moves and deletions.
-"""
+"""Running totals of the editing between one daily run and the next."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from electorate.functions.instants import seconds_literal
-from electorate.jobs.merges import cohort_table
-from electorate.operators.activity import daily_ledger, sum_activity
-from electorate.operators.eligibility import judge, members
+from electorate.functions.instants import run_date
+from electorate.operators.activity import tally
 from electorate.operators.skew import having_keys
 from electorate.policy import Policy
 from electorate.session import materialize
@@ -20,59 +14,33 @@ from electorate.sinks.versioned_table import VersionedTable
 from electorate.sources.extract import EditLog
 from electorate.streaming.batches import process_edits
 
-
-def ledger_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The activity per account and day."""
-    schema = (
-        "user_id BIGINT, run_day DATE, at BIGINT, last_at BIGINT, "
-        "edits BIGINT, article_edits BIGINT"
-    )
-    return VersionedTable(spark, f"{folder}/ledger", schema)
-
-
-def update_cohort(
-    revisions: DataFrame, log: EditLog, folder: str, as_of: datetime, policy: Policy
-) -> DataFrame:
-    """Add the new revisions to the ledger, then store and return the cohort at ``as_of``.
-
-    The ledger serves any later ``as_of`` with the same time of day, and any policy with the same
-    namespaces, without reading a revision again.
-    """
-    ledger = ledger_table(revisions.sparkSession, folder)
-
-    def apply_batch(edits: DataFrame, label: str) -> None:
-        ledger.merge(daily_ledger(edits, log, as_of, policy), label)
-
-    process_edits(revisions, log, folder, apply_batch)
-    instant = seconds_literal(as_of)
-    activity = sum_activity(ledger.read(), instant, policy)
-    cohort = cohort_table(revisions.sparkSession, folder)
-    cohort.replace(members(judge(activity, log, instant, policy)))
-    return cohort.read()
+_TOTALS_SCHEMA = "run_day DATE, edits BIGINT, article_edits BIGINT, editors BIGINT"
+_EDITOR_DAY = ["run_day", "user_id"]
 
 
 def update_daily_totals(
     revisions: DataFrame, log: EditLog, folder: str, as_of: datetime, policy: Policy
 ) -> DataFrame:
-    """Keep the edits and the exact number of editors between each daily run and the next.
+    """Keep each day's edits and exact number of editors, from a stream of raw revisions.
 
-    A batch rewrites only the days that it has edits for, however old they are.
+    Days end at the time of day of ``as_of``. A batch adds to the days that it has edits for,
+    however old they are, and a table of who edited on which day keeps editors from counting twice.
     """
     spark = revisions.sparkSession
-    ledger = ledger_table(spark, folder)
-    schema = "run_day DATE, edits BIGINT, article_edits BIGINT, editors BIGINT"
-    totals = VersionedTable(spark, f"{folder}/daily_totals", schema, ["run_day"])
-    sums = [F.sum(name).alias(name) for name in ("edits", "article_edits")]
+    totals = VersionedTable(spark, f"{folder}/daily_totals", _TOTALS_SCHEMA, ["run_day"])
+    counted = VersionedTable(spark, f"{folder}/editor_days", "run_day DATE, user_id BIGINT")
+    run_day = run_date(F.col("at"), as_of).alias("run_day")
+    sums = [F.sum(name).alias(name) for name in ("edits", "article_edits", "editors")]
 
     def apply_batch(edits: DataFrame, label: str) -> None:
-        arrived = materialize(daily_ledger(edits, log, as_of, policy))
-        ledger.merge(arrived, label)
-        touched = (
-            having_keys(ledger.read(), arrived, "run_day")
-            .groupBy("run_day")
-            .agg(*sums, F.count_distinct("user_id").alias("editors"))
-        )
-        totals.merge(touched, label)
+        arrived = materialize(tally(edits, log, policy, run_day, "user_id"))
+        known = having_keys(counted.read(), arrived, *_EDITOR_DAY).withColumn("editors", F.lit(0))
+        added = arrived.join(known, _EDITOR_DAY, "left").fillna({"editors": 1})
+        stored = having_keys(totals.read(), arrived, "run_day")
+        both = added.select(stored.columns).union(stored)
+        totals.merge(both.groupBy("run_day").agg(*sums), label)
+        # Editors are noted last: after a stop in between, the batch finds the same ones new.
+        counted.merge(added.where("editors = 1"), label)
 
     process_edits(revisions, log, folder, apply_batch)
     return totals.read()
