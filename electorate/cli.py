@@ -19,7 +19,7 @@ from electorate.policy import DEFAULT_POLICY, Days, Months, Policy
 from electorate.session import build_session
 from electorate.sinks.outputs import publish_table
 from electorate.sources.database import Database
-from electorate.sources.extract import EditLog
+from electorate.sources.extract import EditLog, check_extract
 from electorate.sources.feeds import stream_table
 from electorate.streaming import activity, cohort, ingest, milestones, namespaces, series
 
@@ -61,13 +61,16 @@ def _query(args: argparse.Namespace) -> None:
         options["policy"] = _policy(args, default)
     if refused := options.keys() - accepted.keys():
         raise SystemExit(f"{args.name} takes no {' and no '.join(sorted(refused))}")
-    result = query(build_session(), args.input, **options)
+    spark = build_session()
+    check_extract(spark, args.input)
+    result = query(spark, args.input, **options)
     publish_table(result, f"{args.output}/results", args.name).show(truncate=False)
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Process the files that have arrived since the job last ran with this OUTPUT."""
     spark = build_session()
+    check_extract(spark, args.input)
     log, folder, policy = EditLog.read(spark, args.input), args.output, _policy(args)
 
     def arrivals(table: str) -> DataFrame:

@@ -65,8 +65,8 @@ def run_date(seconds: Column, as_of: datetime) -> Column:
 
 def format_instant(seconds: Column) -> Column:
     """An instant as the report prints it, such as ``9. July 2021, 7:05:00 (UTC)``."""
-    day = F.date_format(utc_date(seconds), "d. MMMM yyyy")
-    return F.format_string("%s, %d:%02d:%02d (UTC)", day, *clock_time(seconds))
+    day, month = F.dayofmonth(utc_date(seconds)), F.date_format(utc_month(seconds), "MMMM yyyy")
+    return F.format_string("%d. %s, %d:%02d:%02d (UTC)", day, month, *clock_time(seconds))
 
 
 def clock_time(seconds: Column) -> tuple[Column, Column, Column]:

@@ -49,5 +49,5 @@ def is_malformed_time(column: str) -> Column:
 def pack_time(seconds: Column) -> Column:
     """An instant as a 14-digit number."""
     hour, minute, second = clock_time(seconds)
-    day = F.date_format(utc_date(seconds), "yyyyMMdd").cast("long")
+    day = F.translate(utc_date(seconds).cast("string"), "-", "").cast("long")
     return day * 1_000_000 + hour * 10_000 + minute * 100 + second

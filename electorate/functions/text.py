@@ -3,9 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The published daily series: the label of its points and how their dates are written.
+# The label on the points of the published daily series.
 SERIES_LABEL = "grtv"
-SERIES_DATE_FORMAT = "yyyy/MM/dd"
 
 
 def decode_text(column: str) -> Column:
@@ -31,5 +30,5 @@ def chart_line(value: Column, count: Column, label: Column) -> Column:
 
 
 def series_date(day: Column) -> Column:
-    """A date as the daily series writes it."""
-    return F.date_format(day, SERIES_DATE_FORMAT)
+    """A date as the daily series writes it: ``yyyy/MM/dd``."""
+    return F.translate(day.cast("string"), "-", "/")

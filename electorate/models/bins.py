@@ -1,7 +1,6 @@
 """Chart bins that follow the data: k-means on the logarithms of the edit counts."""
 
 import json
-import math
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -12,20 +11,26 @@ from electorate.session import materialize
 # Distances that differ by no more than this are a tie, which the lowest bin wins.
 _TIE = 1e-12
 
-_BORDERS_TYPE = "MAP<STRING, ARRAY<DOUBLE>>"
-
 
 def natural_bins(frequencies: DataFrame, bins: int = 6, max_passes: int = 100) -> DataFrame:
     """Cluster the positive values of each series in ``series, value, cnt``.
 
-    Centres start evenly spread between the extremes, so the result is repeatable. Every pass is
-    one aggregation over the frequencies of all series and fetches one row per bin. Returns the
+    Centres start evenly spread between the extremes, so the result is repeatable. Returns the
     non-empty bins with their extremes, their ``cnt`` and their geometric mean as ``centre``.
     """
-    points = materialize(frequencies.where("value > 0").withColumn("log", F.log("value")))
-    extremes = points.groupBy("series").agg(F.min("value"), F.max("value")).collect()
+    points = materialize(frequencies.where("value > 0").withColumn("log", F.log("value"))).cache()
+    try:
+        clusters = _converge(points, bins, max_passes)
+    finally:
+        points.unpersist()
+    return clusters.select("series", "bin", "low", "high", "cnt", F.exp("mean_log").alias("centre"))
+
+
+def _converge(points: DataFrame, bins: int, max_passes: int) -> DataFrame:
+    """The last assignment. A pass is one aggregation for all series and fetches a row per bin."""
+    extremes = points.groupBy("series").agg(F.min("log"), F.max("log")).collect()
     centres = {
-        series: [math.log(low) + (step + 0.5) * math.log(high / low) / bins for step in range(bins)]
+        series: [low + (step + 0.5) * (high - low) / bins for step in range(bins)]
         for series, low, high in extremes
     }
     previous = None
@@ -39,18 +44,19 @@ def natural_bins(frequencies: DataFrame, bins: int = 6, max_passes: int = 100) -
         previous = assignment
         for row in found:
             centres[row.series][row.bin - 1] = row.mean_log
-    return clusters.select("series", "bin", "low", "high", "cnt", F.exp("mean_log").alias("centre"))
+    return clusters
 
 
 def _assign(points: DataFrame, centres: dict[str, list[float]]) -> DataFrame:
     """Summarise the values nearest to each centre. Centres never overtake each other."""
-    borders = {
+    edges = {
         series: [(lower + upper + _TIE) / 2 for lower, upper in pairwise(ascending)]
         for series, ascending in centres.items()
     }
+    by_series = F.from_json(F.lit(json.dumps(edges)), "MAP<STRING, ARRAY<DOUBLE>>")
     return (
-        points.withColumn("borders", F.from_json(F.lit(json.dumps(borders)), _BORDERS_TYPE))
-        .groupBy("series", F.expr("1L + size(filter(borders[series], edge -> log > edge)) AS bin"))
+        points.withColumn("edges", by_series)
+        .groupBy("series", F.expr("1L + size(filter(edges[series], edge -> log > edge)) AS bin"))
         .agg(
             F.expr("min(value) AS low"),
             F.expr("max(value) AS high"),

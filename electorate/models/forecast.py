@@ -2,11 +2,11 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from electorate.functions.instants import date_literal, date_of
-from electorate.operators.history import count_on_dates
+from electorate.operators.history import count_on_dates, dates_between
 from electorate.operators.ordering import whole
 from electorate.operators.spells import daily_periods
 from electorate.policy import Policy
@@ -26,29 +26,25 @@ def forecast_series(series: DataFrame, origin: date, horizon_days: int) -> DataF
     """
     # The window sees one row per date.
     by_date = Window.orderBy("date")
+    count = F.col("cnt")
+    days = series.withColumns(
+        {
+            "ahead": F.datediff("date", date_literal(origin)),
+            "trend": (count - F.lag(count, _TREND_DAYS).over(by_date)) / _TREND_DAYS,
+            "outcome": (F.lead(count, horizon_days).over(by_date) - count) / horizon_days,
+        }
+    )
 
-    def total(expression: str):
-        return F.zeroifnull(F.sum(F.expr(expression)).over(whole(by_date)))
+    def total(term: str, where: str) -> Column:
+        return F.zeroifnull(F.sum(F.expr(f"IF({where}, {term}, NULL)")).over(whole(by_date)))
 
-    settled = f"ahead <= {-horizon_days}"
-    fitted = F.try_divide(
-        total(f"IF({settled}, trend * outcome, 0)"), total(f"IF({settled}, trend * trend, 0)")
+    at_origin, outcome_known = "ahead = 0", f"ahead <= {-horizon_days}"
+    factor = F.try_divide(
+        total("trend * outcome", outcome_known), total("trend * trend", outcome_known)
     )
+    slope = total("trend", at_origin) * F.greatest(factor, F.lit(0))
     return (
-        series.withColumns(
-            {
-                "ahead": F.datediff("date", date_literal(origin)),
-                "trend": (F.col("cnt") - F.lag("cnt", _TREND_DAYS).over(by_date)) / _TREND_DAYS,
-                "outcome": (F.lead("cnt", horizon_days).over(by_date) - F.col("cnt"))
-                / horizon_days,
-            }
-        )
-        .withColumns(
-            {
-                "baseline": total("IF(ahead = 0, cnt, 0)"),
-                "slope": total("IF(ahead = 0, trend, 0)") * F.greatest(fitted, F.lit(0)),
-            }
-        )
+        days.withColumns({"baseline": total("cnt", at_origin), "slope": slope})
         .where(f"ahead BETWEEN 1 AND {horizon_days}")
         .selectExpr(
             "date",
@@ -63,9 +59,8 @@ def backtest_cohort_size(
     log: EditLog, as_of: datetime, policy: Policy, horizon_days: int = 90
 ) -> DataFrame:
     """Forecast the last ``horizon_days`` through ``as_of`` from the history before them."""
-    last = date_of(as_of)
-    dates = log.accounts.sparkSession.range(2 * horizon_days + _TRAINING_DAYS + _TREND_DAYS).select(
-        F.date_sub(date_literal(last), F.col("id").cast("int")).alias("date")
-    )
+    origin = date_of(as_of) - timedelta(horizon_days)
+    first = origin - timedelta(horizon_days + _TRAINING_DAYS + _TREND_DAYS)
+    dates = dates_between(log.accounts.sparkSession, first, date_of(as_of))
     series = count_on_dates(dates, {"cnt": daily_periods(log, as_of, policy)})
-    return forecast_series(series, last - timedelta(days=horizon_days), horizon_days)
+    return forecast_series(series, origin, horizon_days)

@@ -1,6 +1,8 @@
 """The cohort's future if accounts keep moving between states as they did in the last year."""
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from electorate.sources.extract import EditLog
 
 STATES = ("eligible", "active", "idle")
 
+_NEW = "new"
 _YEAR = timedelta(days=365)
 
 
@@ -38,7 +41,7 @@ def state_transitions(log: EditLog, as_of: datetime, policy: Policy) -> DataFram
         .where("not_bot AND edits > 0")
         .groupBy("user_id")
         .agg(
-            F.coalesce(F.max(F.when(instant == earlier, state)), F.lit("new")).alias("earlier"),
+            F.coalesce(F.max(F.when(instant == earlier, state)), F.lit(_NEW)).alias("earlier"),
             F.max(F.when(instant == later, state)).alias("later"),
         )
         .groupBy("earlier", "later")
@@ -48,37 +51,37 @@ def state_transitions(log: EditLog, as_of: datetime, policy: Policy) -> DataFram
 
 def project_states(transitions: DataFrame, years: int = 10) -> DataFrame:
     """The ``expected`` accounts per ``state`` and ``years_ahead``: a Markov chain with inflow."""
+    origins = (_NEW, *STATES)
+    # One row holds the chain: a column per kind of move, then a column per state and year.
+    chain = transitions.selectExpr(
+        *(
+            f"ifnull(sum(IF(earlier = '{origin}' AND later = '{state}', cnt, 0)), 0D) "
+            f"AS {origin}_to_{state}"
+            for origin, state in product(origins, STATES)
+        )
+    )
+    chain = chain.withColumns(
+        {f"{state}_0": _sum(f"{origin}_to_{state}" for origin in origins) for state in STATES}
+    )
+    for year in range(1, years + 1):
+        chain = chain.withColumns({f"{state}_{year}": _expected(state, year) for state in STATES})
 
-    def moved_from(earlier: str) -> str:
-        counts = (f"sum(IF(earlier = '{earlier}' AND later = '{to}', cnt, 0D))" for to in STATES)
-        return f"array({', '.join(f'zeroifnull({count})' for count in counts)})"
+    cells = [f"{year}L, '{state}', {state}_{year}" for year in range(years + 1) for state in STATES]
+    return chain.selectExpr(
+        f"stack({len(cells)}, {', '.join(cells)}) AS (years_ahead, state, expected)"
+    )
 
-    def shares(counts: Column, source: Column) -> Column:
-        """A state that was empty keeps the accounts that later enter it."""
-        total = F.aggregate(counts, F.lit(0.0), lambda partial, count: partial + count)
-        return F.transform(
-            counts,
-            lambda count, to: F.coalesce(F.try_divide(count, total), (to == source).cast("double")),
-        )
 
-    def next_year(path: Column, _year: Column) -> Column:
-        now = F.element_at(path, -1)
-        expected = F.transform(
-            "inflow",
-            lambda inflow, to: inflow
-            + sum(now[source] * F.col("shares")[source][to] for source in range(len(STATES))),
-        )
-        return F.array_append(path, expected)
+def _expected(state: str, year: int) -> Column:
+    arrivals = (f"{origin}_{year - 1} * {_share(origin, state)}" for origin in STATES)
+    return _sum([f"{_NEW}_to_{state}", *arrivals])
 
-    current = (f"zeroifnull(sum(IF(later = '{state}', cnt, 0D)))" for state in STATES)
-    path = F.aggregate(F.array_repeat(F.lit(0), years), F.array("current"), next_year)
-    return (
-        transitions.selectExpr(
-            f"array({', '.join(map(moved_from, STATES))}) AS moved",
-            f"{moved_from('new')} AS inflow",
-            f"CAST(array({', '.join(current)}) AS ARRAY<DOUBLE>) AS current",
-        )
-        .withColumn("shares", F.transform("moved", shares))
-        .select(F.posexplode(path).alias("year", "expected"), F.lit(list(STATES)).alias("state"))
-        .selectExpr("bigint(year) AS years_ahead", "inline(arrays_zip(state, expected))")
-    )
+
+def _share(origin: str, state: str) -> str:
+    """The share of ``origin`` that moves to ``state``. One that was empty keeps its accounts."""
+    size = " + ".join(f"{origin}_to_{other}" for other in STATES)
+    return f"ifnull(try_divide({origin}_to_{state}, {size}), {int(origin == state)})"
+
+
+def _sum(terms: Iterable[str]) -> Column:
+    return F.expr(" + ".join(terms))

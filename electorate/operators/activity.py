@@ -90,7 +90,10 @@ def coarse_ledger(revisions: DataFrame, log: EditLog, policy: Policy, *slots: Co
 
 
 def daily_slots(as_of: datetime) -> tuple[Column, Column]:
-    """Slots that no daily run's cutoff divides: they end at its time of day and at midnight."""
+    """Slots that no daily run's cutoff divides.
+
+    They end at the runs' time of day, and at midnight, where calendar cutoffs can fall.
+    """
     return run_date(F.col("at"), as_of).alias("run_day"), utc_date(F.col("at")).alias("day")
 
 

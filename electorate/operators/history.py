@@ -1,10 +1,10 @@
 """The daily series recomputed from the log, and what explains its course."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from electorate.functions.instants import (
@@ -33,6 +33,12 @@ from electorate.session import materialize
 from electorate.sources.extract import EditLog
 
 
+def dates_between(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """Every ``date`` from ``first`` through ``last``."""
+    offsets = spark.range((last - first).days + 1)
+    return offsets.select(F.date_add(date_literal(first), F.expr("int(id)")).alias("date"))
+
+
 def dates_since(rows: DataFrame, day: Column, as_of: datetime) -> DataFrame:
     """Every ``date`` from the earliest ``day`` in ``rows`` through that of ``as_of``."""
     ends = rows.agg(F.min(day).alias("first"), date_literal(date_of(as_of)).alias("last"))

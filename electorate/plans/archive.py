@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from electorate.jobs.archive import history_table, load_dumps, merge_dumps
 from electorate.operators import archive
 from electorate.policy import DEFAULT_POLICY, Policy
-from electorate.session import new_folder
+from electorate.session import output_folder
 from electorate.sources.dumps import parse_dumps
 from electorate.sources.extract import EditLog, read_table
 
@@ -14,7 +14,7 @@ from electorate.sources.extract import EditLog, read_table
 def read_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all dumps into one typed table, setting damaged lines aside."""
     lines = read_table(spark, data_dir, "snapshot_lines")
-    return load_dumps(lines, output_dir or new_folder(spark))
+    return load_dumps(lines, output_folder(spark, output_dir))
 
 
 def replay_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def compact_snapshot_archive(
 
     The backlog is stored first, and the newest dump is then merged as after any daily run.
     """
-    folder = output_dir or new_folder(spark)
+    folder = output_folder(spark, output_dir)
     entries = _entries(spark, data_dir)
     is_newest = F.col("file_name") == entries.agg(F.max("file_name")).first()[0]
     merge_dumps(entries.where(~is_newest), folder)

@@ -11,7 +11,7 @@ from electorate.operators.profile import frequency_tables
 from electorate.operators.registration import impute_registration
 from electorate.plans.defaults import RUN_INSTANT
 from electorate.policy import DEFAULT_POLICY, Policy
-from electorate.session import new_folder
+from electorate.session import output_folder
 from electorate.sinks.outputs import publish_table
 from electorate.sources.extract import EditLog
 
@@ -100,8 +100,8 @@ def lapse_prediction(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The voters of a year ago: the lapse risk that earlier years taught, and what happened."""
-    log = EditLog.read(spark, data_dir)
-    return lapse.predict_lapses(log, as_of, policy, output_dir or new_folder(spark), years_back=1)
+    folder = output_folder(spark, output_dir)
+    return lapse.predict_lapses(EditLog.read(spark, data_dir), as_of, policy, folder, years_back=1)
 
 
 def registration_estimate(
@@ -114,5 +114,5 @@ def registration_estimate(
     accounts = impute_registration(EditLog.read(spark, data_dir))
     estimated = registration.estimate_registrations(accounts)
     errors = registration.held_out_error(estimated)
-    publish_table(errors, output_dir or new_folder(spark), "registration_error")
+    publish_table(errors, output_folder(spark, output_dir), "registration_error")
     return estimated

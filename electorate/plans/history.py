@@ -12,7 +12,7 @@ from electorate.jobs import series
 from electorate.operators import editing, history, lifecycle, spells
 from electorate.plans.defaults import RUN_INSTANT, VOTE_OPENINGS
 from electorate.policy import CALENDAR_POLICY, DEFAULT_POLICY, Policy
-from electorate.session import new_folder
+from electorate.session import output_folder
 from electorate.sources.extract import EditLog
 from electorate.sources.series import published_points, read_series_lines
 
@@ -25,7 +25,7 @@ def eligibility_history(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Recompute and store the daily number of voters for the wiki's whole life."""
-    table = series.points_table(spark, output_dir or new_folder(spark))
+    table = series.points_table(spark, output_folder(spark, output_dir))
     series.rebuild(EditLog.read(spark, data_dir), table, as_of, policy)
     return table.read().select("date", "cnt", "series")
 
@@ -39,7 +39,7 @@ def catch_up_missed_runs(
 ) -> DataFrame:
     """Fill the gaps that outages left in the series, without revising published points."""
     published = read_series_lines(spark, data_dir)
-    table = series.import_points(published, output_dir or new_folder(spark))
+    table = series.import_points(published, output_folder(spark, output_dir))
     series.catch_up(EditLog.read(spark, data_dir), table, as_of, policy)
     so_far = (F.col("series") == SERIES_LABEL) & (F.col("date") <= date_literal(date_of(as_of)))
     return table.read().where(so_far).drop("series")

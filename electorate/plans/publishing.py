@@ -9,7 +9,7 @@ from electorate.operators import profile
 from electorate.operators.eligibility import cohort
 from electorate.plans.defaults import RUN_INSTANT
 from electorate.policy import DEFAULT_POLICY, Policy
-from electorate.session import materialize, new_folder
+from electorate.session import materialize, output_folder
 from electorate.sinks import charts, snapshot
 from electorate.sinks.outputs import publish_table
 from electorate.sources.extract import EditLog
@@ -24,7 +24,7 @@ def daily_run(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The whole daily job. Returns what its five outputs hold, as ``dataset, item, value``."""
-    folder = output_dir or new_folder(spark)
+    folder = output_folder(spark, output_dir)
     daily.run_daily(spark, data_dir, folder, as_of, policy)
     return daily.read_outputs(spark, folder, as_of)
 
@@ -37,7 +37,7 @@ def write_snapshot(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the run's cohort as a tab-separated dump named for the run."""
-    folder = output_dir or new_folder(spark)
+    folder = output_folder(spark, output_dir)
     snapshot.write_snapshot(cohort(EditLog.read(spark, data_dir), as_of, policy), folder, as_of)
     return snapshot.read_snapshot(spark, folder, as_of)
 
@@ -51,7 +51,7 @@ def report_summary(
 ) -> DataFrame:
     """Publish the headline: how many may vote, as of when, and how many lack a registration."""
     summary = profile.report_summary(cohort(EditLog.read(spark, data_dir), as_of, policy), as_of)
-    return publish_table(summary, output_dir or new_folder(spark), "report")
+    return publish_table(summary, output_folder(spark, output_dir), "report")
 
 
 def statistics_table(
@@ -63,7 +63,7 @@ def statistics_table(
 ) -> DataFrame:
     """Publish the extremes, quartiles and mean of the registration dates and edit counts."""
     table = profile.statistics_table(cohort(EditLog.read(spark, data_dir), as_of, policy))
-    return publish_table(table, output_dir or new_folder(spark), "statistics")
+    return publish_table(table, output_folder(spark, output_dir), "statistics")
 
 
 def accounts_per_registration_year(
@@ -76,7 +76,7 @@ def accounts_per_registration_year(
     """Publish the chart data of the voters by year of registration."""
     members = cohort(EditLog.read(spark, data_dir), as_of, policy)
     years = materialize(profile.frequency_tables(members, [profile.YEAR_SERIES]))
-    charts.publish_charts(years, output_dir or new_folder(spark), [charts.REGISTRATION_CHART])
+    charts.publish_charts(years, output_folder(spark, output_dir), [charts.REGISTRATION_CHART])
     return years.selectExpr("value AS year", "cnt", "series")
 
 
@@ -88,7 +88,7 @@ def export_chart_series(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the cohort's four frequency tables as the ordered text that the charts read."""
-    folder = output_dir or new_folder(spark)
+    folder = output_folder(spark, output_dir)
     members = cohort(EditLog.read(spark, data_dir), as_of, policy)
     frequencies = profile.frequency_tables(members, [chart.series for chart in charts.CHARTS])
     charts.publish_charts(materialize(frequencies), folder)
@@ -105,7 +105,7 @@ def append_series(
     """Append the cohort's size to the text of the daily series, leaving its history as it is."""
     point = profile.daily_point(cohort(EditLog.read(spark, data_dir), as_of, policy), as_of)
     published = read_series_lines(spark, data_dir)
-    return series.append_line(point, published, output_dir or new_folder(spark), as_of)
+    return series.append_line(point, published, output_folder(spark, output_dir), as_of)
 
 
 def upsert_series(
@@ -117,7 +117,7 @@ def upsert_series(
 ) -> DataFrame:
     """Keep the series as a keyed table, in which a second run on a day corrects its point."""
     published = read_series_lines(spark, data_dir)
-    table = series.import_points(published, output_dir or new_folder(spark))
+    table = series.import_points(published, output_folder(spark, output_dir))
     members = cohort(EditLog.read(spark, data_dir), as_of, policy)
-    series.upsert_point(profile.daily_point(members, as_of), table)
+    series.upsert_points(profile.daily_point(members, as_of), table)
     return table.read().drop("source")

@@ -8,13 +8,13 @@ from electorate.jobs import landing
 from electorate.operators import audits, registration
 from electorate.plans.defaults import RUN_INSTANT
 from electorate.policy import DEFAULT_POLICY, Policy
-from electorate.session import new_folder
+from electorate.session import output_folder
 from electorate.sources.extract import EditLog
 
 
 def scan_edit_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the five raw tables as typed tables, and return a manifest of the copies."""
-    folder = output_dir or new_folder(spark)
+    folder = output_folder(spark, output_dir)
     landing.land_extract(spark, data_dir, folder)
     return landing.manifest(landing.read_landed(spark, folder))
 
@@ -23,7 +23,7 @@ def validate_edit_log(
     spark: SparkSession, data_dir: str, as_of: datetime = RUN_INSTANT, output_dir: str | None = None
 ) -> DataFrame:
     """Count the broken references and bad values that the rule would drop or fail on."""
-    return landing.validate(EditLog.read(spark, data_dir), output_dir or new_folder(spark), as_of)
+    return landing.validate(EditLog.read(spark, data_dir), output_folder(spark, output_dir), as_of)
 
 
 def counter_drift(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

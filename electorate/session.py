@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which intermediate results outlive an executor."""
 
+import logging
 import re
 import tempfile
 import uuid
@@ -9,6 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -18,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark otherwise reports only average block sizes, which hides skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column expression dominates short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -47,6 +52,15 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/electorate-{application}/{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """The ``chosen`` folder, or else a new one whose path is logged."""
+    if chosen:
+        return chosen
+    folder = new_folder(spark)
+    _log.info("Writing outputs to %s", folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder.
 

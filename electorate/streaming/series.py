@@ -5,19 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from electorate.functions.instants import (
-    date_literal,
-    date_of,
-    epoch_seconds,
-    run_date,
-    run_instant,
-)
+from electorate.functions.instants import date_of, run_date, run_instant, seconds_literal
 from electorate.functions.numbers import divide_up
 from electorate.functions.text import SERIES_LABEL
-from electorate.jobs.series import points_table
+from electorate.jobs.series import points_table, upsert_points
 from electorate.operators.activity import coarse_ledger, timed_revisions
 from electorate.operators.eligibility import contenders
-from electorate.operators.history import count_on_dates
+from electorate.operators.history import count_on_dates, dates_between
 from electorate.operators.spells import as_run_dates, eligible_periods
 from electorate.policy import Policy
 from electorate.sinks.versioned_table import VersionedTable
@@ -46,43 +40,41 @@ def update_series(
     spark = feed.sparkSession
     ledger = VersionedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
     counted = VersionedTable(spark, f"{folder}/counted", "rev_id BIGINT")
-    first_date = date_literal(date_of(first_run))
-
-    def tally(revisions: DataFrame) -> DataFrame:
-        """Edits are alike if the same runs first see them and first find them old."""
-        old_on = run_date(policy.recent_window.after(F.col("at")), first_run)
-        return coarse_ledger(
-            revisions,
-            log,
-            policy,
-            F.greatest(run_date(F.col("known_at"), first_run), first_date).alias("known_on"),
-            F.greatest(old_on, first_date).alias("old_on"),
-        )
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         unseen = sound_revisions(unseen_revisions(batch, counted.read(), log.revisions))
         known_at = divide_up(F.unix_micros("logged_at"), F.lit(1_000_000))
-        times = {"at": F.unix_seconds("rev_timestamp"), "known_at": known_at}
+        timed = unseen.withColumns({"at": F.unix_seconds("rev_timestamp"), "known_at": known_at})
+        ledger.merge(_ledger_rows(timed, log, first_run, policy), label)
         # The ids are noted last: after a stop in between, the batch finds the same rows unseen.
-        ledger.merge(tally(unseen.withColumns(times)), label)
         counted.merge(unseen, label)
 
     if not ledger.exists():
-        known_at = F.lit(epoch_seconds(first_run))
-        ledger.replace(tally(timed_revisions(log).withColumn("known_at", known_at)))
+        extracted = timed_revisions(log).withColumn("known_at", seconds_literal(first_run))
+        ledger.replace(_ledger_rows(extracted, log, first_run, policy))
     process_arrivals(feed, folder, apply_batch)
 
+    dates = dates_between(spark, date_of(first_run), date_of(last_run))
+    counts = count_on_dates(dates, {"cnt": _periods(ledger.read(), log, first_run, policy)})
+    points = points_table(spark, folder)
+    upsert_points(counts.withColumn("series", F.lit(SERIES_LABEL)), points)
+    return points.read().select("date", "cnt", "series")
+
+
+def _ledger_rows(timed: DataFrame, log: EditLog, first_run: datetime, policy: Policy) -> DataFrame:
+    """Sum the edits that the same run is the first to see, and the same the first to find old."""
+    start = seconds_literal(first_run)
+    moments = {"known_on": F.col("known_at"), "old_on": policy.recent_window.after(F.col("at"))}
+    slots = (run_date(F.greatest(at, start), first_run).alias(name) for name, at in moments.items())
+    return coarse_ledger(timed, log, policy, *slots)
+
+
+def _periods(ledger: DataFrame, log: EditLog, first_run: datetime, policy: Policy) -> DataFrame:
+    """The run dates on which each account is eligible by the edits known to that run."""
     slots = (
-        ledger.read()
-        .groupBy("user_id", "known_on", "old_on")
+        ledger.groupBy("user_id", "known_on", "old_on")
         .agg(F.min("at").alias("at"), F.sum("article_edits").alias("article_edits"))
         .join(contenders(log, policy), "user_id", "left_semi")
         .withColumn("known_at", run_instant(F.col("known_on"), first_run))
     )
-    periods = as_run_dates(eligible_periods(slots, policy, "known_at"), first_run)
-    days = (date_of(last_run) - date_of(first_run)).days + 1
-    dates = spark.range(days).select(F.date_add(first_date, F.expr("int(id)")).alias("date"))
-    labels = {"series": F.lit(SERIES_LABEL), "source": F.lit("run")}
-    points = points_table(spark, folder)
-    points.merge(count_on_dates(dates, {"cnt": periods}).withColumns(labels))
-    return points.read().select("date", "cnt", "series")
+    return as_run_dates(eligible_periods(slots, policy, "known_at"), first_run)

@@ -155,6 +155,8 @@ def awkward_wiki(seed: int = 0) -> Wiki:
         wiki.edit(500 + number, *bursts[:3])
     for number, registration in enumerate(BAD_TIMES):
         wiki.account(70 + number, 300, (number, TALK, OLD), registration=registration)
+    for user_id, registration in {76: "01400607101112", 77: "99991231235959"}.items():
+        wiki.account(user_id, 300, (150, ARTICLE, OLD), (50, 3, NEW), registration=registration)
     tables["actors"].append((998, 12_345))
     wiki.edit(998, (250, ARTICLE, RECENT_CUTOFF + ONE_DAY))
     wiki.edit(997, (250, ARTICLE, RECENT_CUTOFF + ONE_DAY))

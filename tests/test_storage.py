@@ -59,6 +59,7 @@ def test_a_rerun_replaces_only_its_own_snapshot(spark, output_dir):
 
 def test_new_snapshots_and_old_dump_files_load_together(spark, output_dir):
     write_snapshot(members_named(spark, ['"new"']), output_dir, AS_OF)
+    # The old dump and its blank line are made up for the test.
     old_dump = Path(output_dir, "snapshots", "result_1636400000.5.tsv")
     old_dump.write_text("header\n\n0\t7\tNA\t200\t20051222010203.0\t50\t201\n")
 
