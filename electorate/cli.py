@@ -129,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="electorate", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
 
-    def add_command(name: str, run: Callable[[argparse.Namespace], None]):
+    def add_command(name: str, run: Callable[..., None]) -> argparse.ArgumentParser:
         command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         return command

@@ -5,6 +5,7 @@ numbered folder and counts only once it is complete, so a stopped job leaves the
 A merge writes just the changed rows, which keeps its cost independent of the table's size.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,80 +18,89 @@ from electorate.sources.schemas import empty_table
 
 _FULL = "full"
 _DELTA = "delta"
+_VERSION = re.compile(rf"(?P<number>[0-9]{{8}})-(?P<kind>{_FULL}|{_DELTA})")
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A table stored as folders named ``NUMBER-KIND[-LABEL]``. It allows one writer at a time.
 
-    A write may carry a ``label``, such as the id of a streaming batch. It is skipped if a write
-    with that label has completed before, which makes replays harmless.
-
     Attributes:
-        path: The folder that holds the versions and nothing else.
+        path: The folder that holds the versions.
         schema: The columns, as DDL.
         key: The never-null columns that identify a row. Without any, ``merge`` appends.
+        max_deltas: After how many merges a keyed table is rewritten whole, to keep reads cheap.
+            With ``None`` that is left to ``compact``.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
+    max_deltas: int | None = 50
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._live_versions())
+        return any(self._live_versions())
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't affect the returned DataFrame."""
-        versions = self._live_versions()
-        deltas = [name for name in versions if _kind(name) == _DELTA]
+        full, deltas = self._live_versions()
         if not (self.key and deltas):
-            return self._load(versions, self.schema)
-        base = self._load([name for name in versions if _kind(name) == _FULL], self.schema)
-        changes = self._load(deltas, self._schema_of(_DELTA))
-        untouched = base.join(changes, list(self.key), "left_anti")
+            return self._load(full + deltas, self.schema)
+        changes = self._load(deltas, self._delta_schema)
+        untouched = self._load(full, self.schema).join(changes, list(self.key), "left_anti")
         if len(deltas) > 1:
             latest = F.max_by(F.struct("*"), "_metadata.file_path").alias("latest")
             changes = changes.groupBy(*self.key).agg(latest).select("latest.*")
         return changes.where("NOT deleted").drop("deleted").unionByName(untouched)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, _FULL, label)
+        self._write(rows, self.schema, f"-{_FULL}")
 
     def merge(
         self, rows: DataFrame, label: str | None = None, delete_where: Column | None = None
     ) -> None:
-        """Insert or replace ``rows``, one per key; those matching ``delete_where`` are deleted."""
-        deleted = F.lit(False) if delete_where is None else delete_where
-        self._write(rows.withColumn("deleted", deleted), _DELTA, label)
+        """Insert or replace ``rows``, one per key; those matching ``delete_where`` are deleted.
+
+        Nothing happens if a merge with the same ``label``, such as the id of a streaming batch, has
+        completed before. That makes replays harmless.
+        """
+        suffix = f"-{_DELTA}-{label}" if label else f"-{_DELTA}"
+        earlier_attempts = (name for name in self._versions() if name.endswith(suffix))
+        if label and any(map(self._is_complete, earlier_attempts)):
+            return
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        self._write(rows.withColumn("deleted", deleted), self._delta_schema, suffix)
+        if self.key and self.max_deltas and len(self._live_versions()[1]) >= self.max_deltas:
+            self.compact()
 
-    def compact(self) -> list[str]:
-        """Fold all changes into one version, and return the folders that are no longer read."""
+    def compact(self) -> None:
+        """Fold all changes into one version."""
         self.replace(self.read())
-        return [f"{self.path}/{name}" for name in entry_names(self.spark, self.path)[:-1]]
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        names = entry_names(self.spark, self.path)
-        suffix = f"-{kind}-{label}" if label else f"-{kind}"
-        if label and any(name.endswith(suffix) and self._is_complete(name) for name in names):
-            return
-        number = int(names[-1].split("-")[0]) + 1 if names else 0
-        declared = rows.to(StructType.fromDDL(self._schema_of(kind)))
-        marking_writer(declared).parquet(f"{self.path}/{number:08d}{suffix}")
-
-    def _schema_of(self, kind: str) -> str:
-        return self.schema if kind == _FULL else f"{self.schema}, deleted BOOLEAN"
-
-    def _live_versions(self) -> list[str]:
-        """The complete versions from the newest back to the last full one."""
-        live = []
-        for name in filter(self._is_complete, reversed(entry_names(self.spark, self.path))):
-            live.append(name)
-            if _kind(name) == _FULL:
-                break
-        return live
+    def obsolete_folders(self) -> list[str]:
+        """The versions before the newest full one, which can be removed while no job runs."""
+        full, _ = self._live_versions()
+        return [f"{self.path}/{name}" for name in self._versions() if full and name < full[0]]
+
+    def _write(self, rows: DataFrame, schema: str, suffix: str) -> None:
+        numbers = [int(_VERSION.match(name)["number"]) for name in self._versions()]
+        folder = f"{self.path}/{max(numbers, default=-1) + 1:08d}{suffix}"
+        marking_writer(rows.to(StructType.fromDDL(schema))).parquet(folder)
+
+    def _versions(self) -> list[str]:
+        return list(filter(_VERSION.match, entry_names(self.spark, self.path)))
+
+    def _live_versions(self) -> tuple[list[str], list[str]]:
+        """The newest complete full version, if there is one, and the complete deltas after it."""
+        deltas = []
+        for name in filter(self._is_complete, reversed(self._versions())):
+            if _VERSION.match(name)["kind"] == _FULL:
+                return [name], deltas
+            deltas.append(name)
+        return [], deltas
 
     def _is_complete(self, name: str) -> bool:
         return is_complete(self.spark, f"{self.path}/{name}")
@@ -100,6 +110,6 @@ class VersionedTable:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
 
-
-def _kind(version: str) -> str:
-    return version.split("-")[1]
+    @property
+    def _delta_schema(self) -> str:
+        return f"{self.schema}, deleted BOOLEAN"

@@ -1,5 +1,6 @@
 """Text, snapshots and versioned tables survive the trip to disk and back."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -118,10 +119,14 @@ class TestVersionedTable:
             table.merge(named((1, label)), label)
         assert rows(table.read()) == [(1, "batch1"), (1, "batch11")]
 
-    def test_compaction_keeps_the_rows_and_names_what_is_obsolete(self, table, named):
-        table.merge(named((1, "a"), (2, "b")))
-        table.merge(named((2, "c")))
-        obsolete = table.compact()
+    def test_many_merges_are_folded_and_leave_obsolete_folders(self, table, named):
+        table = replace(table, max_deltas=2)
+        table.merge(named((1, "a"), (2, "b")), "batch0")
+        assert table.obsolete_folders() == []
+        table.merge(named((2, "c")), "batch1")
+        table.merge(named((2, "replayed")), "batch1")
+
+        obsolete = table.obsolete_folders()
         assert rows(table.read()) == [(1, "a"), (2, "c")]
         assert len(obsolete) == 2 and all(Path(folder).exists() for folder in obsolete)
         assert not any(folder in file for folder in obsolete for file in table.read().inputFiles())
