@@ -44,7 +44,7 @@ def read_landed(spark: SparkSession, folder: str) -> EditLog:
         table: spark.read.schema(DECODED_SCHEMAS[table]).parquet(f"{folder}/{table}").drop("month")
         for table in EXTRACT_KEYS
     }
-    return EditLog(**tables)
+    return EditLog.from_decoded(**tables)
 
 
 def manifest(log: EditLog) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from electorate.functions.instants import seconds_literal
-from electorate.operators.activity import coarse_ledger, is_recent, sum_activity, timed_revisions
+from electorate.operators.activity import coarse_ledger, is_recent, sum_activity
 from electorate.operators.eligibility import judge
 from electorate.policy import Policy
 from electorate.sources.extract import EditLog
@@ -31,7 +31,7 @@ def state_transitions(log: EditLog, as_of: datetime, policy: Policy) -> DataFram
     ]
     instant = F.col("instant")
     ledger = (
-        coarse_ledger(timed_revisions(log), log, policy, *slots)
+        coarse_ledger(log, policy, *slots)
         .withColumn("instant", F.explode(F.array(earlier, later)))
         .where("at <= instant")
     )

@@ -27,7 +27,7 @@ def timed_revisions(log: EditLog) -> DataFrame:
 def with_namespace(revisions: DataFrame, log: EditLog) -> DataFrame:
     """Add ``page_namespace``, which is null for a page that has no row."""
     pages = log.wiki_pages.selectExpr("page_id AS rev_page", "page_namespace")
-    return revisions.join(pages, "rev_page", "left")
+    return log.hot_keys.join(revisions, pages, "rev_page", "left")
 
 
 def article_pages(log: EditLog, policy: Policy) -> DataFrame:
@@ -38,13 +38,13 @@ def article_pages(log: EditLog, policy: Policy) -> DataFrame:
 
 def only_articles(revisions: DataFrame, log: EditLog, policy: Policy) -> DataFrame:
     """Keep the revisions of articles."""
-    return revisions.join(article_pages(log, policy), "rev_page")
+    return log.hot_keys.join(revisions, article_pages(log, policy), "rev_page")
 
 
 def with_article_flag(revisions: DataFrame, log: EditLog, policy: Policy) -> DataFrame:
     """Add ``is_article``. Revisions of other and of missing pages stay: they give tenure."""
     articles = article_pages(log, policy).withColumn("is_article", F.lit(True))
-    return revisions.join(articles, "rev_page", "left").fillna({"is_article": False})
+    return log.hot_keys.join(revisions, articles, "rev_page", "left").fillna({"is_article": False})
 
 
 def account_actors(log: EditLog) -> DataFrame:
@@ -64,29 +64,26 @@ def edits_of(accounts: DataFrame, log: EditLog) -> DataFrame:
     Their actors are written out first: if they prove few, the log is filtered without a shuffle.
     """
     actors = materialize(actors_of(accounts.select("user_id"), log))
-    return timed_revisions(log).join(actors, "rev_actor")
+    return log.hot_keys.join(timed_revisions(log), actors, "rev_actor")
 
 
-def tally(edits: DataFrame, log: EditLog, policy: Policy, *keys: Column | str) -> DataFrame:
-    """The ledger columns of timed revisions, per value of ``keys``."""
-    return (
-        with_article_flag(edits, log, policy)
-        .groupBy(*keys)
-        .agg(
-            F.min("at").alias("at"),
-            F.max("at").alias("last_at"),
-            F.count("*").alias("edits"),
-            F.count_if("is_article").alias("article_edits"),
-        )
+def tally(edits: DataFrame, *keys: Column | str) -> DataFrame:
+    """The ledger columns of revisions with ``at`` and ``is_article``, per value of ``keys``."""
+    return edits.groupBy(*keys).agg(
+        F.min("at").alias("at"),
+        F.max("at").alias("last_at"),
+        F.count("*").alias("edits"),
+        F.count_if("is_article").alias("article_edits"),
     )
 
 
-def coarse_ledger(revisions: DataFrame, log: EditLog, policy: Policy, *slots: Column) -> DataFrame:
-    """A ledger of timed ``revisions`` with a few ``slots`` of time for each actor.
+def coarse_ledger(log: EditLog, policy: Policy, *slots: Column) -> DataFrame:
+    """A ledger with a few ``slots`` of time for each actor.
 
     Accounts are looked up only afterwards, when a busy author has shrunk to those few rows.
     """
-    return tally(revisions, log, policy, "rev_actor", *slots).join(account_actors(log), "rev_actor")
+    flagged = with_article_flag(timed_revisions(log), log, policy)
+    return tally(flagged, "rev_actor", *slots).join(account_actors(log), "rev_actor")
 
 
 def daily_slots(as_of: datetime) -> tuple[Column, Column]:
@@ -119,7 +116,7 @@ def sum_activity(
 def activity_at(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
     """The activity of every ``user_id`` with an edit, from a single pass over the log."""
     instant = seconds_literal(as_of)
-    ledger = coarse_ledger(timed_revisions(log), log, policy, is_recent(instant, policy))
+    ledger = coarse_ledger(log, policy, is_recent(instant, policy))
     return sum_activity(ledger, instant, policy)
 
 

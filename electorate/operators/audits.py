@@ -14,6 +14,7 @@ from electorate.operators.activity import (
     sum_activity,
     timed_revisions,
     with_article_flag,
+    with_namespace,
 )
 from electorate.operators.eligibility import COUNTER, counter_suffices, judge
 from electorate.operators.ordering import with_range_blocks, with_running_max
@@ -23,7 +24,7 @@ from electorate.sources.extract import EditLog
 # The checks of each table: how many copies of a row offend, given what ``find_violations`` adds.
 CHECKS = {
     "revisions": {
-        "revision_without_page": "int(page_id IS NULL)",
+        "revision_without_page": "int(page_namespace IS NULL)",
         "revision_without_actor": "int(actor_id IS NULL)",
         "revision_after_run": "int(rev_timestamp > run_start)",
     },
@@ -42,14 +43,12 @@ CHECKS = {
 
 def find_violations(log: EditLog, as_of: datetime) -> DataFrame:
     """One row per check and offending ``record``, as JSON, with the number of such ``copies``."""
+    actors = log.actors.selectExpr("actor_id AS rev_actor", "actor_id")
+    revisions = log.hot_keys.join(with_namespace(log.revisions, log), actors, "rev_actor", "left")
     users = log.accounts.select("user_id")
     actor_counts = account_actors(log).groupBy("user_id").agg(F.count("*").alias("actors"))
     examined = {
-        "revisions": (
-            log.revisions.join(log.wiki_pages, F.expr("rev_page = page_id"), "left")
-            .join(log.actors, F.expr("rev_actor = actor_id"), "left")
-            .withColumn("run_start", F.timestamp_seconds(seconds_literal(as_of)))
-        ),
+        "revisions": revisions.withColumn("run_start", F.timestamp_seconds(seconds_literal(as_of))),
         "actors": log.actors.where("actor_user IS NOT NULL").join(
             users, F.expr("actor_user = user_id"), "left"
         ),
@@ -99,8 +98,7 @@ def repeated_edit_impact(log: EditLog, as_of: datetime, policy: Policy) -> DataF
     """The accounts with edits that share page and second, judged with and without the surplus."""
     instant = seconds_literal(as_of)
     sets_of_copies = (
-        timed_revisions(log)
-        .join(account_actors(log), "rev_actor")
+        log.hot_keys.join(timed_revisions(log), account_actors(log), "rev_actor")
         .groupBy("user_id", "rev_page", "at")
         .agg(F.count("*").alias("copies"))
     )

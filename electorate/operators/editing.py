@@ -25,7 +25,7 @@ def attribute_edits(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
     """Each revision of a known account, with its namespace and its side of both cutoffs."""
     instant = seconds_literal(as_of)
     is_article = F.isnotnull("page_namespace") & F.col("page_namespace").isin(*policy.namespaces)
-    edits = timed_revisions(log).join(_known_authors(log, policy), "rev_actor")
+    edits = log.hot_keys.join(timed_revisions(log), _known_authors(log, policy), "rev_actor")
     return with_namespace(edits, log).select(
         "rev_id",
         "user_id",
@@ -45,20 +45,22 @@ def edits_by_author_status(log: EditLog, policy: Policy) -> DataFrame:
     The status is ``no_account``, ``bot``, ``eligible`` or ``not_eligible``.
     """
     spells = actors_of(merge_periods(exact_periods(log, policy)), log)
-    spells = materialize(spells.selectExpr("rev_actor AS voter", "starts", "ends"))
+    spells = materialize(spells.select("rev_actor", "starts", "ends"))
     # An account's spells are disjoint, and at most ``min_recent_edits`` of them end per window.
-    in_spell = F.expr("rev_actor = voter AND starts <= at AND at < ends")
+    revisions = log.hot_keys.join(
+        timed_revisions(log), spells, "rev_actor", "left", also="starts <= at AND at < ends"
+    )
     status = F.expr("""CASE
         WHEN user_id IS NULL THEN 'no_account'
         WHEN is_bot THEN 'bot'
         WHEN could_vote THEN 'eligible'
         ELSE 'not_eligible' END""")
     return (
-        with_article_flag(timed_revisions(log).join(spells, in_spell, "left"), log, policy)
+        with_article_flag(revisions, log, policy)
         .groupBy(
             "rev_actor",
             utc_month(F.col("at")).alias("month"),
-            F.isnotnull("voter").alias("could_vote"),
+            F.isnotnull("starts").alias("could_vote"),
         )
         .agg(F.count("*").alias("edits"), F.count_if("is_article").alias("article_edits"))
         .join(_known_authors(log, policy), "rev_actor", "left")
@@ -131,4 +133,5 @@ def bot_suspects(
 
 
 def _known_authors(log: EditLog, policy: Policy) -> DataFrame:
-    return actors_of(with_bot_flag(log.accounts.select("user_id"), log, policy), log)
+    """The ``rev_actor`` values that reach an account, with ``user_id`` and ``is_bot``."""
+    return materialize(actors_of(with_bot_flag(log.accounts.select("user_id"), log, policy), log))

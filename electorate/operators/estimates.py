@@ -1,16 +1,24 @@
 """Cheap answers with a known error, from sketches and samples."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from electorate.functions.instants import utc_month, utc_year
+from electorate.functions.instants import seconds_literal, utc_month, utc_year
 from electorate.functions.numbers import long_array
-from electorate.operators.activity import account_actors, edits_of, only_articles, timed_revisions
-from electorate.operators.eligibility import counter_suffices, verdicts_at, with_bot_flag
+from electorate.operators.activity import (
+    account_actors,
+    edits_of,
+    is_recent,
+    only_articles,
+    sum_activity,
+    tally,
+    timed_revisions,
+    with_article_flag,
+)
+from electorate.operators.eligibility import counter_suffices, judge, with_bot_flag
 from electorate.policy import Policy
 from electorate.sources.extract import EditLog
 
@@ -107,9 +115,11 @@ def sampled_cohort_size(
     """
     drawn = F.pmod(F.xxhash64("user_id", F.lit(seed)), one_in) == 0
     sample = log.accounts.where(counter_suffices(policy) & drawn)
-    revisions = edits_of(sample, log).select(log.revisions.columns)
+    edits = with_article_flag(edits_of(sample, log), log, policy)
+    instant = seconds_literal(as_of)
+    activity = sum_activity(tally(edits, "user_id", is_recent(instant, policy)), instant, policy)
     return (
-        verdicts_at(replace(log, revisions=revisions), as_of, policy)
+        judge(activity, log, instant, policy)
         .where("counter_ok")
         .agg(
             F.count("*").alias("candidates"),

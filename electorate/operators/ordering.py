@@ -13,6 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from electorate.operators.skew import shuffle_partitions
+
 BLOCK = "block"
 
 _MIN_BLOCK_ROWS = 1_000
@@ -50,8 +52,7 @@ def with_range_blocks(rows: DataFrame, key: str) -> DataFrame:
     A sample of fixed size places the cuts. It affects only the balance, never a result.
     """
     count = rows.count()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = min(count // _MIN_BLOCK_ROWS, tasks * _BLOCKS_PER_TASK, _MAX_BLOCKS)
+    blocks = min(count // _MIN_BLOCK_ROWS, shuffle_partitions(rows) * _BLOCKS_PER_TASK, _MAX_BLOCKS)
     bounds = []
     if blocks > 1:
         sample = rows.select(key).sample(blocks * _SAMPLES_PER_BLOCK / count, seed=0).collect()

@@ -5,12 +5,63 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SAMPLE_ROWS = 100_000
+# This keeps the list of a column's hot keys to about a thousand.
+_MIN_HOT_SHARE = 0.001
+
+
+class HotKeys:
+    """Joins for a large table, and rows derived from it, in which some keys are very frequent.
+
+    Adaptive execution judges skew by compressed bytes, and rows that share a key compress so well
+    that tens of millions can go unnoticed. So each column is sampled once, when a join on it first
+    needs a shuffle, and the hot keys found are salted. They affect only balance, never a result.
+    """
+
+    def __init__(self, table: DataFrame, row_id: str) -> None:
+        self._table = table
+        self._row_id = row_id
+        self._found: dict[str, list[int]] = {}
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", also: str = "true"
+    ) -> DataFrame:
+        """An inner or left join with ``lookup`` on the integer ``key`` and on ``also``."""
+        lookup = lookup.withColumnRenamed(key, "lookup_key")
+        condition = f"{key} = lookup_key AND {also}"
+        if not _will_be_broadcast(lookup) and (hot := ", ".join(map(str, self._find(key)))):
+            tasks = shuffle_partitions(rows)
+            # A retried task must salt alike. Rows that have lost their id were grouped, so differ.
+            identity = self._row_id if self._row_id in rows.columns else "*"
+            salt = f"IF({key} IN ({hot}), pmod(hash({identity}), {tasks}), 0)"
+            every_salt = f"explode(sequence(0, IF(lookup_key IN ({hot}), {tasks - 1}, 0)))"
+            rows = rows.withColumn("salt", F.expr(salt))
+            lookup = lookup.withColumn("lookup_salt", F.expr(every_salt))
+            condition += " AND salt = lookup_salt"
+        return rows.join(lookup, F.expr(condition), how).drop("lookup_key", "salt", "lookup_salt")
+
+    def _find(self, key: str) -> list[int]:
+        """The values that hold more than one task's share of the table."""
+        if key not in self._found:
+            size = max(self._table.count(), 1)
+            sampled = min(size, _SAMPLE_ROWS)
+            share = max(1 / shuffle_partitions(self._table), _MIN_HOT_SHARE)
+            sample = self._table.select(key).sample(sampled / size, seed=0).dropna()
+            frequent = sample.groupBy(key).count().where(F.col("count") > share * sampled)
+            self._found[key] = [row[key] for row in frequent.collect()]
+        return self._found[key]
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many parts a shuffle divides ``rows``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare the side of a join whose other side may have hot keys.
+    """Prepare one side of a join so that adaptive execution can split hot keys of the other.
 
-    Adaptive execution splits a hot key over many tasks only if both sides are shuffled just for
-    that join. A side that an earlier step left partitioned by the key would prevent it.
+    It does so only if both sides are shuffled just for that join. A side that an earlier step left
+    partitioned by the key would prevent it.
     """
     return rows.hint("rebalance")
 
@@ -33,3 +84,10 @@ def first_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """The planner's own size test, which PySpark doesn't expose."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()

@@ -55,6 +55,11 @@ def eligible_periods(ledger: DataFrame, policy: Policy, known_at: str = "at") ->
     )
 
 
+def contender_edits(log: EditLog, policy: Policy) -> DataFrame:
+    """The edits, with ``is_article``, of the accounts that counter and groups allow to vote."""
+    return with_article_flag(edits_of(contenders(log, policy), log), log, policy)
+
+
 def decisive_ledger(log: EditLog, policy: Policy) -> DataFrame:
     """A ledger of contenders that decides the rule exactly at every second.
 
@@ -65,7 +70,7 @@ def decisive_ledger(log: EditLog, policy: Policy) -> DataFrame:
     span; counts beyond the thresholds are not meaningful.
     """
     earliest = max(policy.min_total_edits, policy.min_recent_edits, 1)
-    edits = with_article_flag(edits_of(contenders(log, policy), log), log, policy).selectExpr(
+    edits = contender_edits(log, policy).selectExpr(
         "user_id",
         "at",
         f"floor(at / {policy.recent_window.shortest_seconds}) AS span",
@@ -96,8 +101,7 @@ def exact_periods(log: EditLog, policy: Policy) -> DataFrame:
 
 def daily_ledger(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
     """A ledger of contenders that is exact at every daily run: two rows per day at most."""
-    edits = edits_of(contenders(log, policy), log)
-    return tally(edits, log, policy, "user_id", *daily_slots(as_of))
+    return tally(contender_edits(log, policy), "user_id", *daily_slots(as_of))
 
 
 def as_run_dates(periods: DataFrame, as_of: datetime) -> DataFrame:

@@ -8,17 +8,10 @@ from pyspark.sql import functions as F
 
 from electorate.functions.instants import epoch_seconds, seconds_literal
 from electorate.functions.numbers import long_array
-from electorate.operators.activity import (
-    coarse_ledger,
-    edits_of,
-    is_recent,
-    sum_activity,
-    tally,
-    timed_revisions,
-)
-from electorate.operators.eligibility import ALL_TIME, LAST_YEAR, contenders, judge
+from electorate.operators.activity import coarse_ledger, is_recent, sum_activity, tally
+from electorate.operators.eligibility import ALL_TIME, LAST_YEAR, judge
 from electorate.operators.ordering import with_bucket
-from electorate.operators.spells import eligible_periods
+from electorate.operators.spells import contender_edits, eligible_periods
 from electorate.policy import Policy
 from electorate.sources.extract import EditLog
 
@@ -35,10 +28,10 @@ def voter_rolls(log: EditLog, instants: Sequence[datetime], policy: Policy) -> D
     """Who could vote at each of any number of instants, counting only the edits made by then."""
     seconds = sorted(set(map(epoch_seconds, instants)))
     # Edits are alike if the same instant is the first to see them and the first to find them old.
-    edits = edits_of(contenders(log, policy), log)
+    edits = contender_edits(log, policy)
     edits = edits.withColumn("expires_at", policy.recent_window.after(F.col("at")))
     edits = with_bucket(with_bucket(edits, "at", seconds, "seen"), "expires_at", seconds, "old")
-    ledger = tally(edits, log, policy, "user_id", "seen", "old")
+    ledger = tally(edits, "user_id", "seen", "old")
     periods = with_bucket(eligible_periods(ledger, policy), "starts", seconds, "first")
     periods = with_bucket(periods, "ends", seconds, "stop")
     covered = F.slice(long_array(seconds), F.expr("first + 1"), F.expr("stop - first"))
@@ -53,7 +46,7 @@ def run_cohorts(log: EditLog, instants: Sequence[datetime], policy: Policy) -> D
     """The cohorts that runs at a few instants find in this log, in which later edits count too."""
     literals = list(map(seconds_literal, instants))
     slots = (is_recent(literal, policy) for literal in literals)
-    ledger = coarse_ledger(timed_revisions(log), log, policy, *slots).withColumn(
+    ledger = coarse_ledger(log, policy, *slots).withColumn(
         "instant", F.explode(F.array_distinct(F.array(*literals)))
     )
     activity = sum_activity(ledger, F.col("instant"), policy, ["instant"])

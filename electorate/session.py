@@ -17,12 +17,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins of the log with pages and actors rely on these to split a hot page or actor.
+    # Adaptive execution splits the hot keys that joins don't salt themselves.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Beyond 2,000 partitions Spark otherwise reports only average block sizes, which hides skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Where each part of the smaller side proves this small, a join need not sort the log.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column expression dominates short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,12 +1,13 @@
 """A Parquet extract of the wiki database: a folder that holds one ``TABLE.parquet`` per table."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from electorate.functions.packed_time import unpack_time
 from electorate.functions.text import decode_text
+from electorate.operators.skew import HotKeys
 from electorate.sources.schemas import EXTRACT_KEYS, RAW_SCHEMAS, check_schema, column_names
 
 
@@ -42,7 +43,7 @@ class EditLog:
     """The five decoded tables from which the voting rule is decided.
 
     Each table but ``memberships`` is unique in its first column. References between the tables
-    need not find their row.
+    need not find their row. ``hot_keys`` joins revisions with the other tables.
     """
 
     revisions: DataFrame
@@ -50,13 +51,25 @@ class EditLog:
     actors: DataFrame
     accounts: DataFrame
     memberships: DataFrame
+    hot_keys: HotKeys
+
+    @classmethod
+    def from_decoded(cls, revisions: DataFrame, **others: DataFrame) -> Self:
+        """Bundle five tables that are already decoded."""
+        return cls(revisions, **others, hot_keys=HotKeys(revisions, "rev_id"))
 
     @classmethod
     def from_raw(cls, revisions: DataFrame, accounts: DataFrame, **others: DataFrame) -> Self:
         """Decode the five raw tables, wherever they were read from."""
-        return cls(decode_revisions(revisions), accounts=decode_accounts(accounts), **others)
+        return cls.from_decoded(
+            decode_revisions(revisions), accounts=decode_accounts(accounts), **others
+        )
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
         """Open the raw extract in ``folder``."""
         return cls.from_raw(**{table: read_table(spark, folder, table) for table in EXTRACT_KEYS})
+
+    def with_revisions(self, revisions: DataFrame) -> Self:
+        """The same wiki with other decoded revisions, such as one batch of a stream."""
+        return replace(self, revisions=revisions, hot_keys=HotKeys(revisions, "rev_id"))

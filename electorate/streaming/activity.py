@@ -33,7 +33,7 @@ def update_daily_totals(
     sums = [F.sum(name).alias(name) for name in ("edits", "article_edits", "editors")]
 
     def apply_batch(edits: DataFrame, label: str) -> None:
-        arrived = materialize(tally(edits, log, policy, run_day, "user_id"))
+        arrived = materialize(tally(edits, run_day, "user_id"))
         known = having_keys(counted.read(), arrived, *_EDITOR_DAY).withColumn("editors", F.lit(0))
         added = arrived.join(known, _EDITOR_DAY, "left").fillna({"editors": 1})
         stored = having_keys(totals.read(), arrived, "run_day")
@@ -42,5 +42,5 @@ def update_daily_totals(
         # Editors are noted last: after a stop in between, the batch finds the same ones new.
         counted.merge(added.where("editors = 1"), label)
 
-    process_edits(revisions, log, folder, apply_batch)
+    process_edits(revisions, log, policy, folder, apply_batch)
     return totals.read()

@@ -1,11 +1,11 @@
 """Feeding a stream to a job, one micro-batch at a time."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from electorate.operators.activity import actors_of, timed_revisions
+from electorate.operators.activity import actors_of, timed_revisions, with_article_flag
+from electorate.policy import Policy
 from electorate.session import materialize
 from electorate.sources.extract import EditLog, decode_revisions
 
@@ -30,15 +30,19 @@ def process_arrivals(stream: DataFrame, folder: str, apply_batch: ApplyBatch) ->
         query.stop()
 
 
-def process_edits(revisions: DataFrame, log: EditLog, folder: str, apply_batch: ApplyBatch) -> None:
-    """Process a stream of raw revisions as edits of known accounts, with ``user_id`` and ``at``.
+def process_edits(
+    revisions: DataFrame, log: EditLog, policy: Policy, folder: str, apply_batch: ApplyBatch
+) -> None:
+    """Process a stream of raw revisions as edits with ``user_id``, ``at`` and ``is_article``.
 
-    Each revision must be delivered once, and not before ``log`` knows its actor and its page.
+    Revisions that reach no account are left out. Each must be delivered once, and not before
+    ``log`` knows its actor and its page.
     """
     actors = materialize(actors_of(log.accounts.select("user_id"), log))
 
     def attribute(batch: DataFrame, label: str) -> None:
-        timed = timed_revisions(replace(log, revisions=decode_revisions(batch)))
-        apply_batch(timed.join(actors, "rev_actor"), label)
+        arrived = log.with_revisions(decode_revisions(batch))
+        edits = arrived.hot_keys.join(timed_revisions(arrived), actors, "rev_actor")
+        apply_batch(with_article_flag(edits, arrived, policy), label)
 
     process_arrivals(revisions, folder, attribute)

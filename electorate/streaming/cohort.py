@@ -35,9 +35,9 @@ def update_cohort(
     slots = [F.when(is_recent(instant, policy), slot) for slot in daily_slots(as_of)]
 
     def apply_batch(edits: DataFrame, label: str) -> None:
-        ledger.merge(tally(edits, log, policy, "user_id", *slots), label)
+        ledger.merge(tally(edits, "user_id", *slots), label)
 
-    process_edits(revisions, log, folder, apply_batch)
+    process_edits(revisions, log, policy, folder, apply_batch)
 
     rows, cutoff = ledger.read(), policy.recent_window.before(instant)
     if not rows.where((F.col("at") <= cutoff) & (cutoff < F.col("last_at"))).isEmpty():

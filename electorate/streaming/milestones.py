@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from electorate.operators.activity import with_article_flag
 from electorate.operators.skew import first_per_group
 from electorate.policy import Policy
 from electorate.session import materialize
@@ -24,9 +23,8 @@ def update_milestones(revisions: DataFrame, log: EditLog, folder: str, policy: P
     state = VersionedTable(revisions.sparkSession, f"{folder}/earliest_edits", schema, ["user_id"])
 
     def apply_batch(edits: DataFrame, label: str) -> None:
-        flagged = with_article_flag(edits, log, policy)
         arrived = materialize(
-            first_per_group(flagged, ["user_id", "is_article"], ["at"], needed)
+            first_per_group(edits, ["user_id", "is_article"], ["at"], needed)
             .groupBy("user_id")
             .agg(
                 F.min("at").alias("first_at"),
@@ -42,7 +40,7 @@ def update_milestones(revisions: DataFrame, log: EditLog, folder: str, policy: P
             label,
         )
 
-    process_edits(revisions, log, folder, apply_batch)
+    process_edits(revisions, log, policy, folder, apply_batch)
     milestone = F.array_max("earliest")
     qualified = F.greatest(milestone, policy.tenure.after(F.col("first_at")))
     return (

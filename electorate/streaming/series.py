@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from electorate.functions.instants import date_of, run_date, run_instant, seconds_literal
 from electorate.functions.numbers import divide_up
 from electorate.functions.text import SERIES_LABEL
 from electorate.jobs.series import points_table, upsert_points
-from electorate.operators.activity import coarse_ledger, timed_revisions
+from electorate.operators.activity import coarse_ledger
 from electorate.operators.eligibility import contenders
 from electorate.operators.history import count_on_dates, dates_between
 from electorate.operators.spells import as_run_dates, eligible_periods
@@ -44,14 +44,12 @@ def update_series(
     def apply_batch(batch: DataFrame, label: str) -> None:
         unseen = sound_revisions(unseen_revisions(batch, counted.read(), log.revisions))
         known_at = divide_up(F.unix_micros("logged_at"), F.lit(1_000_000))
-        timed = unseen.withColumns({"at": F.unix_seconds("rev_timestamp"), "known_at": known_at})
-        ledger.merge(_ledger_rows(timed, log, first_run, policy), label)
+        ledger.merge(_ledger_rows(log.with_revisions(unseen), known_at, first_run, policy), label)
         # The ids are noted last: after a stop in between, the batch finds the same rows unseen.
         counted.merge(unseen, label)
 
     if not ledger.exists():
-        extracted = timed_revisions(log).withColumn("known_at", seconds_literal(first_run))
-        ledger.replace(_ledger_rows(extracted, log, first_run, policy))
+        ledger.replace(_ledger_rows(log, seconds_literal(first_run), first_run, policy))
     process_arrivals(feed, folder, apply_batch)
 
     dates = dates_between(spark, date_of(first_run), date_of(last_run))
@@ -61,12 +59,12 @@ def update_series(
     return points.read().select("date", "cnt", "series")
 
 
-def _ledger_rows(timed: DataFrame, log: EditLog, first_run: datetime, policy: Policy) -> DataFrame:
+def _ledger_rows(log: EditLog, known_at: Column, first_run: datetime, policy: Policy) -> DataFrame:
     """Sum the edits that the same run is the first to see, and the same the first to find old."""
     start = seconds_literal(first_run)
-    moments = {"known_on": F.col("known_at"), "old_on": policy.recent_window.after(F.col("at"))}
+    moments = {"known_on": known_at, "old_on": policy.recent_window.after(F.col("at"))}
     slots = (run_date(F.greatest(at, start), first_run).alias(name) for name, at in moments.items())
-    return coarse_ledger(timed, log, policy, *slots)
+    return coarse_ledger(log, policy, *slots)
 
 
 def _periods(ledger: DataFrame, log: EditLog, first_run: datetime, policy: Policy) -> DataFrame:

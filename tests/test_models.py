@@ -3,7 +3,6 @@
 import math
 import random
 from collections import Counter, defaultdict
-from dataclasses import replace
 from datetime import date, datetime, timedelta
 from statistics import fmean
 
@@ -38,7 +37,7 @@ def heavy_tailed_samples():
 
 def until(log, instant):
     known = F.unix_seconds("rev_timestamp") <= epoch_seconds(instant)
-    return replace(log, revisions=log.revisions.where(known))
+    return log.with_revisions(log.revisions.where(known))
 
 
 def k_means(name, sample, passes=100):

@@ -8,20 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from electorate import DEFAULT_POLICY, EditLog, cohort
-from electorate.jobs.merges import with_feeds
-from electorate.operators import editing, spells
+from electorate.operators import audits, editing, spells
 from electorate.operators.activity import actors_of
 from electorate.operators.eligibility import contenders
+from electorate.operators.skew import HotKeys
 from electorate.plans import rule
 from electorate.session import materialize
-from electorate.sources.extract import read_table
-from tests.support.results import rows
+from tests.support.results import rows, values
 from tests.support.session import sample_tables
 from tests.support.wiki import AS_OF
 
-# Nothing is small enough to broadcast, and a few kilobytes count as a large partition.
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+# Besides, a few kilobytes count as a large partition.
+AS_IF_HUGE = NO_BROADCASTS | {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -51,7 +51,7 @@ def skewed(spark):
         "rev_actor": F.expr(f"IF(hash(rev_id) > 0, {actor}, rev_actor)"),
         "rev_page": F.expr("IF(hash(rev_id, 1) > 0, 1, rev_page)"),
     }
-    return replace(log, revisions=materialize(log.revisions.withColumns(hot).repartition(8)))
+    return log.with_revisions(materialize(log.revisions.withColumns(hot).repartition(8)))
 
 
 @pytest.mark.parametrize(
@@ -79,38 +79,41 @@ def test_the_gates_on_small_tables_reach_their_scans(spark, configure, boundary_
     assert lines_with(plan, "PushedFilters", "EqualTo(ug_group,bot)")
 
 
-def test_a_hot_page_is_split_without_changing_the_cohort(configure, skewed):
-    expected = rows(cohort(skewed, AS_OF))
-    configure(AS_IF_HUGE)
-    members = cohort(skewed, AS_OF)
-    assert rows(members) == expected
-    assert lines_with(final_plan(members), "Join(skew=true) [rev_page")
-    assert "Broadcast" not in final_plan(members)
+def test_a_hot_key_is_spread_evenly_even_if_its_rows_are_all_alike(spark, configure):
+    configure({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
+    table = spark.range(30_000).withColumn("key", F.expr("IF(id % 3 = 0, -7, id)"))
+    lookup = spark.range(-10, 20_000).selectExpr("id AS key", "-id AS found")
+    configure({"spark.sql.shuffle.partitions": "40"})
 
-
-def test_a_hot_page_is_split_after_merging_the_feeds(spark, configure, skewed):
-    configure(AS_IF_HUGE)
-    folder = sample_tables("sf0.01")
-    feeds = (read_table(spark, folder, feed) for feed in ("revision_feed", "page_feed"))
-    plan = final_plan(cohort(with_feeds(skewed, *feeds), AS_OF))
-    assert lines_with(plan, "Join(skew=true) [rev_page")
+    joined = HotKeys(table, "id").join(table, lookup, "key", "left")
+    assert rows(joined) == rows(table.join(lookup, "key", "left").select(joined.columns))
+    per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(values(per_task, "count")) < 2_500
 
 
 @pytest.mark.parametrize(
-    "operator",
+    "operator, salted_joins",
     [
-        lambda log: spells.daily_periods(log, AS_OF, DEFAULT_POLICY),
-        lambda log: spells.exact_periods(log, DEFAULT_POLICY),
-        lambda log: editing.attribute_edits(log, AS_OF, DEFAULT_POLICY),
-        lambda log: editing.edits_by_author_status(log, DEFAULT_POLICY),
+        (lambda log: cohort(log, AS_OF), 1),
+        (lambda log: spells.daily_periods(log, AS_OF, DEFAULT_POLICY), 2),
+        (lambda log: spells.eligibility_spells(log, AS_OF, DEFAULT_POLICY), 2),
+        (lambda log: editing.attribute_edits(log, AS_OF, DEFAULT_POLICY), 2),
+        (lambda log: editing.edits_by_author_status(log, DEFAULT_POLICY), 2),
+        (lambda log: audits.repeated_edit_impact(log, AS_OF, DEFAULT_POLICY), 2),
+        (lambda log: audits.find_violations(log, AS_OF), 2),
     ],
-    ids=["daily_periods", "exact_periods", "attribute_edits", "author_status"],
+    ids=["cohort", "daily", "spells", "attribution", "author_status", "repeats", "violations"],
 )
-def test_a_hot_actor_and_a_hot_page_are_both_split(configure, skewed, operator):
-    configure(AS_IF_HUGE)
-    plan = final_plan(operator(skewed))
-    assert lines_with(plan, "Join(skew=true) [rev_actor")
-    assert lines_with(plan, "Join(skew=true) [rev_page")
+def test_joins_that_shuffle_the_log_are_salted(configure, skewed, operator, salted_joins):
+    small = operator(skewed)
+    expected = rows(small)
+    assert "salt" not in final_plan(small)
+
+    configure(NO_BROADCASTS)
+    huge = operator(skewed)
+    assert rows(huge) == expected
+    assert len(lines_with(final_plan(huge), "Join", "lookup_salt")) == salted_joins
+    assert "Broadcast" not in final_plan(huge)
 
 
 def test_an_account_with_half_of_all_actors_is_split(spark, configure, skewed):
