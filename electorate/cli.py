@@ -107,7 +107,10 @@ def _extract(args: argparse.Namespace) -> None:
 
 
 def _policy(args: argparse.Namespace, default: Policy = DEFAULT_POLICY) -> Policy:
-    return replace(default, **_policy_changes(args))
+    try:
+        return replace(default, **_policy_changes(args))
+    except ValueError as problem:
+        raise SystemExit(str(problem)) from problem
 
 
 def _policy_changes(args: argparse.Namespace) -> dict[str, object]:

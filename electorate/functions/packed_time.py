@@ -10,7 +10,8 @@ def try_unpack_time(column: str) -> Column:
     """The timestamp in a binary, text or integer column; null unless it is a valid packed time.
 
     The digits are read as one number and taken apart by division. That is several times faster
-    than a pattern-based parser, and it never consults the session's time zone.
+    than a pattern-based parser, and it never consults the session's time zone. Spark shares the
+    repeated cast in a projection but not in a filter, so filter large tables after aggregating.
     """
     text = f"CAST(`{column}` AS STRING)"
     number = f"TRY_CAST({text} AS BIGINT)"

@@ -92,6 +92,7 @@ def eligibility_expiry(
         raise ValueError("Nobody lapses under a policy that asks for no recent edits")
     now = epoch_seconds(as_of)
     edits = only_articles(edits_of(voter_rolls(log, [as_of], policy), log), log, policy)
+    # Later edits are blanked, as a filter would be pushed into the scan and parse each time anew.
     edits = edits.selectExpr("user_id", f"IF(at <= {now}, at, NULL) AS at")
     later_cutoff = policy.recent_window.before(seconds_literal(as_of) + horizon_days * DAY)
     return (
@@ -132,6 +133,7 @@ def last_minute_voters(
     spells = merge_periods(exact_periods(log, policy)).withColumn(
         "opening", F.explode(long_array(set(map(epoch_seconds, openings))))
     )
+    # Of the spells that touch the lead time, none may cover its start and the last must outlast it.
     latest = (F.max(name).alias(name) for name in ("spell_no", "starts", "ends"))
     return (
         spells.where(f"starts <= opening AND ends > opening - {lead}")

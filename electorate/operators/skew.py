@@ -31,7 +31,7 @@ class HotKeys:
         condition = f"{key} = lookup_key AND {also}"
         if not _will_be_broadcast(lookup) and (hot := ", ".join(map(str, self._find(key)))):
             tasks = shuffle_partitions(rows)
-            # A retried task must salt alike. Rows that have lost their id were grouped, so differ.
+            # A hash lets a retried task salt alike. Grouped rows have no id, but are distinct.
             identity = self._row_id if self._row_id in rows.columns else "*"
             salt = f"IF({key} IN ({hot}), pmod(hash({identity}), {tasks}), 0)"
             every_salt = f"explode(sequence(0, IF(lookup_key IN ({hot}), {tasks - 1}, 0)))"

@@ -10,46 +10,47 @@ from electorate.sinks.versioned_table import VersionedTable
 from electorate.sources.extract import EditLog
 from electorate.streaming.batches import process_edits
 
+_SCHEMA = (
+    "user_id BIGINT, first_edit TIMESTAMP, milestone_at TIMESTAMP, qualified_at TIMESTAMP, "
+    "earliest ARRAY<BIGINT>"
+)
+
 
 def update_milestones(revisions: DataFrame, log: EditLog, folder: str, policy: Policy) -> DataFrame:
     """Track the article edit that completes the lifetime gate, from a stream of raw revisions.
 
     An account's state is its first edit and its earliest article edits, as many as the gate asks
     for. That is all a late revision can displace, and it doesn't grow with the account's activity.
-    Returns ``first_edit``, ``milestone_at`` and ``qualified_at``, when tenure held as well.
+    Returns the accounts with a ``milestone_at``; from ``qualified_at`` they had tenure as well.
     """
     needed = max(policy.min_total_edits, 1)
-    schema = "user_id BIGINT, first_at BIGINT, earliest ARRAY<BIGINT>"
-    state = VersionedTable(revisions.sparkSession, f"{folder}/earliest_edits", schema, ["user_id"])
+    table = VersionedTable(revisions.sparkSession, f"{folder}/milestones", _SCHEMA, ["user_id"])
 
     def apply_batch(edits: DataFrame, label: str) -> None:
         arrived = materialize(
             first_per_group(edits, ["user_id", "is_article"], ["at"], needed)
             .groupBy("user_id")
             .agg(
-                F.min("at").alias("first_at"),
+                F.timestamp_seconds(F.min("at")).alias("first_edit"),
                 F.expr("collect_list(IF(is_article, at, NULL)) AS earliest"),
             )
         )
-        earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, needed)
-        touched = state.read().join(arrived, "user_id", "left_semi").unionByName(arrived)
-        state.merge(
-            touched.groupBy("user_id").agg(
-                F.min("first_at").alias("first_at"), earliest.alias("earliest")
-            ),
-            label,
-        )
+        stored = table.read().join(arrived, "user_id", "left_semi").select(arrived.columns)
+        table.merge(_combine(stored.union(arrived), needed, policy), label)
 
     process_edits(revisions, log, policy, folder, apply_batch)
-    milestone = F.array_max("earliest")
-    qualified = F.greatest(milestone, policy.tenure.after(F.col("first_at")))
+    return table.read().where("milestone_at IS NOT NULL").drop("earliest")
+
+
+def _combine(states: DataFrame, needed: int, policy: Policy) -> DataFrame:
+    """Merge each account's stored and newly arrived state, and derive its milestone again."""
+    earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, needed)
+    milestone = F.get("earliest", needed - 1)
+    tenured = policy.tenure.after(F.unix_seconds("first_edit"))
+    qualified = F.when(milestone.isNotNull(), F.greatest(milestone, tenured))
     return (
-        state.read()
-        .where(F.size("earliest") == needed)
-        .select(
-            "user_id",
-            F.timestamp_seconds("first_at").alias("first_edit"),
-            F.timestamp_seconds(milestone).alias("milestone_at"),
-            F.timestamp_seconds(qualified).alias("qualified_at"),
-        )
+        states.groupBy("user_id")
+        .agg(F.min("first_edit").alias("first_edit"), earliest.alias("earliest"))
+        .withColumn("milestone_at", F.timestamp_seconds(milestone))
+        .withColumn("qualified_at", F.timestamp_seconds(qualified))
     )

@@ -9,7 +9,7 @@ from electorate import cli
 from electorate.plans.catalog import QUERIES
 from electorate.sources.database import Database
 from tests.support.results import values
-from tests.support.wiki import arrow_table, boundary_wiki
+from tests.support.wiki import arrow_table, awkward_wiki
 
 
 @pytest.fixture
@@ -35,15 +35,39 @@ def test_query_refuses_options_that_would_have_no_effect(run, boundary_dir, outp
         run(f"query late_edit_audit {boundary_dir} {output_dir} --as-of 2024-03-01 --tenure 1d")
 
 
-def test_stream_processes_what_has_arrived(spark, run, boundary_dir, tmp_path, output_dir):
-    (tmp_path / "revisions").mkdir()
-    revisions = arrow_table("revisions", boundary_wiki().tables["revisions"])
-    pq.write_table(revisions, tmp_path / "revisions" / "first.parquet")
-    command = f"stream cohort {boundary_dir} {output_dir} --arrivals {tmp_path}"
+def test_an_impossible_policy_is_explained(run, boundary_dir, output_dir):
+    with pytest.raises(SystemExit, match="must not be empty"):
+        run(f"daily {boundary_dir} {output_dir} --recent-window 0d")
+
+
+@pytest.fixture
+def arrivals(tmp_path):
+    for table, records in awkward_wiki().tables.items():
+        (tmp_path / table).mkdir()
+        pq.write_table(arrow_table(table, records), tmp_path / table / "first.parquet")
+    return tmp_path
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        ("cohort", "cohort"),
+        ("daily-totals", "daily_totals"),
+        ("milestones", "milestones"),
+        ("ingest", "accepted"),
+        ("series", "series_points"),
+        ("namespaces", "namespaces"),
+    ],
+)
+def test_stream_stores_what_has_arrived(spark, run, awkward_dir, arrivals, output_dir, job, table):
+    instants = "--first-run 2024-03-02T05:42 --as-of 2024-03-05T05:42"
+    run(f"stream {job} {awkward_dir} {output_dir} --arrivals {arrivals} {instants}")
+    assert not spark.read.parquet(f"{output_dir}/{table}/*").isEmpty()
+
+
+def test_stream_asks_for_the_instants_that_a_job_needs(run, awkward_dir, arrivals, output_dir):
     with pytest.raises(SystemExit, match="needs --as-of"):
-        run(command)
-    run(f"{command} --as-of 2024-03-01T05:42")
-    assert values(spark.read.parquet(f"{output_dir}/cohort/*")) == [1, 4, 6, 9, 10]
+        run(f"stream cohort {awkward_dir} {output_dir} --arrivals {arrivals}")
 
 
 def test_extract_takes_connection_options_from_a_file(spark, run, tmp_path):

@@ -143,3 +143,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_without_a_shared_folder_gets_one_for_good(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[-1]
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) == str(next(tmp_path.iterdir()))
