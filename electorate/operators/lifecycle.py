@@ -1,7 +1,6 @@
 """How accounts gain the right to vote, keep it and lose it."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -115,8 +114,8 @@ def upcoming_voters(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
     """The accounts that only wait for tenure, and when they could vote without another edit."""
     now = epoch_seconds(as_of)
     waiting = first_edits(log).where(policy.tenure.after(F.unix_seconds("first_edit")) > now)
-    edits = materialize(edits_of(waiting, log)).where(f"at <= {now}")
-    periods = exact_periods(replace(log, revisions=edits.select(log.revisions.columns)), policy)
+    their_revisions = materialize(edits_of(waiting, log).select(log.revisions.columns))
+    periods = exact_periods(log.with_revisions(their_revisions).until(as_of), policy)
     return merge_periods(periods).selectExpr(
         "user_id", "timestamp_seconds(starts) AS starts_at", "timestamp_seconds(ends) AS lapses_at"
     )

@@ -1,10 +1,13 @@
 """A Parquet extract of the wiki database: a folder that holds one ``TABLE.parquet`` per table."""
 
 from dataclasses import dataclass, replace
+from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from electorate.functions.instants import epoch_seconds
 from electorate.functions.packed_time import unpack_time
 from electorate.functions.text import decode_text
 from electorate.operators.skew import HotKeys
@@ -73,3 +76,8 @@ class EditLog:
     def with_revisions(self, revisions: DataFrame) -> Self:
         """The same wiki with other decoded revisions, such as one batch of a stream."""
         return replace(self, revisions=revisions, hot_keys=HotKeys(revisions, "rev_id"))
+
+    def until(self, instant: datetime) -> Self:
+        """The log without the edits after ``instant``, so that any operator can look back."""
+        made_by_then = F.unix_seconds("rev_timestamp") <= epoch_seconds(instant)
+        return replace(self, revisions=self.revisions.where(made_by_then))

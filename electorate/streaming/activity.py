@@ -35,7 +35,7 @@ def update_daily_totals(
     def apply_batch(edits: DataFrame, label: str) -> None:
         arrived = materialize(tally(edits, run_day, "user_id"))
         known = having_keys(counted.read(), arrived, *_EDITOR_DAY).withColumn("editors", F.lit(0))
-        added = arrived.join(known, _EDITOR_DAY, "left").fillna({"editors": 1})
+        added = materialize(arrived.join(known, _EDITOR_DAY, "left").fillna({"editors": 1}))
         stored = having_keys(totals.read(), arrived, "run_day")
         both = added.select(stored.columns).union(stored)
         totals.merge(both.groupBy("run_day").agg(*sums), label)

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from electorate import DEFAULT_POLICY, EditLog
-from electorate.functions.instants import epoch_seconds
 from electorate.models import bins, forecast, lapse, projection, registration, tail
 from electorate.operators.registration import impute_registration
 from electorate.plans import estimates
@@ -35,11 +34,6 @@ def heavy_tailed_samples():
     }
 
 
-def until(log, instant):
-    known = F.unix_seconds("rev_timestamp") <= epoch_seconds(instant)
-    return log.with_revisions(log.revisions.where(known))
-
-
 def k_means(name, sample, passes=100):
     low, high = math.log(min(sample)), math.log(max(sample))
     centres = [low + (number + 0.5) * (high - low) / 6 for number in range(6)]
@@ -112,7 +106,7 @@ class TestLapsePrediction:
         stayed = [chance for _, has_lapsed, chance in scored if not has_lapsed]
         assert fmean(risky > safe for risky in lapsed for safe in stayed) >= 0.75
 
-        blind = until(EditLog.read(spark, folder), RECENT_CUTOFF)
+        blind = EditLog.read(spark, folder).until(RECENT_CUTOFF)
         again = rows(lapse.predict_lapses(blind, AS_OF, DEFAULT_POLICY, output_dir, years_back=1))
         assert [row[2] for row in again] == pytest.approx([row[2] for row in scored], abs=1e-9)
 

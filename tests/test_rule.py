@@ -24,7 +24,7 @@ def log(spark, boundary_dir):
 
 @pytest.fixture
 def four_members(log):
-    return cohort(log, AS_OF).where("user_id != 10")
+    return cohort(log.until(AS_OF), AS_OF)
 
 
 def test_cohort_holds_the_accounts_on_the_right_side_of_every_gate(log):
@@ -39,6 +39,10 @@ def test_cohort_holds_the_accounts_on_the_right_side_of_every_gate(log):
     ]
 
 
+def test_looking_back_drops_the_account_that_needed_a_later_edit(four_members):
+    assert values(four_members) == [1, 4, 6, 9]
+
+
 def test_each_outsider_fails_just_the_gate_it_was_built_for(spark, boundary_dir):
     verdicts = rule.gate_verdicts(spark, boundary_dir).where("NOT eligible").collect()
     assert {row.user_id: [gate for gate in GATES if not row[gate]] for row in verdicts} == {
