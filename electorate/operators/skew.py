@@ -29,7 +29,7 @@ class HotKeys:
         """An inner or left join with ``lookup`` on the integer ``key`` and on ``also``."""
         lookup = lookup.withColumnRenamed(key, "lookup_key")
         condition = f"{key} = lookup_key AND {also}"
-        if not _will_be_broadcast(lookup) and (hot := ", ".join(map(str, self._find(key)))):
+        if not will_be_broadcast(lookup) and (hot := ", ".join(map(str, self._find(key)))):
             tasks = shuffle_partitions(rows)
             # A hash lets a retried task salt alike. Grouped rows have no id, but are distinct.
             identity = self._row_id if self._row_id in rows.columns else "*"
@@ -86,7 +86,7 @@ def first_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
+def will_be_broadcast(rows: DataFrame) -> bool:
     """The planner's own size test, which PySpark doesn't expose."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
