@@ -16,7 +16,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that with the smallest id, never a null one."""
+    """Keep one row of each group of near duplicates, by smallest id. Rows without an id go."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 

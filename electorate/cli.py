@@ -12,20 +12,22 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from electorate.jobs.daily import run_daily
+from electorate.jobs.archive import republish
+from electorate.jobs.daily import run_daily, run_daily_from_database
 from electorate.jobs.extraction import Extraction
 from electorate.plans.catalog import QUERIES
 from electorate.policy import DEFAULT_POLICY, Days, Months, Policy
 from electorate.session import build_session
 from electorate.sinks.outputs import publish_table
 from electorate.sources.database import Database
-from electorate.sources.extract import EditLog, check_extract
+from electorate.sources.extract import EditLog, IncompleteExtract
 from electorate.sources.feeds import stream_table
-from electorate.streaming import activity, cohort, ingest, milestones, namespaces, series
+from electorate.sources.schemas import SchemaMismatch
+from electorate.streaming import activity, authors, cohort, ingest, milestones, namespaces, series
 
 _log = logging.getLogger(__name__)
 
-_STREAM_JOBS = ("cohort", "daily-totals", "milestones", "ingest", "series", "namespaces")
+_STREAM_JOBS = ("cohort", "daily-totals", "milestones", "ingest", "series", "namespaces", "authors")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -33,14 +35,26 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("electorate").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    args.run(args)
+    try:
+        args.run(args)
+    except (IncompleteExtract, SchemaMismatch, FileExistsError, FileNotFoundError) as problem:
+        raise SystemExit(str(problem)) from problem
 
 
 def _daily(args: argparse.Namespace) -> None:
     """Publish the snapshot, report, statistics, series point and year chart of one run."""
-    as_of = args.as_of or datetime.now(UTC).replace(microsecond=0)
-    _log.info("To restart this run, pass --as-of %s", as_of.isoformat())
-    run_daily(build_session(), args.input, args.output, as_of, _policy(args))
+    run_daily(build_session(), args.input, args.output, _run_instant(args), _policy(args))
+
+
+def _daily_from_database(args: argparse.Namespace) -> None:
+    """Copy the live database into a new extract inside INPUT, and publish a run from it."""
+    extraction = _extraction(args, args.input)
+    run_daily_from_database(extraction, args.output, _run_instant(args), _policy(args), args.series)
+
+
+def _republish(args: argparse.Namespace) -> None:
+    """Publish the report, statistics and year chart of past runs again, from their dumps."""
+    republish(args.dumps, EditLog.read(build_session(), args.input), args.output)
 
 
 def _list(_args: argparse.Namespace) -> None:
@@ -54,23 +68,21 @@ def _query(args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
     accepted = inspect.signature(query).parameters
     options = {"output_dir": args.output} if "output_dir" in accepted else {}
-    if args.as_of:
-        options["as_of"] = args.as_of
+    options |= {name: value for name in ("as_of", "dumps") if (value := getattr(args, name))}
+    if {"output_dir", "as_of"} <= accepted.keys() and not args.as_of:
+        raise SystemExit(f"{args.name} stores what it finds for an instant, so it needs --as-of")
     if _policy_changes(args):
         default = accepted["policy"].default if "policy" in accepted else DEFAULT_POLICY
         options["policy"] = _policy(args, default)
     if refused := options.keys() - accepted.keys():
         raise SystemExit(f"{args.name} takes no {' and no '.join(sorted(refused))}")
-    spark = build_session()
-    check_extract(spark, args.input)
-    result = query(spark, args.input, **options)
+    result = query(build_session(), args.input, **options)
     publish_table(result, f"{args.output}/results", args.name).show(truncate=False)
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Process the files that have arrived since the job last ran with this OUTPUT."""
     spark = build_session()
-    check_extract(spark, args.input)
     log, folder, policy = EditLog.read(spark, args.input), args.output, _policy(args)
 
     def arrivals(table: str) -> DataFrame:
@@ -97,13 +109,25 @@ def _stream(args: argparse.Namespace) -> None:
         case "namespaces":
             feeds = arrivals("revision_feed"), arrivals("page_feed")
             namespaces.update_namespaces(*feeds, log.wiki_pages, folder, policy)
+        case "authors":
+            authors.settle_revisions(*map(arrivals, ("revisions", "actors", "accounts")), folder)
 
 
 def _extract(args: argparse.Namespace) -> None:
-    """Copy the five source tables from a database. Run it again to resume."""
+    """Copy the five source tables from a database into a new folder. Run it again to resume."""
+    _extraction(args, args.output).run().show(truncate=False)
+
+
+def _run_instant(args: argparse.Namespace) -> datetime:
+    as_of = args.as_of or datetime.now(UTC).replace(microsecond=0)
+    _log.info("To restart this run, pass --as-of %s", as_of.isoformat())
+    return as_of
+
+
+def _extraction(args: argparse.Namespace, folder: str) -> Extraction:
     options = json.loads(args.options.read_text()) if args.options else {}
     database = Database(args.url, options, args.connections)
-    Extraction(build_session(), database, args.output, dict(args.source)).run().show()
+    return Extraction(build_session(), database, folder, dict(args.source))
 
 
 def _policy(args: argparse.Namespace, default: Policy = DEFAULT_POLICY) -> Policy:
@@ -142,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add_command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
+    query.add_argument("--dumps", help="a dump or a folder of dumps, for the queries on dumps")
     _add_run_arguments(query)
 
     stream = add_command("stream", _stream)
@@ -151,14 +176,28 @@ def _parser() -> argparse.ArgumentParser:
     _add_run_arguments(stream)
 
     extract = add_command("extract", _extract)
-    extract.add_argument("url", help="JDBC URL of the database")
+    _add_database_arguments(extract)
     extract.add_argument("output", help="folder of the extract")
-    extract.add_argument("--options", type=Path, help="JSON file of JDBC options and credentials")
-    extract.add_argument("--connections", type=int, default=Database.connections)
-    extract.add_argument(
+
+    live = add_command("daily-from-database", _daily_from_database)
+    _add_database_arguments(live)
+    live.add_argument("--series", help="folder with the series_lines that the first run continues")
+    _add_run_arguments(live)
+
+    again = add_command("republish", _republish)
+    again.add_argument("dumps", help="a dump or a folder of dumps")
+    again.add_argument("input", help="folder of the extract")
+    again.add_argument("output", help="folder of the outputs")
+    return parser
+
+
+def _add_database_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("url", help="JDBC URL of the database")
+    command.add_argument("--options", type=Path, help="JSON file of JDBC options and credentials")
+    command.add_argument("--connections", type=int, default=Database.connections)
+    command.add_argument(
         "--source", nargs=2, action="append", default=[], metavar=("TABLE", "NAME_IN_DATABASE")
     )
-    return parser
 
 
 def _add_run_arguments(command: argparse.ArgumentParser) -> None:

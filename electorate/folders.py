@@ -1,4 +1,4 @@
-"""Looking into folders on any file system that Spark can reach."""
+"""Handling folders on any file system that Spark can reach."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -20,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether the existing ``location`` is a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getFileStatus(path).isDirectory()
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what ``folder`` holds; none if it doesn't exist."""
     file_system, path = _locate(spark, folder)
@@ -28,6 +34,26 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute URI, read the way that Spark's readers and writers read it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its parents, unless they exist."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to the unused ``target``."""
+    file_system, path = _locate(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_locate(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for ``location``; PySpark has no public way to get them."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

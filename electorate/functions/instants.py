@@ -33,6 +33,11 @@ def date_literal(day: date) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
+def zoneless_as_utc(column: str) -> Column:
+    """A ``TIMESTAMP_NTZ`` column as exact decimal seconds; a cast would use the session's zone."""
+    return F.expr(f"{column} - TIMESTAMP_NTZ '1970-01-01 00:00:00'").cast("decimal(18, 6)")
+
+
 def utc_date(seconds: Column) -> Column:
     """The date on which an instant falls."""
     return F.date_from_unix_date(F.floor(seconds / DAY).cast("int"))
@@ -43,6 +48,11 @@ def utc_month(seconds: Column) -> Column:
     return F.trunc(utc_date(seconds), "month")
 
 
+def month_label(seconds: Column) -> Column:
+    """The month in which an instant falls, as ``yyyy-MM``."""
+    return F.substring(utc_date(seconds).cast("string"), 1, 7)
+
+
 def utc_year(seconds: Column) -> Column:
     """The year in which an instant falls."""
     return F.year(utc_date(seconds)).cast("long")

@@ -7,13 +7,16 @@ from electorate.functions.instants import DAY, clock_time, utc_date
 
 
 def try_unpack_time(column: str) -> Column:
-    """The timestamp in a binary, text or integer column; null unless it is a valid packed time.
+    """The timestamp in a binary, text, integer or double column; null unless it is valid.
 
     The digits are read as one number and taken apart by division. That is several times faster
     than a pattern-based parser, and it never consults the session's time zone. Spark shares the
     repeated cast in a projection but not in a filter, so filter large tables after aggregating.
     """
     text = f"CAST(`{column}` AS STRING)"
+    # A double would print with an exponent. The test of the type is settled before execution.
+    plain_digits = f"replace(string(TRY_CAST({text} AS DECIMAL(17, 3))), '.000')"
+    text = f"IF(typeof(`{column}`) = 'double', {plain_digits}, {text})"
     number = f"TRY_CAST({text} AS BIGINT)"
     year = f"({number} DIV {10**10})"
     month, day, hour, minute, second = (

@@ -1,19 +1,62 @@
-"""Loading the dumps of old runs, and folding them into one history table."""
+"""The dumps of past runs: publishing from them again, and folding them into one history table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from electorate.operators.archive import dump_sequence, extend_runs
+from electorate.functions.text import chart_line
+from electorate.jobs.daily import read_profile
+from electorate.operators.archive import as_cohorts, dump_sequence, extend_runs, report_summaries
+from electorate.operators.distribution import frequencies
+from electorate.operators.profile import series_values, statistics_table
+from electorate.session import materialize, run_together
+from electorate.sinks.charts import REGISTRATION_CHART
 from electorate.sinks.outputs import publish_table
 from electorate.sinks.versioned_table import VersionedTable
-from electorate.sources.dumps import parse_dumps
+from electorate.sources.dumps import find_dumps, read_dumps
+from electorate.sources.extract import EditLog
 
 
-def load_dumps(lines: DataFrame, folder: str) -> DataFrame:
-    """The typed entries of the dumps. Rejected lines are written to ``dump_quarantine``."""
-    entries, rejected = parse_dumps(lines)
+def quarantine_lines(rejected: DataFrame, folder: str) -> None:
+    """Replace ``dump_quarantine`` with the lines that were rejected from some dumps."""
     publish_table(rejected, folder, "dump_quarantine")
-    return entries
+
+
+def republish(location: str, log: EditLog, output_dir: str) -> DataFrame:
+    """Publish report, statistics and year chart of a dump, or of each in a folder of dumps.
+
+    The rule is not applied again; ``log`` only supplies stand-ins for missing registrations. Each
+    dump replaces its own partition of the outputs in ``republished``. Returns what those hold, as
+    ``file_name, dataset, item, value``.
+    """
+    spark, chart = log.accounts.sparkSession, REGISTRATION_CHART
+    folder = f"{output_dir}/republished"
+    if not (names := list(find_dumps(spark, location))):
+        raise FileNotFoundError(f"There is no dump in {location}")
+    dumps = spark.range(1).select(F.explode(F.lit(names)).alias("file_name"))
+    entries, rejected = read_dumps(spark, location)
+    cohorts = materialize(as_cohorts(entries, log))
+    years = frequencies(series_values(cohorts, [chart.series], ["file_name"]), ["file_name"])
+    # A chart has one line per year. The header has no value, and nulls come first.
+    lines = (
+        years.withColumn("line", chart_line(F.col("value"), F.col("cnt"), F.lit(chart.series)))
+        .unionByName(dumps.withColumn("line", F.lit(chart.header)), allowMissingColumns=True)
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "value")
+        .select("file_name", "line")
+    )
+    run_together(
+        spark,
+        lambda: quarantine_lines(rejected, output_dir),
+        lambda: _per_dump(report_summaries(cohorts, dumps)).parquet(f"{folder}/report"),
+        lambda: _per_dump(statistics_table(cohorts, dumps)).parquet(f"{folder}/statistics"),
+        lambda: _per_dump(lines).text(f"{folder}/{chart.dataset}"),
+    )
+    return read_profile(spark, folder, ["file_name"]).where(F.col("file_name").isin(names))
+
+
+def _per_dump(rows: DataFrame) -> DataFrameWriter:
+    writer = rows.write.partitionBy("file_name").mode("overwrite")
+    return writer.option("partitionOverwriteMode", "dynamic")
 
 
 def history_table(spark: SparkSession, folder: str) -> VersionedTable:

@@ -6,11 +6,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from electorate.functions.instants import utc_date
+from electorate.functions.instants import month_label, utc_date
 from electorate.operators.audits import count_violations, find_violations
 from electorate.session import run_together
 from electorate.sinks.outputs import publish_table
-from electorate.sources.extract import EditLog, check_extract
+from electorate.sources.extract import EditLog
 from electorate.sources.schemas import DECODED_SCHEMAS, EXTRACT_KEYS
 
 
@@ -22,14 +22,13 @@ def validate(log: EditLog, output_dir: str, as_of: datetime) -> DataFrame:
 
 def land_extract(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Replace the typed copies of the five tables. Revisions are partitioned by ``month``."""
-    check_extract(spark, input_dir)
     log = EditLog.read(spark, input_dir)
-    month = F.substring(utc_date(F.unix_seconds("rev_timestamp")).cast("string"), 1, 7)
+    month = month_label(F.unix_seconds("rev_timestamp"))
     # Rebalancing gathers each month into few files, yet splits a month too large for one task.
     revisions = log.revisions.withColumn("month", month).hint("rebalance", "month")
     run_together(
         spark,
-        partial(revisions.write.parquet, f"{output_dir}/revisions", "overwrite", "month"),
+        partial(publish_table, revisions, output_dir, "revisions", ["month"]),
         *(
             partial(publish_table, getattr(log, table), output_dir, table)
             for table in EXTRACT_KEYS
@@ -40,8 +39,9 @@ def land_extract(spark: SparkSession, input_dir: str, output_dir: str) -> None:
 
 def read_landed(spark: SparkSession, folder: str) -> EditLog:
     """Open the typed copies. Every operator accepts them in place of a raw extract."""
+    schemas = DECODED_SCHEMAS | {"revisions": f"{DECODED_SCHEMAS['revisions']}, month STRING"}
     tables = {
-        table: spark.read.schema(DECODED_SCHEMAS[table]).parquet(f"{folder}/{table}").drop("month")
+        table: spark.read.schema(schemas[table]).parquet(f"{folder}/{table}")
         for table in EXTRACT_KEYS
     }
     return EditLog.from_decoded(**tables)

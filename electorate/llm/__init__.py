@@ -1,7 +1,7 @@
 """Operators that turn a raw corpus into training data for language models.
 
 Nothing else in the library depends on this subpackage. Its task functions travel to the executors
-by value, so those need NumPy, PyArrow, xxhash and tokenizers, but no copy of the library.
+by value, so those need its dependencies, but no copy of the library.
 """
 
 import sys

@@ -131,10 +131,10 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id, turn, role, text`` into training examples.
 
-    An example has ``conv_id, section, part, text, spans, rewrites_history, is_split``. A conversation
-    is one example, unless the template rewrites history or it has over ``max_turns`` rows. Such a
-    long one ``is_split`` into sections by turn number, which are rendered apart and in parallel.
-    Ordered by ``section, part``, a conversation's examples hold each of its turns once.
+    An example has ``conv_id, section, part, text, spans, rewrites_history, is_split``. A
+    conversation is one example, unless the template rewrites history or it has over ``max_turns``
+    rows. Such a long one ``is_split`` into sections by turn number, which are rendered apart and in
+    parallel. Ordered by ``section, part``, a conversation's examples hold each of its turns once.
 
     Rows are ordered by turn, null last, and then by role and text; repeated rows are turns of their
     own. Null roles and texts are empty, and no text is shortened. Rows without a conversation form

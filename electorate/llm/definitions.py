@@ -9,7 +9,8 @@ WITH vectors AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id % 20 = 0 AND q.vec_id <> c.vec_id
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scores
 QUALIFY rank <= 20
@@ -29,7 +30,8 @@ WITH texts AS (
 ), repeated AS (
     FROM phrases WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT place + step) AS covered FROM repeated, range(3) t(step) GROUP BY 1
+    SELECT doc_id, count(DISTINCT place + step) AS covered
+    FROM repeated, range(3) t(step) GROUP BY doc_id
 ), measured AS (
     SELECT doc_id, body, len(lines) AS n_lines, len(words) AS n_words,
         length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -29,7 +29,7 @@ HINTS = {
     "content": "article body content entry main post prose story text",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination toc",
     "header": "header masthead topbar",
-    "footer": "colophon copyright foot footer legal",
+    "footer": "colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary rail side sidebar widget",
     "notice": "alert consent cookie cookies dialog gdpr hidden modal notice overlay popup",
     "advert": "ad ads advert advertisement banner promo sponsor sponsored",
@@ -38,10 +38,8 @@ HINTS = {
     "extras": "author byline meta recommended related share social tags teaser",
 }
 
-PATH_BITS = {
-    name: 1 << bit
-    for bit, name in enumerate([*(f"<{tag}>" for tag in _BLOCK_TAGS), *HINTS, "link", "for", "against"])
-}
+_PATH_NAMES = (*(f"<{tag}>" for tag in _BLOCK_TAGS), *HINTS, "link", "for", "against")
+PATH_BITS = {name: 1 << bit for bit, name in enumerate(_PATH_NAMES)}
 CLUTTER = sum(PATH_BITS[hint] for hint in HINTS if hint != "content")
 
 _NEAREST = PATH_BITS["for"] | PATH_BITS["against"]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from electorate.llm.batches import map_records
-from electorate.llm.html.blocks import CLUTTER, PATH_BITS, Block, leaf_blocks
+from electorate.llm.html.blocks import CLUTTER, PATH_BITS, Block, Box, leaf_blocks
 from electorate.llm.html.features import FEATURES, block_features
 from electorate.llm.html.layouts import composed_page
 from electorate.llm.html.lstm import SequenceLabeller
@@ -27,12 +27,12 @@ def train_labeller(
     pages: DataFrame,
     sample_pages: int = 250,
     max_sample_bytes: int = 200_000,
-    composed_pages: int = 1_500,
+    composed_pages: int = 2_000,
 ) -> SequenceLabeller:
     """Fit a labeller for ``page_id, html``. The same pages always give the same one.
 
     It learns from at most ``sample_pages`` pages of at most ``max_sample_bytes`` each, chosen by
-    hash, and from ``composed_pages`` random layouts of their text. These bounds limit only training.
+    hash, and from ``composed_pages`` random layouts of their text. Only training is bounded.
     """
     htmls = pages.select(F.xxhash64("page_id", "html").alias("draw"), text_of("html").alias("html"))
     # Thinning first keeps every task from sending a full sample of its own.
@@ -42,7 +42,7 @@ def train_labeller(
     return fit_labeller([row.html for row in sample], composed_pages)
 
 
-def fit_labeller(sample: Sequence[str], composed_pages: int = 1_500) -> SequenceLabeller:
+def fit_labeller(sample: Sequence[str], composed_pages: int = 2_000) -> SequenceLabeller:
     """Fit a labeller on the html in ``sample`` and on ``composed_pages`` layouts of its text."""
     real = [blocks for page in sample if (blocks := leaf_blocks(page))]
     texts = [block.text for blocks in real for block in blocks if not block.path & CLUTTER]
@@ -80,13 +80,22 @@ def _extract(labeller: SequenceLabeller, pages: Iterator[tuple]) -> Iterator[tup
 
 
 def _evident_labels(blocks: Sequence[Block]) -> list[float]:
-    """1 for an article's own prose, 0 for clutter outside of it, and NaN for all that is unsure."""
-
-    def label(block: Block) -> float:
-        if block.path & PATH_BITS["<article>"]:
+    """1 for the prose of a page's only article, 0 for clutter outside it, and NaN if unsure."""
+    pairs = [(block, _article_around(block)) for block in blocks]
+    # Further articles may be comments, and without one, seeming clutter may wrap the whole page.
+    if len({id(article) for block, article in pairs if article and not block.path & CLUTTER}) != 1:
+        return [np.nan] * len(blocks)
+
+    def label(block: Block, article: Box | None) -> float:
+        if article:
             return np.nan if block.path & CLUTTER or block.link_share > 0.5 else 1.0
         return 0.0 if block.path & PATH_BITS["against"] else np.nan
 
-    labels = [label(block) for block in blocks]
-    # Without an article, what looks like clutter may be a wrapper around everything.
-    return labels if 1.0 in labels else [np.nan] * len(blocks)
+    return [label(*pair) for pair in pairs]
+
+
+def _article_around(block: Block) -> Box | None:
+    box = block.box
+    while box and box.tag != "article":
+        box = box.parent
+    return box

@@ -43,4 +43,5 @@ def block_features(blocks: Sequence[Block]) -> np.ndarray:
         for block, shared in zip(blocks, shared_with_next, strict=True)
     ]
     paths = bits_of(np.array([block.path for block in blocks], np.uint64))[:, : len(PATH_BITS)]
-    return np.hstack([paths, bags / counts[:, None], measures], dtype=np.float32)
+    # The few words of a short block say little, so they are not scaled up to a whole.
+    return np.hstack([paths, bags / (counts[:, None] + 8), measures], dtype=np.float32)

@@ -16,7 +16,16 @@ _PHRASES = (
     "|Read more|Advertisement|We use cookies to improve this site.|Subscribe to our newsletter"
     "|Related articles|Comments|Reply|Leave a comment|Next|Previous"
 ).split("|")
+_TITLE_NAMES = ("", "entry-header", "post-title")
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
+# Ways to write a paragraph, and how common each is.
+_PARAGRAPHS = {
+    "<p>{}</p>": 12,
+    "<div>{}</div>": 3,
+    "{}<br><br>": 2,
+    "<div><p>{}</p></div>": 1,
+    "<section><div><p>{}</p></div></section>": 1,
+}
 # A private character that marks main text until the page has been cut into blocks.
 _MAIN = chr(0xE000)
 
@@ -32,8 +41,9 @@ class _Composer:
     def __init__(self, random: Random, texts: Sequence[str]) -> None:
         self._random, self._texts = random, texts
         self._semantic = random.random() < 0.5
+        self._tabular = not self._semantic and random.random() < 0.2
         self._naming = random.choice([0, 0.6, 1])
-        self._paragraph_tag = random.choice(["p", "p", "p", "p", "div"])
+        (self._paragraph_form,) = random.choices(list(_PARAGRAPHS), _PARAGRAPHS.values())
 
     def page(self) -> str:
         above = self._some(self._notice, self._header, self._menu, self._advert, chance=0.6)
@@ -42,24 +52,25 @@ class _Composer:
         if self._chance(0.4):
             middle = self._region("content", middle, "main" if self._semantic else "div")
         columns = self._random.sample([middle, self._some(self._sidebar, chance=0.6)], 2)
-        if self._chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
         below = self._some(self._footer, chance=0.9) + self._some(self._notice, chance=0.2)
-        body = "".join([above, *columns, below])
+        rows = [above, "".join(columns), below]
+        body = f"<table><tr>{'<tr>'.join(rows)}</table>" if self._tabular else "".join(rows)
         wrapper = self._random.choices(["", "div", "form", "div id=sidebar-layout"], [30, 18, 1, 1])
         return f"<body><{wrapper[0]}>{body}" if wrapper[0] else f"<body>{body}"
 
     def _article(self) -> str:
-        title = f"<h1>{_MAIN}{self._words(2, 12)}</h1>" if self._chance(0.85) else ""
+        level = 1 if self._chance(0.85) else 2
+        title = f"<h{level}>{_MAIN}{self._words(2, 12)}</h{level}>" if self._chance(0.85) else ""
         if self._naming and self._chance(0.3):
             title += self._region("extras", self._words(2, 6), named=True)
-        if self._semantic and self._chance(0.25):
-            title = f"<header>{title}</header>"
+        if self._chance(0.3):
+            tag, name = "header" if self._semantic else "div", self._random.choice(_TITLE_NAMES)
+            title = f'<{tag} class="{name}">{title}</{tag}>'
         parts = [self._paragraph(_MAIN)]
         parts += [self._article_part() for _ in range(self._random.choice([0, 1, 2, 4, 7, 12, 20]))]
         if self._chance(0.15):
-            split = self._random.randint(1, len(parts))
-            parts = ["<section>", *parts[:split], "</section><section>", *parts[split:], "</section>"]
+            parts.insert(self._random.randint(1, len(parts)), "</section><section>")
+            parts = ["<section>", *parts, "</section>"]
         text = "".join(parts)
         if self._chance(0.3):
             text = self._region("content", text)
@@ -70,13 +81,15 @@ class _Composer:
     def _article_part(self) -> str:
         if self._chance(0.72):
             return self._paragraph(_MAIN)
-        items = [_MAIN + self._words(1, 14) for _ in range(self._random.randint(2, 4))]
+        longest = self._random.choice([10, 100])
+        items = [_MAIN + self._words(1, longest) for _ in range(self._random.randint(1, 4))]
         clutter = self._random.choice(["advert", "advert", "extras", "form", "notice", "sidebar"])
         return self._random.choice(
             [
                 f"<h2>{items[0]}</h2>{self._paragraph(_MAIN)}",
                 f"<h3>{items[0]}</h3>{self._paragraph(_MAIN)}",
                 "<{0}><li>{1}</{0}>".format(self._random.choice(["ul", "ol"]), "<li>".join(items)),
+                f"<p><a>{items[0]}</a></p>{self._paragraph(_MAIN)}",
                 f"<table><tr><th>{'<tr><td>'.join(items)}</table>",
                 f"<blockquote>{self._random.choice(['', '<p>'])}{items[0]}</blockquote>",
                 "<{0}>{1}</{0}>".format(self._random.choice(["pre", "figcaption", "dd"]), items[0]),
@@ -87,7 +100,7 @@ class _Composer:
 
     def _paragraph(self, mark: str = "") -> str:
         link = f" <a>{self._words(1, 3)}</a> {self._words(3, 20)}" if self._chance(0.2) else ""
-        return f"<{self._paragraph_tag}>{mark}{self._words(40, 200)}{link}</{self._paragraph_tag}>"
+        return self._paragraph_form.format(mark + self._words(40, 200) + link)
 
     def _menu(self) -> str:
         return self._region("menu", self._links())
@@ -132,7 +145,10 @@ class _Composer:
     def _region(self, hint: str, inner: str, tag: str = "div", named: bool = False) -> str:
         if self._semantic and self._chance(0.8):
             tag = _SEMANTIC_TAGS.get(hint, tag)
-        name = self._random.choice(HINTS[hint].split()) if named or self._chance(self._naming) else ""
+        elif self._tabular and tag == "div" and "<td" not in inner:
+            tag = "td"
+        is_named = named or self._chance(self._naming)
+        name = self._random.choice(HINTS[hint].split()) if is_named else ""
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _links(self) -> str:

@@ -45,7 +45,8 @@ class SequenceLabeller:
         mean, square = dict.fromkeys(self.weights, 0), dict.fromkeys(self.weights, 0)
         for step, batch in enumerate(batches, 1):
             _, gradients = self.gradients([examples[number] for number in batch])
-            pace = rate * (1 - step / (len(batches) + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            unbiased = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            pace = rate * (1 - step / (len(batches) + 1)) * unbiased
             for name, gradient in gradients.items():
                 mean[name] = 0.9 * mean[name] + 0.1 * gradient
                 square[name] = 0.99 * square[name] + 0.01 * gradient**2

@@ -26,11 +26,11 @@ from electorate.llm.tokenization import Encoder
 from electorate.session import materialize, new_folder
 
 _SEQUENCES = (
-    "task LONG, ordinal LONG,"
-    " pieces ARRAY<STRUCT<doc_id: LONG, start: LONG, length: LONG, doc_tokens: LONG, offset: LONG>>,"
-    " tokens BINARY, n_tokens LONG"
+    "task LONG, ordinal LONG, pieces ARRAY<STRUCT<"
+    "doc_id: LONG, start: LONG, length: LONG, doc_tokens: LONG, offset: LONG"
+    ">>, tokens BINARY, n_tokens LONG"
 )
-_TASKS_PER_MERGE = 64
+_TASKS_PER_MERGE = 8
 _FREE = attrgetter("free")
 
 

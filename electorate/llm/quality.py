@@ -167,6 +167,8 @@ def _repeated_words(phrases: Column) -> Column:
         repeated = F.filter(ordered, has_twin)
         return F.size(F.array_distinct(F.flatten(F.transform(repeated, positions))))
 
-    placed = F.transform(phrases, lambda text, at: F.struct(text.alias("phrase"), at.alias("start")))
+    placed = F.transform(
+        phrases, lambda phrase, start: F.struct(phrase.alias("phrase"), start.alias("start"))
+    )
     has_repeats = F.size(F.array_distinct(phrases)) < F.size(phrases)
     return F.when(has_repeats, let(F.sort_array(placed), covered)).otherwise(0)

@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """For every 20th vector, the ``k`` others with the greatest inner product, on a grid of 1/64."""
+    """For every 20th vector, the ``k`` others with the greatest inner product, in 64ths."""
     # Unlike ``floor``, this leaves components that aren't finite as they are.
     rounded = "transform(embedding, x -> rint(64D * x) - int(rint(64D * x) > 64D * x)) AS embedding"
     vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", rounded)
@@ -82,7 +82,7 @@ def secret_findings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document when the sources, weighing 1, 2, 3, share the corpus size."""
+    """The words taken from each document for a mix whose sources weigh 1, 2, 3 in turn."""
     sizes = mixing.document_sizes(read_table(spark, data_dir, "documents"))
     plan = mixing.plan_mix(sizes, mixing.cycling_weights(sizes))
     return mixing.with_copies(sizes, plan).selectExpr(
@@ -155,7 +155,8 @@ def pack_into_pieces(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     def listed(sequences: Iterator[tuple]) -> Iterator[dict]:
         for sequence_id, pieces, tokens in sequences:
             for piece, ids in unpack_pieces(pieces, tokens, dtype):
-                yield piece | {"ids_crc32": zlib.crc32(ids.astype("<u4")), "sequence_id": sequence_id}
+                checksum = zlib.crc32(ids.astype("<u4"))
+                yield piece | {"ids_crc32": checksum, "sequence_id": sequence_id}
 
     return map_records(
         pack_documents(docs, encoder).select("sequence_id", "pieces", "tokens"),

@@ -88,7 +88,7 @@ RULES = (
 
 
 def open_ledger(spark: SparkSession, folder: str) -> VersionedTable:
-    """The ledger in ``folder``: for each blob and scan, the rule versions run and their findings."""
+    """The ledger in ``folder``: per blob and scan, the rule versions run and their findings."""
     return VersionedTable(spark, folder, _LEDGER)
 
 

@@ -15,23 +15,25 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 
 import numpy as np
-import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
-from electorate.folders import entry_names
+from electorate.folders import entry_names, qualified
 from electorate.llm.batches import map_records
 from electorate.llm.bits import scramble
 from electorate.llm.tables import number_through
 from electorate.operators.skew import shuffle_partitions
 from electorate.session import materialize
 
+_ADDRESSED = "slot LONG, sequence_id LONG, compressed BINARY"
 _INDEX = "slot LONG, shard LONG, byte_offset LONG, sequence_id LONG, n_tokens LONG, crc32 LONG"
 _FEISTEL_STEPS = 6
+_RECORDS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -95,20 +97,24 @@ def write_shards(
     columns are ignored, and no sequences give no shards.
     """
     spark = sequences.sparkSession
-    if entry_names(spark, folder):
+    if entry_names(spark, folder := qualified(spark, folder)):
         raise FileExistsError(f"{folder} is not empty")
     numbered, count = _numbered_records(sequences, layout.stride)
 
-    @F.arrow_udf("long")
-    def slot_of(numbers: pa.Array) -> pa.Array:
-        return pa.array(permute(numbers.to_numpy(), count, layout.key))
+    def address(records: Iterator[tuple]) -> Iterator[tuple]:
+        # The shuffle's own codec finds few repeats in token ids, but entropy coding does well.
+        compress = ZstdCompressor().compress
+        for some in batched(records, _RECORDS_AT_ONCE):
+            numbers, ids, tokens = zip(*some, strict=True)
+            slots = permute(np.array(numbers), count, layout.key).tolist()
+            yield from zip(slots, ids, map(compress, tokens), strict=True)
 
     shards = max(1, -(-count // layout.shard_sequences))
     tasks = min(shards, shuffle_partitions(sequences))
     # The slots are known to be even, so their ranges need no sampling pass.
     slot_range = F.expr(f"int(slot DIV {layout.shard_sequences} * {tasks} DIV {shards})")
     in_order = (
-        numbered.select(slot_of("number").alias("slot"), "sequence_id", "tokens")
+        map_records(numbered.select("number", "sequence_id", "tokens"), address, _ADDRESSED)
         .repartitionById(tasks, slot_range)
         .sortWithinPartitions("slot")
     )
@@ -120,7 +126,7 @@ def write_shards(
 
 
 def read_slots(folder: str, start: int = 0) -> Iterator[np.ndarray]:
-    """For a trainer: the padded records of a finished ``folder``, in order, from slot ``start``."""
+    """For a trainer: the padded records in order, from slot ``start``. ``folder`` is absolute."""
     files, path = FileSystem.from_uri(folder)
     with files.open_input_stream(f"{path}/layout.json") as file:
         stored = json.loads(file.read())
@@ -160,10 +166,12 @@ def _write(folder: str, layout: ShardLayout, records: Iterator[tuple]) -> Iterat
     files, path = FileSystem.from_uri(folder)
     files.create_dir(path)
     padding = np.full(layout.length, layout.pad_id, layout.dtype)
+    decompress = ZstdDecompressor().decompress
     for shard, own in groupby(records, lambda record: record[0] // layout.shard_sequences):
         draft = f"{path}/.{_shard_name(shard)}.{uuid.uuid4().hex}"
         with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
-            for slot, sequence_id, tokens in own:
+            for slot, sequence_id, compressed in own:
+                tokens = decompress(compressed)
                 n_tokens = len(tokens) // padding.itemsize
                 record = tokens + padding.tobytes()[len(tokens) :]
                 file.write(record)

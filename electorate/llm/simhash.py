@@ -27,7 +27,7 @@ _SHINGLES_AT_ONCE = 1 << 15
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The signed 64-bit number whose bits are set in over half of the shingles' XXH64 hashes.
 
-    Only A to Z are lower-cased. A text with too few words is one shingle, and one with none gives 0.
+    Only A to Z are lower-cased. A text with too few words is one shingle; one with none gives 0.
     """
     words = text.lower().split()
     shifted = (islice(words, start, None) for start in range(min(shingle_words, len(words))))

@@ -24,8 +24,8 @@ _SPACING_PROBE = f" It's  42\tnaïve,\n\nWORDS {_WORD_SEPARATOR} of the (same) t
 class Encoder:
     """The ids of a ``tokenizers`` file, with no special tokens added and nothing truncated.
 
-    If the tokenizer discards white space, a text's ids are those of its words. Each distinct word is
-    then encoded only once and remembered, up to a fixed size, which is several times faster.
+    If the tokenizer discards white space, a text's ids are those of its words. Each distinct word
+    is then encoded only once and remembered, up to a fixed size, which is several times faster.
 
     Attributes:
         dtype: The smallest little-endian unsigned type that holds every id.

@@ -48,9 +48,9 @@ def judge_pages(
 ) -> DataFrame:
     """``page_id, host, path, rule, verdict, blocked_by`` for every row of ``page_id, url, html``.
 
-    The longest fitting rule decides; at equal length an allow wins, and then the longer host. A page
-    without a rule is blocked if it is an alias of a blocked url, which ``blocked_by`` names and
-    which need not be among the pages. Aliases come from canonical links, from refresh tags, and
+    The longest fitting rule decides; at equal length an allow wins, and then the longer host. A
+    page without a rule is blocked if it is an alias of a blocked url, which ``blocked_by`` names
+    and which need not be among the pages. Aliases come from canonical links, from refresh tags, and
     from the ``url, location`` rows of ``redirects``.
 
     A url that is null or has no ``://`` has an empty host and path, and is allowed. Null html has

@@ -158,7 +158,7 @@ def search_block(
 
 
 def _scan_cells(middle: np.ndarray, slack: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Query, row and lower bound of whatever the kth upper bound doesn't rule out, in that order."""
+    """Query, row and lower bound of all that the kth upper bound leaves, by query and bound."""
     last = min(k, middle.shape[1]) - 1
     kth_upper = np.partition(middle, last, axis=1)[:, last] + slack
     reach = np.minimum(kth_upper + slack, np.finfo(np.float64).max)

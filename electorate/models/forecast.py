@@ -5,8 +5,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from electorate.functions.instants import date_literal, date_of
-from electorate.operators.history import count_on_dates, dates_between
+from electorate.functions.instants import date_literal, date_of, utc_date
+from electorate.operators.history import count_on_dates, dates_since
 from electorate.operators.ordering import whole
 from electorate.operators.spells import daily_periods
 from electorate.policy import Policy
@@ -14,7 +14,6 @@ from electorate.sources.extract import EditLog
 
 # A trend over a whole year is free of seasons.
 _TREND_DAYS = 365
-_TRAINING_DAYS = 3 * 365
 
 
 def forecast_series(series: DataFrame, origin: date, horizon_days: int) -> DataFrame:
@@ -58,9 +57,9 @@ def forecast_series(series: DataFrame, origin: date, horizon_days: int) -> DataF
 def backtest_cohort_size(
     log: EditLog, as_of: datetime, policy: Policy, horizon_days: int = 90
 ) -> DataFrame:
-    """Forecast the last ``horizon_days`` through ``as_of`` from the history before them."""
+    """Forecast the last ``horizon_days`` through ``as_of`` from all the history before them."""
     origin = date_of(as_of) - timedelta(horizon_days)
-    first = origin - timedelta(horizon_days + _TRAINING_DAYS + _TREND_DAYS)
-    dates = dates_between(log.accounts.sparkSession, first, date_of(as_of))
+    first = F.least(utc_date(F.col("at")), date_literal(origin))
+    dates = dates_since(log.beginning(), first, as_of)
     series = count_on_dates(dates, {"cnt": daily_periods(log, as_of, policy)})
     return forecast_series(series, origin, horizon_days)

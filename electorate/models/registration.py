@@ -69,18 +69,16 @@ def _with_guess_by_id(editors: DataFrame) -> DataFrame:
     ranked = materialize(
         with_running_sums(with_range_blocks(editors, "user_id"), [], "user_id", ["examples"])
     )
-    middle_id = F.get(F.sort_array(F.collect_list("user_id")), _NEIGHBOURS // 2)
+    middle_id = F.get(F.sort_array(F.collect_list("user_id")), F.expr("int(count(*) / 2)"))
     knots = (
         ranked.where("target IS NOT NULL")
         .groupBy(F.expr(f"examples_before DIV {_NEIGHBOURS} AS knot"))
-        .agg(
-            middle_id.cast("decimal(20, 0)").alias("id"),
-            F.median("target").alias("time"),
-            F.count("*").alias("size"),
-        )
-        .where(F.col("size") == _NEIGHBOURS)
+        .agg(middle_id.cast("decimal(20, 0)").alias("id"), F.median("target").alias("time"))
     )
-    segment = F.expr(f"(examples_before + {_NEIGHBOURS // 2}) DIV {_NEIGHBOURS}")
+    # A segment runs from the middle of one group to that of the next. The last group may be short.
+    group, place = f"examples_before DIV {_NEIGHBOURS}", f"examples_before % {_NEIGHBOURS}"
+    size = f"least({_NEIGHBOURS}, examples_total - examples_before + {place})"
+    segment = F.expr(f"{group} + int({place} > {size} DIV 2)")
     by_id = F.expr("""bigint(CASE
         WHEN below IS NULL THEN least(by_edit, above.time)
         WHEN above IS NULL THEN greatest(by_edit, below.time)

@@ -8,14 +8,16 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from electorate.functions.instants import utc_date
+from electorate.functions.instants import format_instant, utc_date
 from electorate.operators.activity import first_edits
 from electorate.operators.distribution import summarize, whole_percentile
 from electorate.operators.eligibility import ALL_TIME, COUNTER, EDIT_COUNTS, LAST_YEAR
 from electorate.operators.ordering import so_far
-from electorate.operators.profile import registration_counts
+from electorate.operators.profile import registration_counts, series_values
+from electorate.operators.skew import as_lookup
 from electorate.operators.voter_rolls import voter_rolls
 from electorate.policy import Policy
+from electorate.sources.dumps import dump_time
 from electorate.sources.extract import EditLog
 
 
@@ -38,14 +40,26 @@ def dump_sequence(entries: DataFrame) -> DataFrame:
     return entries.select("file_name", "dumped_at").distinct().withColumns(neighbours)
 
 
+def as_cohorts(entries: DataFrame, log: EditLog) -> DataFrame:
+    """Add ``pseudo_registration``: the dumped registration, or else the first edit in ``log``."""
+    joined = entries.join(as_lookup(first_edits(log)), "user_id", "left")
+    return joined.withColumn("pseudo_registration", F.coalesce("registration", "first_edit"))
+
+
+def report_summaries(entries: DataFrame, dumps: DataFrame) -> DataFrame:
+    """The report's headline for each ``file_name`` of ``dumps``, also if it has no entries."""
+    counts = entries.groupBy("file_name").agg(F.count("*").alias("cnt"), *registration_counts())
+    instant = F.unix_seconds(dump_time())
+    return (
+        dumps.join(counts, "file_name", "left")
+        .fillna(0)
+        .withColumns({"timestamp": instant, "timestamp_formatted": format_instant(instant)})
+    )
+
+
 def replay_reports(entries: DataFrame, log: EditLog) -> DataFrame:
     """The report figures of each dump. The log only supplies stand-ins for registrations."""
-    registered_at = F.unix_seconds(F.coalesce("registration", "first_edit"))
-    values = (
-        entries.join(first_edits(log), "user_id", "left")
-        .withColumn("registered_at", registered_at)
-        .unpivot("file_name", [*EDIT_COUNTS, "registered_at"], "series", "value")
-    )
+    values = series_values(as_cohorts(entries, log), [*EDIT_COUNTS, "registered_at"], ["file_name"])
 
     def of(series: str, measure: Column) -> Column:
         return F.max(F.when(F.col("series") == series, measure))

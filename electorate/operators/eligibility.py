@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from electorate.functions.instants import seconds_literal
 from electorate.functions.packed_time import unpack_time
-from electorate.operators.activity import activity_at, edit_totals, first_edits
+from electorate.operators.activity import account_actors, activity_at, edit_totals, only_articles
+from electorate.operators.skew import having_keys
 from electorate.policy import DEFAULT_POLICY, Policy
 from electorate.sources.extract import EditLog
 
@@ -70,7 +71,7 @@ def judge(activity: DataFrame, log: EditLog, instant: Column, policy: Policy) ->
     accounts = log.accounts.join(activity, "user_id", "left")
     return (
         with_bot_flag(accounts, log, policy)
-        .fillna(0, ["edits", "article_edits", "recent_edits"])
+        .fillna(0, [name for name in activity.columns if name.endswith("edits")])
         .withColumns(gates)
         .withColumn("eligible", F.expr(" AND ".join(GATES)))
     )
@@ -118,10 +119,19 @@ def gate_report(verdicts: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def recent_edit_counts(verdicts: DataFrame) -> DataFrame:
-    """The accounts that pass the counter and recent gates, bots included."""
-    passing = verdicts.where("counter_ok AND recent_ok")
-    return passing.selectExpr(*_ACCOUNT_COLUMNS, f"recent_edits AS {LAST_YEAR}")
+def recent_edit_counts(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
+    """The accounts that pass the counter and recent gates, bots too. Older edits are not read."""
+    recent = log.after(policy.recent_window.before(seconds_literal(as_of)))
+    counts = (
+        only_articles(recent.revisions, recent, policy)
+        .groupBy("rev_actor")
+        .count()
+        .join(account_actors(log), "rev_actor")
+        .groupBy("user_id")
+        .agg(F.sum("count").alias(LAST_YEAR))
+    )
+    counted = log.accounts.where(counter_suffices(policy)).join(counts, "user_id", "left")
+    return counted.fillna({LAST_YEAR: 0}).where(F.col(LAST_YEAR) >= policy.min_recent_edits)
 
 
 def lifetime_edit_counts(log: EditLog, policy: Policy) -> DataFrame:
@@ -136,13 +146,10 @@ def lifetime_edit_counts(log: EditLog, policy: Policy) -> DataFrame:
 
 def tenured_accounts(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
     """The accounts that pass the counter and tenure gates. Pages are not read."""
-    old_enough = gives_tenure(F.unix_seconds("first_edit"), seconds_literal(as_of), policy)
-    return (
-        first_edits(log)
-        .where(old_enough)
-        .join(log.accounts.where(counter_suffices(policy)), "user_id", "left_semi")
-        .select("user_id")
-    )
+    old_enough = log.through(policy.tenure.before(seconds_literal(as_of))).revisions
+    tenured = having_keys(account_actors(log), old_enough, "rev_actor")
+    counted = log.accounts.where(counter_suffices(policy)).select("user_id")
+    return having_keys(counted, tenured, "user_id")
 
 
 def funnel(verdicts: DataFrame, log: EditLog, policy: Policy) -> DataFrame:

@@ -45,13 +45,18 @@ def dates_since(rows: DataFrame, day: Column, as_of: datetime) -> DataFrame:
     return ends.where("first <= last").selectExpr("explode(sequence(first, last)) AS date")
 
 
+def lifetime_dates(log: EditLog, as_of: datetime) -> DataFrame:
+    """Every ``date`` from that of the earliest revision through that of ``as_of``."""
+    return dates_since(log.beginning(), utc_date(F.col("at")), as_of)
+
+
 def count_on_dates(dates: DataFrame, periods: Mapping[str, DataFrame]) -> DataFrame:
     """For each ``date``, how many periods cover it, in one column per named set of periods."""
     changes = [
         rows.selectExpr(f"stack(2, starts, 1, ends, -1) AS (date, {name})")
         for name, rows in periods.items()
     ]
-    daily = _sum_per_date([dates.selectExpr("date", "1 AS wanted"), *changes])
+    daily = sum_per_date([dates.selectExpr("date", "1 AS wanted"), *changes])
     # The window sees one row per calendar date, however large the log is.
     totals = {name: F.sum(name).over(Window.orderBy("date")) for name in periods}
     return daily.withColumns(totals).where("wanted > 0").drop("wanted")
@@ -60,7 +65,7 @@ def count_on_dates(dates: DataFrame, periods: Mapping[str, DataFrame]) -> DataFr
 def eligibility_history(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
     """The number of voters at every daily run from the first revision through ``as_of``."""
     periods = daily_periods(log, as_of, policy)
-    counts = count_on_dates(_lifetime(log, as_of), {"cnt": periods})
+    counts = count_on_dates(lifetime_dates(log, as_of), {"cnt": periods})
     return counts.withColumn("series", F.lit(SERIES_LABEL))
 
 
@@ -71,9 +76,9 @@ def cohort_turnover(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
         starts, int(spell_no = 1), int(spell_no > 1), 0,
         ends, 0, 0, 1) AS (date, first_entries, returns, exits)""")
     judged = changes.where(F.col("date") <= date_literal(date_of(as_of)))
-    dates = dates_since(timed_revisions(log), utc_month(F.col("at")), as_of)
+    dates = dates_since(log.beginning(), utc_month(F.col("at")), as_of)
     month = F.trunc("date", "month")
-    monthly = _sum_per_date([rows.withColumn("date", month) for rows in (judged, dates)])
+    monthly = sum_per_date([rows.withColumn("date", month) for rows in (judged, dates)])
     # The window sees one row per month.
     closing = F.sum(F.expr("first_entries + returns - exits")).over(Window.orderBy("date"))
     return monthly.withColumn("cnt", closing).withColumnRenamed("date", "month")
@@ -105,7 +110,7 @@ def calendar_rule_gap(log: EditLog, as_of: datetime, fixed: Policy, calendar: Po
         "cnt_calendar": calendar_spells,
         "cnt_either": merge_periods(fixed_spells.unionByName(calendar_spells)),
     }
-    return count_on_dates(_lifetime(log, as_of), spells).selectExpr(
+    return count_on_dates(lifetime_dates(log, as_of), spells).selectExpr(
         "date",
         "cnt_fixed",
         "cnt_calendar",
@@ -136,7 +141,7 @@ def rule_cutoffs(log: EditLog, as_of: datetime, fixed: Policy, calendar: Policy)
             F.col("revisions").alias(f"{name}_disputed"),
         )
 
-    daily = _sum_per_date([dates_since(slots, F.col("day"), as_of), *map(disputed, spans)])
+    daily = sum_per_date([dates_since(slots, F.col("day"), as_of), *map(disputed, spans)])
     instant = run_instant(F.col("date"), as_of)
     cutoffs = {f"{name}_cutoff": span for name, (span, _) in spans.items()}
     cutoffs |= {f"{name}_cutoff_calendar": span for name, (_, span) in spans.items()}
@@ -168,12 +173,9 @@ def series_audit(points: DataFrame, log: EditLog, as_of: datetime, policy: Polic
     )
 
 
-def _lifetime(log: EditLog, as_of: datetime) -> DataFrame:
-    return dates_since(timed_revisions(log), utc_date(F.col("at")), as_of)
-
-
-def _sum_per_date(parts: Sequence[DataFrame]) -> DataFrame:
-    """One row per date of any part, with the sum of every other column, or 0."""
+def sum_per_date(parts: Sequence[DataFrame], *keys: str) -> DataFrame:
+    """One row per ``keys`` and date of any part, with the sum of every other column, or 0."""
+    keys += ("date",)
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name != "date")
-    return rows.groupBy("date").agg(*sums)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*sums)

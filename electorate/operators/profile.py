@@ -32,15 +32,17 @@ YEAR_SERIES = "accounts_by_year"
 MEASURES = ("min", "25%", "50%", "75%", "max", "mean")
 
 
-def series_values(cohort: DataFrame, series: Sequence[str] = EDIT_COUNTS) -> DataFrame:
-    """One ``series, value`` row per member and series.
+def series_values(
+    cohort: DataFrame, series: Sequence[str] = EDIT_COUNTS, keys: Sequence[str] = ()
+) -> DataFrame:
+    """One row of the ``keys``, ``series`` and ``value`` per member and series.
 
     A series is an edit count, ``YEAR_SERIES`` for the year of registration, or ``registered_at``
     for its epoch seconds.
     """
     registered_at = F.unix_seconds("pseudo_registration")
     derived = {"registered_at": registered_at, YEAR_SERIES: utc_year(registered_at)}
-    return cohort.withColumns(derived).unpivot([], list(series), "series", "value")
+    return cohort.withColumns(derived).unpivot(list(keys), list(series), "series", "value")
 
 
 def frequency_tables(cohort: DataFrame, series: Sequence[str] = EDIT_COUNTS) -> DataFrame:
@@ -116,10 +118,11 @@ def timestamp_summary(cohort: DataFrame) -> DataFrame:
     )
 
 
-def statistics_table(cohort: DataFrame) -> DataFrame:
+def statistics_table(cohort: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """The report's table: six measures of the registration date and of each edit count.
 
-    Quartiles are cut down and means rounded half to even. The report shows no mean date.
+    Quartiles are cut down and means rounded half to even. The report shows no mean date. Given
+    ``runs``, whose columns ``cohort`` also has, each of its rows gets a table of its own.
     """
     series = ("registered_at", *EDIT_COUNTS)
     cells = F.array(
@@ -128,13 +131,17 @@ def statistics_table(cohort: DataFrame) -> DataFrame:
         "max_value",
         divide_half_even(F.col("total"), F.col("cnt")),
     )
+    keys = [] if runs is None else runs.columns
     columns = (
-        summarize(series_values(cohort, series), ["series"])
+        summarize(series_values(cohort, series, keys), [*keys, "series"])
         .withColumn("cells", cells)
-        .selectExpr(*(f"max(IF(series = '{name}', cells, NULL)) AS {name}" for name in series))
+        .groupBy(*keys)
+        .agg(*(F.expr(f"max(IF(series = '{name}', cells, NULL)) AS {name}") for name in series))
     )
+    columns = runs.join(columns, keys, "left") if keys else columns
     registered_at = F.expr("IF(measure != 'mean', registered_at[row], NULL)")
     return columns.select(F.posexplode(F.lit(list(MEASURES))).alias("row", "measure"), "*").select(
+        *keys,
         "measure",
         utc_date(registered_at).alias("registration_date"),
         *(F.get(name, "row").alias(name) for name in EDIT_COUNTS),

@@ -1,27 +1,34 @@
 """Plan shapes in which one key may hold a large share of all rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SAMPLE_ROWS = 100_000
-# This keeps the list of a column's hot keys to about a thousand.
-_MIN_HOT_SHARE = 0.001
+# A key that would fill one task on its own is expected this often in the sample.
+_SAMPLES_PER_TASK = 200
+# A hot key is cut into pieces of at most a quarter of a task's share.
+_PIECES_PER_TASK = 4
+# How many salted rankings are merged in one task.
+_RANKING_FAN_IN = 200
 
 
 class HotKeys:
-    """Joins for a large table, and rows derived from it, in which some keys are very frequent.
+    """Joins for a large table, and rows derived from it, in which some ``keys`` are very frequent.
 
     Adaptive execution judges skew by compressed bytes, and rows that share a key compress so well
-    that tens of millions can go unnoticed. So each column is sampled once, when a join on it first
-    needs a shuffle, and the hot keys found are salted. They affect only balance, never a result.
+    that tens of millions can go unnoticed. So when a join first needs a shuffle, one sample of all
+    key columns finds the values that would fill a task, and each is salted by its share. They
+    affect only balance, never a result.
     """
 
-    def __init__(self, table: DataFrame, row_id: str) -> None:
+    def __init__(self, table: DataFrame, row_id: str, keys: Sequence[str]) -> None:
         self._table = table
         self._row_id = row_id
-        self._found: dict[str, list[int]] = {}
+        self._keys = list(keys)
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", also: str = "true"
@@ -29,27 +36,37 @@ class HotKeys:
         """An inner or left join with ``lookup`` on the integer ``key`` and on ``also``."""
         lookup = lookup.withColumnRenamed(key, "lookup_key")
         condition = f"{key} = lookup_key AND {also}"
-        if not will_be_broadcast(lookup) and (hot := ", ".join(map(str, self._find(key)))):
-            tasks = shuffle_partitions(rows)
+        if not will_be_broadcast(lookup) and (salts := self.salts[key]):
             # A hash lets a retried task salt alike. Grouped rows have no id, but are distinct.
             identity = self._row_id if self._row_id in rows.columns else "*"
-            salt = f"IF({key} IN ({hot}), pmod(hash({identity}), {tasks}), 0)"
-            every_salt = f"explode(sequence(0, IF(lookup_key IN ({hot}), {tasks - 1}, 0)))"
+            salt = f"pmod(hash({identity}), {_salt_count(key, salts)})"
+            every_salt = f"explode(sequence(0, {_salt_count('lookup_key', salts)} - 1))"
             rows = rows.withColumn("salt", F.expr(salt))
             lookup = lookup.withColumn("lookup_salt", F.expr(every_salt))
             condition += " AND salt = lookup_salt"
         return rows.join(lookup, F.expr(condition), how).drop("lookup_key", "salt", "lookup_salt")
 
-    def _find(self, key: str) -> list[int]:
-        """The values that hold more than one task's share of the table."""
-        if key not in self._found:
-            size = max(self._table.count(), 1)
-            sampled = min(size, _SAMPLE_ROWS)
-            share = max(1 / shuffle_partitions(self._table), _MIN_HOT_SHARE)
-            sample = self._table.select(key).sample(sampled / size, seed=0).dropna()
-            frequent = sample.groupBy(key).count().where(F.col("count") > share * sampled)
-            self._found[key] = [row[key] for row in frequent.collect()]
-        return self._found[key]
+    @cached_property
+    def salts(self) -> dict[str, dict[int, int]]:
+        """Per key column, into how many pieces each hot value is cut: fewer values than tasks."""
+        tasks, size = shuffle_partitions(self._table), max(self._table.count(), 1)
+        sampled = min(size, tasks * _SAMPLES_PER_TASK)
+        sample = self._table.select(self._keys).sample(sampled / size, seed=0)
+        counts = sample.unpivot([], self._keys, "key", "value").groupBy("key", "value").count()
+        found: dict[str, dict[int, int]] = {key: {} for key in self._keys}
+        for key, value, count in counts.dropna().where(F.col("count") > sampled / tasks).collect():
+            pieces = _PIECES_PER_TASK * tasks * count / sampled
+            found[key][value] = 2 ** math.ceil(math.log2(pieces))
+        return found
+
+
+def _salt_count(column: str, salts: dict[int, int]) -> str:
+    """SQL for a value's pieces. They are powers of two, so a few hash sets cover all values."""
+    by_count = defaultdict(list)
+    for value, count in salts.items():
+        by_count[count].append(str(value))
+    cases = (f"WHEN {column} IN ({', '.join(by_count[n])}) THEN {n}" for n in sorted(by_count))
+    return f"CASE {' '.join(cases)} ELSE 1 END"
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -79,11 +96,20 @@ def first_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` counted from 1.
 
-    Spark applies the limit in every map task before it shuffles, so a hot group is cheap. It does
-    so for counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
+    A hot group is thinned before it meets in one task. Spark does that in the map tasks for counts
+    up to its ``windowGroupLimitThreshold``; for larger ones, salted parts are ranked first.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    def leading(rows: DataFrame, *salt: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys, *salt).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salts = shuffle_partitions(rows)
+        while salts > 1:
+            rows = leading(rows, F.pmod(F.hash(*rows.columns), F.lit(salts))).drop("place")
+            salts //= _RANKING_FAN_IN
+    return leading(rows)
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:

@@ -1,54 +1,67 @@
-"""Queries on the cohort dumps that old runs left behind."""
+"""Queries on the cohort dumps that past runs left behind.
+
+They read the files at ``dumps``, such as the ``snapshots`` folder of the daily run, or else the
+table ``snapshot_lines``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from electorate.jobs.archive import history_table, load_dumps, merge_dumps
+from electorate.jobs.archive import history_table, merge_dumps, quarantine_lines
 from electorate.operators import archive
 from electorate.policy import DEFAULT_POLICY, Policy
 from electorate.session import output_folder
-from electorate.sources.dumps import parse_dumps
+from electorate.sources.dumps import parse_dumps, read_dumps
 from electorate.sources.extract import EditLog, read_table
 
 
-def read_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dumps: str | None = None
+) -> DataFrame:
     """Load all dumps into one typed table, setting damaged lines aside."""
-    lines = read_table(spark, data_dir, "snapshot_lines")
-    return load_dumps(lines, output_folder(spark, output_dir))
+    entries, rejected = _load(spark, data_dir, dumps)
+    quarantine_lines(rejected, output_folder(spark, output_dir))
+    return entries
 
 
-def replay_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_snapshot_report(
+    spark: SparkSession, data_dir: str, dumps: str | None = None
+) -> DataFrame:
     """The report figures of every old run, rebuilt from its dump rather than from the rule."""
-    return archive.replay_reports(_entries(spark, data_dir), EditLog.read(spark, data_dir))
+    entries, _rejected = _load(spark, data_dir, dumps)
+    return archive.replay_reports(entries, EditLog.read(spark, data_dir))
 
 
-def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_changes(spark: SparkSession, data_dir: str, dumps: str | None = None) -> DataFrame:
     """Who joined, left or was renamed between each dump and the one before it."""
-    return archive.snapshot_changes(_entries(spark, data_dir))
+    entries, _rejected = _load(spark, data_dir, dumps)
+    return archive.snapshot_changes(entries)
 
 
 def snapshot_drift(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, dumps: str | None = None
 ) -> DataFrame:
     """How far later deletions, moves and flags have rewritten the history that the dumps saw."""
-    return archive.snapshot_drift(_entries(spark, data_dir), EditLog.read(spark, data_dir), policy)
+    entries, _rejected = _load(spark, data_dir, dumps)
+    return archive.snapshot_drift(entries, EditLog.read(spark, data_dir), policy)
 
 
 def compact_snapshot_archive(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dumps: str | None = None
 ) -> DataFrame:
     """Fold the dumps into one history of who was listed, under which name, from when to when.
 
     The backlog is stored first, and the newest dump is then merged as after any daily run.
     """
     folder = output_folder(spark, output_dir)
-    entries = _entries(spark, data_dir)
+    entries, _rejected = _load(spark, data_dir, dumps)
     is_newest = F.col("file_name") == entries.agg(F.max("file_name")).first()[0]
     merge_dumps(entries.where(~is_newest), folder)
     merge_dumps(entries.where(is_newest), folder)
     return history_table(spark, folder).read().drop("last_file")
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries, _rejected = parse_dumps(read_table(spark, data_dir, "snapshot_lines"))
-    return entries
+def _load(spark: SparkSession, data_dir: str, dumps: str | None) -> tuple[DataFrame, DataFrame]:
+    if dumps:
+        return read_dumps(spark, dumps)
+    return parse_dumps(read_table(spark, data_dir, "snapshot_lines"))

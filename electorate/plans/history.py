@@ -4,16 +4,13 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from electorate.functions.instants import date_literal, date_of
-from electorate.functions.text import SERIES_LABEL
 from electorate.jobs import series
-from electorate.operators import editing, history, lifecycle, spells
+from electorate.operators import editing, history, lifecycle, past_flags, spells
 from electorate.plans.defaults import RUN_INSTANT, VOTE_OPENINGS
 from electorate.policy import CALENDAR_POLICY, DEFAULT_POLICY, Policy
 from electorate.session import output_folder
-from electorate.sources.extract import EditLog
+from electorate.sources.extract import EditLog, read_table
 from electorate.sources.series import published_points, read_series_lines
 
 
@@ -25,9 +22,21 @@ def eligibility_history(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Recompute and store the daily number of voters for the wiki's whole life."""
-    table = series.points_table(spark, output_folder(spark, output_dir))
-    series.rebuild(EditLog.read(spark, data_dir), table, as_of, policy)
-    return table.read().select("date", "cnt", "series")
+    points = history.eligibility_history(EditLog.read(spark, data_dir), as_of, policy)
+    return series.store_recomputed(points, output_folder(spark, output_dir), "recomputed_series")
+
+
+def history_with_past_flags(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = RUN_INSTANT,
+    policy: Policy = DEFAULT_POLICY,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Recompute and store the series with each day's bot flags and namespaces, beside today's."""
+    changes = (read_table(spark, data_dir, table) for table in ("page_log", "membership_log"))
+    points = past_flags.history(EditLog.read(spark, data_dir), *changes, as_of, policy)
+    return series.store_recomputed(points, output_folder(spark, output_dir), "past_flags_series")
 
 
 def catch_up_missed_runs(
@@ -38,11 +47,9 @@ def catch_up_missed_runs(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fill the gaps that outages left in the series, without revising published points."""
-    published = read_series_lines(spark, data_dir)
-    table = series.import_points(published, output_folder(spark, output_dir))
-    series.catch_up(EditLog.read(spark, data_dir), table, as_of, policy)
-    so_far = (F.col("series") == SERIES_LABEL) & (F.col("date") <= date_literal(date_of(as_of)))
-    return table.read().where(so_far).drop("series")
+    log, folder = EditLog.read(spark, data_dir), output_folder(spark, output_dir)
+    series.import_points(read_series_lines(spark, data_dir), folder)
+    return series.catch_up(log, folder, as_of, policy)
 
 
 def series_audit(

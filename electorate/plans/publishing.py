@@ -38,7 +38,8 @@ def write_snapshot(
 ) -> DataFrame:
     """Keep the run's cohort as a tab-separated dump named for the run."""
     folder = output_folder(spark, output_dir)
-    snapshot.write_snapshot(cohort(EditLog.read(spark, data_dir), as_of, policy), folder, as_of)
+    members = materialize(cohort(EditLog.read(spark, data_dir), as_of, policy))
+    snapshot.write_snapshot(members, folder, as_of)
     return snapshot.read_snapshot(spark, folder, as_of)
 
 

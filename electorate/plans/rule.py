@@ -51,7 +51,7 @@ def recent_edit_counts(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The accounts with enough recent article edits, before the bot, tenure and lifetime gates."""
-    return eligibility.recent_edit_counts(verdicts_at(EditLog.read(spark, data_dir), as_of, policy))
+    return eligibility.recent_edit_counts(EditLog.read(spark, data_dir), as_of, policy)
 
 
 def lifetime_edit_counts(

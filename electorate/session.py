@@ -75,8 +75,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps side by side, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
-            running.result()
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

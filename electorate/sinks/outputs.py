@@ -1,13 +1,23 @@
-"""Named outputs that each run publishes anew."""
+"""Named outputs that each run publishes anew.
 
-from pyspark.sql import DataFrame
+An output is written as a draft and renamed into place when it is complete, so a job that stops
+while writing leaves the published one as it was. What it replaces is kept in ``_replaced``.
+"""
 
+import uuid
+from collections.abc import Callable, Sequence
 
-def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+from pyspark.sql import DataFrame, SparkSession
+
+from electorate.folders import exists, move
+
+
+def publish_table(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace the Parquet output ``name`` in ``folder``, and return it as read back."""
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _replace(rows.sparkSession, folder, name, rows.write.partitionBy(list(partition_by)).parquet)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
 def publish_text(
@@ -21,4 +31,13 @@ def publish_text(
         # The header has no value to be sorted by, and nulls come first.
         first = lines.sparkSession.sql("SELECT ? AS line", [header])
         lines = lines.unionByName(first, allowMissingColumns=True)
-    lines.orderBy(order).select("line").write.mode("overwrite").text(f"{folder}/{name}")
+    _replace(lines.sparkSession, folder, name, lines.orderBy(order).select("line").write.text)
+
+
+def _replace(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:
+    version = f"{name}-{uuid.uuid4().hex}"
+    published, draft = f"{folder}/{name}", f"{folder}/_drafts/{version}"
+    write(draft)
+    if exists(spark, published):
+        move(spark, published, f"{folder}/_replaced/{version}")
+    move(spark, draft, published)

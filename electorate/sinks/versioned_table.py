@@ -6,7 +6,7 @@ A merge writes just the changed rows, which keeps its cost independent of the ta
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from electorate.folders import entry_names, is_complete, marking_writer
+from electorate.operators.pruning import near_keys
+from electorate.operators.skew import having_keys, shuffle_partitions, will_be_broadcast
+from electorate.sinks.bucketed import read_bucketed, write_bucketed
 from electorate.sources.schemas import empty_table
 
 _FULL = "full"
 _DELTA = "delta"
-_VERSION = re.compile(rf"(?P<number>[0-9]{{8}})-(?P<kind>{_FULL}|{_DELTA})")
+_VERSION = re.compile(
+    rf"(?P<number>[0-9]{{8}})-(?P<kind>{_FULL}|{_DELTA})(-(?P<buckets>[0-9]+)buckets)?"
+)
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -29,15 +36,23 @@ class VersionedTable:
         path: The folder that holds the versions.
         schema: The columns, as DDL.
         key: The never-null columns that identify a row. Without any, ``merge`` appends.
-        max_deltas: After how many merges a keyed table is rewritten whole, to keep reads cheap.
+        max_deltas: After how many merges the table is rewritten whole, to keep reads cheap.
             With ``None`` that is left to ``compact``.
+        fold: Applied to the rows when they are compacted, to sum them up or to drop spent ones.
+        sorted_by: An integer or date column, constant for each key, in whose order rows are stored.
+            ``lookup`` then reads only the parts of the table near the values it is given.
+        bucketed: Whether the rows are instead stored by a hash of the key, so that neither ``read``
+            nor ``lookup`` shuffles them, however scattered the changes are.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
-    max_deltas: int | None = 50
+    max_deltas: int | None = 20
+    fold: Transform | None = None
+    sorted_by: str | None = None
+    bucketed: bool = False
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -45,50 +60,84 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't affect the returned DataFrame."""
-        full, deltas = self._live_versions()
-        if not (self.key and deltas):
-            return self._load(full + deltas, self.schema)
-        changes = self._load(deltas, self._delta_schema)
-        untouched = self._load(full, self.schema).join(changes, list(self.key), "left_anti")
-        if len(deltas) > 1:
-            latest = F.max_by(F.struct("*"), "_metadata.file_path").alias("latest")
-            changes = changes.groupBy(*self.key).agg(latest).select("latest.*")
-        return changes.where("NOT deleted").drop("deleted").unionByName(untouched)
+        return self._resolve(*self._stored())
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose ``sorted_by`` value, or else whose key, occurs in ``wanted``."""
+        parts = self._stored()
+        # A table small enough to be broadcast is read faster than the ranges are found.
+        if self.sorted_by and not all(map(will_be_broadcast, parts)):
+            nearby = near_keys(wanted, self.sorted_by)
+            parts = [part.where(nearby) for part in parts]
+        columns = [self.sorted_by] if self.sorted_by else self.key
+        return self._resolve(*(having_keys(part, wanted, *columns) for part in parts))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, self.schema, f"-{_FULL}")
+        if self.bucketed:
+            buckets = shuffle_partitions(rows)
+            folder = f"{self.path}/{self._next_version(f'-{_FULL}-{buckets}buckets')}"
+            write_bucketed(rows.to(StructType.fromDDL(self.schema)), folder, self.key, buckets)
+        else:
+            ranged = rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows
+            self._write(ranged, self.schema, f"-{_FULL}")
 
     def merge(
         self, rows: DataFrame, label: str | None = None, delete_where: Column | None = None
-    ) -> None:
-        """Insert or replace ``rows``, one per key; those matching ``delete_where`` are deleted.
+    ) -> DataFrame:
+        """Insert or replace ``rows``, one per key, and return them as stored.
 
-        Nothing happens if a merge with the same ``label``, such as the id of a streaming batch, has
-        completed before. That makes replays harmless.
+        Those matching ``delete_where`` are deleted instead. Nothing is written if a merge with the
+        same ``label``, such as the id of a streaming batch, has completed before. That makes
+        replays harmless.
         """
         suffix = f"-{_DELTA}-{label}" if label else f"-{_DELTA}"
-        earlier_attempts = (name for name in self._versions() if name.endswith(suffix))
-        if label and any(map(self._is_complete, earlier_attempts)):
-            return
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        self._write(rows.withColumn("deleted", deleted), self._delta_schema, suffix)
-        if self.key and self.max_deltas and len(self._live_versions()[1]) >= self.max_deltas:
+        earlier_attempts = (name for name in self._versions() if label and name.endswith(suffix))
+        if not (version := next(filter(self._is_complete, earlier_attempts), None)):
+            deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+            version = self._write(rows.withColumn("deleted", deleted), self._delta_schema, suffix)
+        if self.max_deltas and len(self._live_versions()[1]) >= self.max_deltas:
             self.compact()
+        return self._load([version], self._delta_schema).where("NOT deleted").drop("deleted")
 
     def compact(self) -> None:
         """Fold all changes into one version."""
-        self.replace(self.read())
+        self.replace(self.fold(self.read()) if self.fold else self.read())
 
     def obsolete_folders(self) -> list[str]:
         """The versions before the newest full one, which can be removed while no job runs."""
         full, _ = self._live_versions()
         return [f"{self.path}/{name}" for name in self._versions() if full and name < full[0]]
 
-    def _write(self, rows: DataFrame, schema: str, suffix: str) -> None:
+    def _stored(self) -> list[DataFrame]:
+        """The stored rows, and apart from them the changes that override them, if there are any."""
+        full, deltas = self._live_versions()
+        if not (self.key and deltas):
+            return [self._load(full + deltas, self.schema)]
+        changes = self._load(deltas, self._delta_schema)
+        if len(deltas) > 1:
+            changes = changes.withColumn("version", F.col("_metadata.file_path"))
+        return [self._load(full, self.schema), changes]
+
+    def _resolve(self, rows: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+        if changes is not None:
+            untouched = rows.join(changes, list(self.key), "left_anti")
+            if "version" in changes.columns:
+                latest = F.max_by(F.struct(*rows.columns, "deleted"), "version").alias("latest")
+                changes = changes.groupBy(*self.key).agg(latest).select("latest.*")
+            rows = changes.where("NOT deleted").drop("deleted").unionByName(untouched)
+        return rows.select(StructType.fromDDL(self.schema).names)
+
+    def _write(self, rows: DataFrame, schema: str, suffix: str) -> str:
+        version = self._next_version(suffix)
+        typed = rows.to(StructType.fromDDL(schema))
+        in_order = typed.sortWithinPartitions(self.sorted_by) if self.sorted_by else typed
+        marking_writer(in_order).parquet(f"{self.path}/{version}")
+        return version
+
+    def _next_version(self, suffix: str) -> str:
         numbers = [int(_VERSION.match(name)["number"]) for name in self._versions()]
-        folder = f"{self.path}/{max(numbers, default=-1) + 1:08d}{suffix}"
-        marking_writer(rows.to(StructType.fromDDL(schema))).parquet(folder)
+        return f"{max(numbers, default=-1) + 1:08d}{suffix}"
 
     def _versions(self) -> list[str]:
         return list(filter(_VERSION.match, entry_names(self.spark, self.path)))
@@ -108,7 +157,10 @@ class VersionedTable:
     def _load(self, names: list[str], schema: str) -> DataFrame:
         if not names:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
+        folders = [f"{self.path}/{name}" for name in names]
+        if buckets := _VERSION.match(names[0])["buckets"]:
+            return read_bucketed(self.spark, *folders, schema, self.key, int(buckets))
+        return self.spark.read.schema(schema).parquet(*folders)
 
     @property
     def _delta_schema(self) -> str:

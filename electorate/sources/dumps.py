@@ -1,17 +1,23 @@
-"""Tab-separated cohort dumps of old runs, given as ``file_name, line_no, line`` rows.
+"""Tab-separated cohort dumps of past runs, on disk or as ``file_name, line_no, line`` rows.
 
 Old dumps may be damaged, so they are parsed line by line: a broken line never spoils the next.
 """
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from electorate.folders import entry_names, exists, is_folder
 from electorate.functions.packed_time import try_unpack_time
 from electorate.functions.text import unquote
 from electorate.session import materialize
+from electorate.sinks.snapshot import read_snapshots
+from electorate.sources.schemas import RAW_SCHEMAS, empty_table
+from electorate.sources.text_files import read_lines
 
 # A dump's name, which carries its time in epoch seconds, and the fields of a line in order.
-_FILE_NAME = r"\Aresult_([0-9]{10})(\.[0-9]+)?\.tsv\z"
+_FILE_NAME = r"result_([0-9]{10})(\.[0-9]+)?\.tsv"
 _NUMBER = "[0-9]{1,18}"
 _FIELDS = {
     "row_index": _NUMBER,
@@ -25,6 +31,48 @@ _FIELDS = {
 _LINE = r"\A" + r"\t".join(_FIELDS.values()) + r"\z"
 
 
+def is_dump() -> Column:
+    """Whether ``file_name`` is that of a dump."""
+    return F.col("file_name").rlike(rf"\A{_FILE_NAME}\z")
+
+
+def dump_time() -> Column:
+    """The time in a dump's ``file_name``, without its fraction."""
+    return F.timestamp_seconds(F.regexp_extract("file_name", _FILE_NAME, 1).cast("long"))
+
+
+def find_dumps(spark: SparkSession, location: str) -> dict[str, str]:
+    """The path of each dump by its name. ``location`` is a dump or a folder of dumps."""
+    if not exists(spark, location := location.rstrip("/")):
+        raise FileNotFoundError(location)
+    if re.fullmatch(_FILE_NAME, name := location.rpartition("/")[2]):
+        return {name: location}
+    names = entry_names(spark, location)
+    return {name: f"{location}/{name}" for name in names if re.fullmatch(_FILE_NAME, name)}
+
+
+def read_dumps(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """Like ``parse_dumps``, for a dump on disk or a folder of them.
+
+    Single files are old dumps. The folders that daily runs write are read without loss instead,
+    since their quoted names may hold tabs and line breaks.
+    """
+    paths = set(find_dumps(spark, location).values())
+    written = {path for path in paths if is_folder(spark, path)}
+    no_lines = empty_table(spark, RAW_SCHEMAS["snapshot_lines"])
+    old = sorted(paths - written)
+    entries, rejected = parse_dumps(read_lines(spark, *old) if old else no_lines)
+    if written:
+        derived = {
+            "line_no": F.col("row_index") + 1,
+            "dumped_at": dump_time(),
+            "registration": try_unpack_time("user_registration"),
+        }
+        members = read_snapshots(spark, sorted(written)).withColumns(derived)
+        entries = entries.union(materialize(members.select(entries.columns)))
+    return entries, rejected
+
+
 def parse_dumps(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the lines of all dumps into typed entries and rejected lines.
 
@@ -32,7 +80,7 @@ def parse_dumps(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     and repeated rows count once.
     """
     body = (
-        lines.where(F.col("file_name").rlike(_FILE_NAME) & (F.col("line_no") != 0))
+        lines.where(is_dump() & (F.col("line_no") != 0))
         .select("file_name", "line_no", "line")
         .distinct()
         .withColumn("fields", F.when(F.col("line").rlike(_LINE), F.split("line", "\t")))
@@ -41,12 +89,11 @@ def parse_dumps(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         name: F.get("fields", position).cast("long" if pattern == _NUMBER else "string")
         for position, (name, pattern) in enumerate(_FIELDS.items())
     }
-    dumped_at = F.timestamp_seconds(F.regexp_extract("file_name", _FILE_NAME, 1).cast("long"))
     defect = F.expr("""CASE
         WHEN fields IS NULL THEN 'bad_fields'
         WHEN user_registration IS NOT NULL AND registration IS NULL THEN 'bad_registration' END""")
     parsed = materialize(
-        body.withColumns({"dumped_at": dumped_at, **fields})
+        body.withColumns({"dumped_at": dump_time(), **fields})
         .withColumn("user_name", unquote(F.col("user_name")))
         .withColumn("user_registration", F.expr("nullif(replace(user_registration, '.0'), '')"))
         .withColumn("registration", try_unpack_time("user_registration"))

@@ -2,16 +2,27 @@
 
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property, partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from electorate.functions.instants import epoch_seconds
-from electorate.functions.packed_time import unpack_time
+from electorate.folders import exists, is_complete
+from electorate.functions.instants import month_label, seconds_literal
+from electorate.functions.packed_time import pack_time, unpack_time
 from electorate.functions.text import decode_text
 from electorate.operators.skew import HotKeys
-from electorate.sources.schemas import EXTRACT_KEYS, RAW_SCHEMAS, check_schema, column_names
+from electorate.session import run_together
+from electorate.sources.schemas import EXTRACT_KEYS, check_schema, column_names
+
+# What a copy from the database writes first, and what it writes last.
+CHUNK_PLAN = "chunk_plan"
+MANIFEST = "manifest"
+
+
+class IncompleteExtract(RuntimeError):
+    """A copy of the database has not, or not yet, come to show one whole state of it."""
 
 
 def table_path(folder: str, table: str) -> str:
@@ -20,15 +31,17 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One raw table, with exactly its declared columns."""
-    rows = spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(folder, table))
-    return rows.selectExpr(*column_names(table))
-
+    """One raw table, with exactly its declared columns.
 
-def check_extract(spark: SparkSession, folder: str) -> None:
-    """Compare the stored schemas of the five tables with the declared ones."""
-    for table in EXTRACT_KEYS:
-        check_schema(spark.read.parquet(table_path(folder, table)), table)
+    Raises:
+        IncompleteExtract: The folder holds a copy from the database that was not finished.
+        SchemaMismatch: A column is missing or has another type.
+    """
+    if exists(spark, f"{folder}/{CHUNK_PLAN}") and not is_complete(spark, f"{folder}/{MANIFEST}"):
+        raise IncompleteExtract(f"The extract in {folder} is unfinished; resume it first")
+    rows = spark.read.parquet(table_path(folder, table))
+    check_schema(rows, table)
+    return rows.selectExpr(*column_names(table))
 
 
 def decode_revisions(raw: DataFrame) -> DataFrame:
@@ -46,10 +59,11 @@ class EditLog:
     """The five decoded tables from which the voting rule is decided.
 
     Each table but ``memberships`` is unique in its first column. References between the tables
-    need not find their row. ``hot_keys`` joins revisions with the other tables.
+    need not find their row. ``stored_revisions`` keeps the times as they are on disk, packed or
+    not, so that filters on them reach the scan. ``hot_keys`` joins revisions with the other tables.
     """
 
-    revisions: DataFrame
+    stored_revisions: DataFrame
     wiki_pages: DataFrame
     actors: DataFrame
     accounts: DataFrame
@@ -58,26 +72,63 @@ class EditLog:
 
     @classmethod
     def from_decoded(cls, revisions: DataFrame, **others: DataFrame) -> Self:
-        """Bundle five tables that are already decoded."""
-        return cls(revisions, **others, hot_keys=HotKeys(revisions, "rev_id"))
+        """Bundle five tables that are already decoded. Revisions may also have a ``month``."""
+        return cls(revisions, **others, hot_keys=_hot_keys(revisions))
 
     @classmethod
-    def from_raw(cls, revisions: DataFrame, accounts: DataFrame, **others: DataFrame) -> Self:
+    def from_raw(cls, accounts: DataFrame, **others: DataFrame) -> Self:
         """Decode the five raw tables, wherever they were read from."""
-        return cls.from_decoded(
-            decode_revisions(revisions), accounts=decode_accounts(accounts), **others
-        )
+        return cls.from_decoded(accounts=decode_accounts(accounts), **others)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
-        """Open the raw extract in ``folder``."""
-        return cls.from_raw(**{table: read_table(spark, folder, table) for table in EXTRACT_KEYS})
+        """Open the raw extract in ``folder``, refusing what ``read_table`` refuses."""
+        readers = (partial(read_table, spark, folder, table) for table in EXTRACT_KEYS)
+        return cls.from_raw(**dict(zip(EXTRACT_KEYS, run_together(spark, *readers), strict=True)))
+
+    @cached_property
+    def revisions(self) -> DataFrame:
+        """The revisions, with ``rev_timestamp`` as a timestamp."""
+        return self._decoded(self.stored_revisions)
 
     def with_revisions(self, revisions: DataFrame) -> Self:
-        """The same wiki with other decoded revisions, such as one batch of a stream."""
-        return replace(self, revisions=revisions, hot_keys=HotKeys(revisions, "rev_id"))
+        """The same wiki with other revisions, raw or decoded, such as one batch of a stream."""
+        return replace(self, stored_revisions=revisions, hot_keys=_hot_keys(revisions))
+
+    def beginning(self) -> DataFrame:
+        """One row with ``at``, the second of the earliest revision if any. Only that is decoded."""
+        least = self.stored_revisions.agg(F.min("rev_timestamp").alias("rev_timestamp"))
+        return self._decoded(least.dropna()).agg(F.unix_seconds(F.min("rev_timestamp")).alias("at"))
 
     def until(self, instant: datetime) -> Self:
         """The log without the edits after ``instant``, so that any operator can look back."""
-        made_by_then = F.unix_seconds("rev_timestamp") <= epoch_seconds(instant)
-        return replace(self, revisions=self.revisions.where(made_by_then))
+        return self.through(seconds_literal(instant))
+
+    def through(self, second: Column) -> Self:
+        """The log of the edits at or before a constant ``second``."""
+        in_time = F.col("rev_timestamp") <= self._as_stored(second)
+        return self._where(in_time, F.col("month") <= month_label(second))
+
+    def after(self, second: Column) -> Self:
+        """The log of the edits strictly after a constant ``second``."""
+        in_time = F.col("rev_timestamp") > self._as_stored(second)
+        return self._where(in_time, F.col("month") >= month_label(second))
+
+    def _where(self, in_time: Column, in_month: Column) -> Self:
+        wanted = in_time & in_month if "month" in self.stored_revisions.columns else in_time
+        return replace(self, stored_revisions=self.stored_revisions.where(wanted))
+
+    def _as_stored(self, second: Column) -> Column:
+        packed = F.lpad(pack_time(second).cast("string"), 14, "0").cast("binary")
+        return packed if self._is_packed else F.timestamp_seconds(second)
+
+    def _decoded(self, stored: DataFrame) -> DataFrame:
+        return decode_revisions(stored) if self._is_packed else stored.drop("month")
+
+    @property
+    def _is_packed(self) -> bool:
+        return ("rev_timestamp", "binary") in self.stored_revisions.dtypes
+
+
+def _hot_keys(revisions: DataFrame) -> HotKeys:
+    return HotKeys(revisions, "rev_id", ["rev_page", "rev_actor"])

@@ -16,6 +16,15 @@ RAW_SCHEMAS = {
     "page_feed": "change_id BIGINT, page_id BIGINT, page_namespace INT, logged_at TIMESTAMP_NTZ",
     "snapshot_lines": "file_name STRING, line_no BIGINT, line STRING",
     "series_lines": "line_no BIGINT, line STRING",
+    "votes": "vote_id BIGINT, opened_at TIMESTAMP_NTZ",
+    "ballots": "ballot_id BIGINT, vote_id BIGINT, user_id BIGINT, choice STRING",
+    "page_log": (
+        "log_id BIGINT, page_id BIGINT, old_namespace INT, new_namespace INT, "
+        "changed_at TIMESTAMP_NTZ"
+    ),
+    "membership_log": (
+        "log_id BIGINT, ug_user BIGINT, ug_group STRING, granted BOOLEAN, changed_at TIMESTAMP_NTZ"
+    ),
 }
 
 # The same after decoding, which changes two of the tables.

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from electorate.functions.instants import run_date
 from electorate.operators.activity import tally
-from electorate.operators.skew import having_keys
 from electorate.policy import Policy
 from electorate.session import materialize
 from electorate.sinks.versioned_table import VersionedTable
@@ -15,6 +14,7 @@ from electorate.sources.extract import EditLog
 from electorate.streaming.batches import process_edits
 
 _TOTALS_SCHEMA = "run_day DATE, edits BIGINT, article_edits BIGINT, editors BIGINT"
+_EDITORS_SCHEMA = "run_day DATE, user_id BIGINT"
 _EDITOR_DAY = ["run_day", "user_id"]
 
 
@@ -28,15 +28,15 @@ def update_daily_totals(
     """
     spark = revisions.sparkSession
     totals = VersionedTable(spark, f"{folder}/daily_totals", _TOTALS_SCHEMA, ["run_day"])
-    counted = VersionedTable(spark, f"{folder}/editor_days", "run_day DATE, user_id BIGINT")
+    counted = VersionedTable(spark, f"{folder}/editor_days", _EDITORS_SCHEMA, sorted_by="run_day")
     run_day = run_date(F.col("at"), as_of).alias("run_day")
     sums = [F.sum(name).alias(name) for name in ("edits", "article_edits", "editors")]
 
     def apply_batch(edits: DataFrame, label: str) -> None:
         arrived = materialize(tally(edits, run_day, "user_id"))
-        known = having_keys(counted.read(), arrived, *_EDITOR_DAY).withColumn("editors", F.lit(0))
+        known = counted.lookup(arrived).withColumn("editors", F.lit(0))
         added = materialize(arrived.join(known, _EDITOR_DAY, "left").fillna({"editors": 1}))
-        stored = having_keys(totals.read(), arrived, "run_day")
+        stored = totals.lookup(arrived)
         both = added.select(stored.columns).union(stored)
         totals.merge(both.groupBy("run_day").agg(*sums), label)
         # Editors are noted last: after a stop in between, the batch finds the same ones new.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from electorate.operators.activity import actors_of, timed_revisions, with_article_flag
 from electorate.policy import Policy
 from electorate.session import materialize
-from electorate.sources.extract import EditLog, decode_revisions
+from electorate.sources.extract import EditLog
 
 ApplyBatch = Callable[[DataFrame, str], None]
 
@@ -36,12 +36,12 @@ def process_edits(
     """Process a stream of raw revisions as edits with ``user_id``, ``at`` and ``is_article``.
 
     Revisions that reach no account are left out. Each must be delivered once, and not before
-    ``log`` knows its actor and its page.
+    ``log`` knows its actor and its page; ``streaming.authors`` holds back those that come early.
     """
     actors = materialize(actors_of(log.accounts.select("user_id"), log))
 
     def attribute(batch: DataFrame, label: str) -> None:
-        arrived = log.with_revisions(decode_revisions(batch))
+        arrived = log.with_revisions(batch)
         edits = arrived.hot_keys.join(timed_revisions(arrived), actors, "rev_actor")
         apply_batch(with_article_flag(edits, arrived, policy), label)
 

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from electorate.functions.instants import seconds_literal
-from electorate.jobs.merges import cohort_table
+from electorate.folders import entry_names, make_folder
+from electorate.functions.instants import DAY, epoch_seconds, seconds_literal
+from electorate.jobs.refresh import LEDGER_SCHEMA, cohort_table
 from electorate.operators.activity import daily_slots, is_recent, sum_activity, tally
 from electorate.operators.eligibility import judge, members
 from electorate.policy import Policy
@@ -14,34 +15,40 @@ from electorate.sinks.versioned_table import VersionedTable
 from electorate.sources.extract import EditLog
 from electorate.streaming.batches import process_edits
 
-_LEDGER_SCHEMA = "user_id BIGINT, at BIGINT, last_at BIGINT, edits BIGINT, article_edits BIGINT"
-
 
 def update_cohort(
     revisions: DataFrame, log: EditLog, folder: str, as_of: datetime, policy: Policy
 ) -> DataFrame:
     """Add a stream of raw revisions to a stored ledger, then store and return the cohort.
 
-    The ledger keeps recent edits by day and older ones as a sum, so it serves every later daily run
-    without reading a revision again. ``log`` supplies the other four tables. An edit keeps the
-    namespace that its page had when it arrived; ``jobs.merges`` allows for moves and deletions.
+    The ledger keeps recent edits by day, and folds the days that have left the window into one row
+    per account. So it serves every later daily run without reading a revision again, and doesn't
+    grow with time. ``log`` supplies the other four tables. An edit keeps the namespace that its
+    page had when it arrived; ``jobs.refresh`` allows for moves and deletions.
 
     Raises:
-        ValueError: The recent cutoff falls among edits that the ledger has already summed.
+        ValueError: ``as_of`` lies before the last run or at another time of day, so its cutoff
+            could fall among edits that have been summed.
     """
-    spark = revisions.sparkSession
-    ledger = VersionedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
+    spark, run = revisions.sparkSession, epoch_seconds(as_of)
+    last_run = max(map(int, entry_names(spark, f"{folder}/runs")), default=run)
+    if run < last_run or (run - last_run) % DAY:
+        raise ValueError(f"The ledger in {folder} is too coarse for a run at {as_of}")
+    make_folder(spark, f"{folder}/runs/{run}")
     instant = seconds_literal(as_of)
     slots = [F.when(is_recent(instant, policy), slot) for slot in daily_slots(as_of)]
 
+    def fold(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("edits", "article_edits"))
+        extremes = F.min("at").alias("at"), F.max("last_at").alias("last_at")
+        return rows.groupBy("user_id", *slots).agg(*extremes, *sums)
+
+    ledger = VersionedTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, fold=fold)
+
     def apply_batch(edits: DataFrame, label: str) -> None:
         ledger.merge(tally(edits, "user_id", *slots), label)
 
     process_edits(revisions, log, policy, folder, apply_batch)
-
-    rows, cutoff = ledger.read(), policy.recent_window.before(instant)
-    if not rows.where((F.col("at") <= cutoff) & (cutoff < F.col("last_at"))).isEmpty():
-        raise ValueError(f"The ledger in {folder} is too coarse for a run at {as_of}")
-    cohort = cohort_table(spark, folder)
-    cohort.replace(members(judge(sum_activity(rows, instant, policy), log, instant, policy)))
+    activity, cohort = sum_activity(ledger.read(), instant, policy), cohort_table(spark, folder)
+    cohort.replace(members(judge(activity, log, instant, policy)))
     return cohort.read()

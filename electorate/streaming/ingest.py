@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from electorate.operators.skew import having_keys
 from electorate.session import materialize
 from electorate.sinks.versioned_table import VersionedTable
 from electorate.sources.feeds import (
@@ -19,18 +18,18 @@ from electorate.streaming.batches import process_arrivals
 
 def accepted_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The sound revisions."""
-    return VersionedTable(spark, f"{folder}/accepted", CHECKED_REVISION_SCHEMA)
+    return VersionedTable(spark, f"{folder}/accepted", CHECKED_REVISION_SCHEMA, sorted_by="rev_id")
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The damaged revisions, with their raw values and their defect as ``status``."""
-    return VersionedTable(spark, f"{folder}/quarantine", CHECKED_REVISION_SCHEMA)
+    path = f"{folder}/quarantine"
+    return VersionedTable(spark, path, CHECKED_REVISION_SCHEMA, sorted_by="rev_id")
 
 
-def unseen_revisions(batch: DataFrame, *seen: DataFrame) -> DataFrame:
+def unseen_revisions(batch: DataFrame, *seen: VersionedTable) -> DataFrame:
     """The checked rows of a raw feed ``batch`` whose ``rev_id`` is in none of ``seen``."""
-    seen_ids = reduce(DataFrame.union, (table.select("rev_id") for table in seen))
-    repeated = having_keys(seen_ids, batch, "rev_id")
+    repeated = reduce(DataFrame.union, (table.lookup(batch).select("rev_id") for table in seen))
     return materialize(check_revision_feed(batch).join(repeated, "rev_id", "left_anti"))
 
 
@@ -40,7 +39,7 @@ def ingest_feed(feed: DataFrame, folder: str) -> DataFrame:
     quarantine = quarantine_table(feed.sparkSession, folder)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        unseen = unseen_revisions(batch, accepted.read(), quarantine.read())
+        unseen = unseen_revisions(batch, accepted, quarantine)
         accepted.merge(unseen.where(F.col("status") == ACCEPTED), label)
         quarantine.merge(damaged_revisions(unseen), label)
 

@@ -24,7 +24,8 @@ def update_milestones(revisions: DataFrame, log: EditLog, folder: str, policy: P
     Returns the accounts with a ``milestone_at``; from ``qualified_at`` they had tenure as well.
     """
     needed = max(policy.min_total_edits, 1)
-    table = VersionedTable(revisions.sparkSession, f"{folder}/milestones", _SCHEMA, ["user_id"])
+    path = f"{folder}/milestones"
+    table = VersionedTable(revisions.sparkSession, path, _SCHEMA, ["user_id"], sorted_by="user_id")
 
     def apply_batch(edits: DataFrame, label: str) -> None:
         arrived = materialize(
@@ -35,7 +36,7 @@ def update_milestones(revisions: DataFrame, log: EditLog, folder: str, policy: P
                 F.expr("collect_list(IF(is_article, at, NULL)) AS earliest"),
             )
         )
-        stored = table.read().join(arrived, "user_id", "left_semi").select(arrived.columns)
+        stored = table.lookup(arrived).select(arrived.columns)
         table.merge(_combine(stored.union(arrived), needed, policy), label)
 
     process_edits(revisions, log, policy, folder, apply_batch)

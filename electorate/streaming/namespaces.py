@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from electorate.operators.ordering import with_range_blocks, with_running_max
-from electorate.operators.skew import as_lookup, having_keys
+from electorate.operators.skew import as_lookup
 from electorate.policy import Policy
 from electorate.session import materialize
 from electorate.sinks.versioned_table import VersionedTable
 from electorate.sources.feeds import check_revision_feed, page_changes, sound_revisions
 from electorate.streaming.batches import process_arrivals
 
-_CHANGES_SCHEMA = "change_id BIGINT, page_id BIGINT, page_namespace INT, logged_at TIMESTAMP"
+_PAGES_SCHEMA = "page_id BIGINT, page_namespace INT"
+_CHANGES_SCHEMA = f"change_id BIGINT, {_PAGES_SCHEMA}, logged_at TIMESTAMP"
 _MATCHES_SCHEMA = (
     "rev_id BIGINT, rev_page BIGINT, logged_at TIMESTAMP, namespace_then INT, namespace_now INT"
 )
@@ -25,7 +26,7 @@ def match_namespaces(revisions: DataFrame, changes: DataFrame, pages: DataFrame)
     a busy page neither fills one task nor pairs each of its revisions with each of its changes.
     """
     moments = materialize(
-        having_keys(changes.withColumnRenamed("page_id", "rev_page"), revisions, "rev_page")
+        changes.withColumnRenamed("page_id", "rev_page")
         .selectExpr("rev_page", "logged_at", "struct(change_id, page_namespace) AS change")
         .unionByName(revisions.select("rev_page", "logged_at"), allowMissingColumns=True)
         .groupBy("rev_page", "logged_at")
@@ -34,7 +35,7 @@ def match_namespaces(revisions: DataFrame, changes: DataFrame, pages: DataFrame)
     )
     blocked = with_range_blocks(moments, "micros")
     timeline = with_running_max(blocked, ["rev_page"], "micros", "change")
-    extracted = having_keys(pages.withColumnRenamed("page_id", "rev_page"), revisions, "rev_page")
+    extracted = pages.withColumnRenamed("page_id", "rev_page")
 
     def namespace(change: str) -> str:
         return f"IF({change} IS NULL, page_namespace, {change}.page_namespace)"
@@ -55,23 +56,29 @@ def update_namespaces(
 ) -> DataFrame:
     """Keep both namespaces of every sound revision, from the two raw feed streams.
 
-    A batch matches its own revisions, and again the stored ones of pages that it changes.
+    A batch matches its own revisions, and again the stored ones of pages that it changes. All
+    state is kept in order of page, including a copy of ``pages``, so it reads only near those.
     ``reclassified`` says that the page was an article at just one of the two times.
     """
     spark = pages.sparkSession
-    changes = VersionedTable(spark, f"{folder}/page_changes", _CHANGES_SCHEMA)
-    matches = VersionedTable(spark, f"{folder}/namespaces", _MATCHES_SCHEMA, ["rev_id"])
+    changes = VersionedTable(spark, f"{folder}/page_changes", _CHANGES_SCHEMA, sorted_by="page_id")
+    extracted = VersionedTable(spark, f"{folder}/pages", _PAGES_SCHEMA, sorted_by="page_id")
+    matches = VersionedTable(
+        spark, f"{folder}/namespaces", _MATCHES_SCHEMA, ["rev_id"], sorted_by="rev_page"
+    )
     identity = ["rev_id", "rev_page", "logged_at"]
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        new_changes = page_changes(batch.where("change_id IS NOT NULL"))
-        changes.merge(new_changes, label)
+        new_changes = changes.merge(page_changes(batch.where("change_id IS NOT NULL")), label)
         arrived = sound_revisions(check_revision_feed(batch.where("rev_id IS NOT NULL")))
-        changed_pages = new_changes.selectExpr("page_id AS rev_page")
-        outdated = having_keys(matches.read(), changed_pages, "rev_page")
+        outdated = matches.lookup(new_changes.selectExpr("page_id AS rev_page"))
         due = materialize(arrived.select(identity).union(outdated.select(identity)).distinct())
-        matches.merge(match_namespaces(due, changes.read(), pages), label)
+        edited = due.selectExpr("rev_page AS page_id")
+        matched = match_namespaces(due, changes.lookup(edited), extracted.lookup(edited))
+        matches.merge(matched, label)
 
+    if not extracted.exists():
+        extracted.replace(pages)
     both = revision_feed.unionByName(page_feed, allowMissingColumns=True)
     process_arrivals(both, folder, apply_batch)
     then, now = (

@@ -34,15 +34,16 @@ def update_series(
     """Keep one point per daily run, showing what that run would have seen.
 
     A run sees all of ``log``, and the sound rows of the raw ``feed`` stream that are new to it and
-    were logged by then. ``log`` is reduced to a ledger on the first call, and batches add to that.
-    A later call may name a later ``last_run``.
+    were logged by then. The first call reduces ``log`` to a ledger and a sorted list of ids, and
+    batches read only those. A later call may name a later ``last_run``.
     """
     spark = feed.sparkSession
-    ledger = VersionedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
-    counted = VersionedTable(spark, f"{folder}/counted", "rev_id BIGINT")
+    ledger = VersionedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, fold=_summed)
+    counted = VersionedTable(spark, f"{folder}/counted", "rev_id BIGINT", sorted_by="rev_id")
+    extracted = VersionedTable(spark, f"{folder}/extracted", "rev_id BIGINT", sorted_by="rev_id")
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        unseen = sound_revisions(unseen_revisions(batch, counted.read(), log.revisions))
+        unseen = sound_revisions(unseen_revisions(batch, counted, extracted))
         known_at = divide_up(F.unix_micros("logged_at"), F.lit(1_000_000))
         ledger.merge(_ledger_rows(log.with_revisions(unseen), known_at, first_run, policy), label)
         # The ids are noted last: after a stop in between, the batch finds the same rows unseen.
@@ -50,13 +51,14 @@ def update_series(
 
     if not ledger.exists():
         ledger.replace(_ledger_rows(log, seconds_literal(first_run), first_run, policy))
+    if not extracted.exists():
+        extracted.replace(log.revisions.select("rev_id"))
     process_arrivals(feed, folder, apply_batch)
 
     dates = dates_between(spark, date_of(first_run), date_of(last_run))
     counts = count_on_dates(dates, {"cnt": _periods(ledger.read(), log, first_run, policy)})
-    points = points_table(spark, folder)
-    upsert_points(counts.withColumn("series", F.lit(SERIES_LABEL)), points)
-    return points.read().select("date", "cnt", "series")
+    points = counts.withColumn("series", F.lit(SERIES_LABEL))
+    return upsert_points(points, points_table(spark, folder)).select(points.columns)
 
 
 def _ledger_rows(log: EditLog, known_at: Column, first_run: datetime, policy: Policy) -> DataFrame:
@@ -67,11 +69,15 @@ def _ledger_rows(log: EditLog, known_at: Column, first_run: datetime, policy: Po
     return coarse_ledger(log, policy, *slots)
 
 
+def _summed(ledger: DataFrame) -> DataFrame:
+    slots = ledger.groupBy("user_id", "known_on", "old_on")
+    return slots.agg(F.min("at").alias("at"), F.sum("article_edits").alias("article_edits"))
+
+
 def _periods(ledger: DataFrame, log: EditLog, first_run: datetime, policy: Policy) -> DataFrame:
     """The run dates on which each account is eligible by the edits known to that run."""
     slots = (
-        ledger.groupBy("user_id", "known_on", "old_on")
-        .agg(F.min("at").alias("at"), F.sum("article_edits").alias("article_edits"))
+        _summed(ledger)
         .join(contenders(log, policy), "user_id", "left_semi")
         .withColumn("known_at", run_instant(F.col("known_on"), first_run))
     )

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrameWriter
 
 
 @contextmanager
-def stopped_while_writing(target: str, writes_before: int = 0) -> Iterator[None]:
-    """Expect the enclosed job to die in a Parquet write to a path that contains ``target``.
+def stopped_while_writing(
+    target: str, writes_before: int = 0, kind: str = "parquet"
+) -> Iterator[None]:
+    """Expect the enclosed job to die in a write of this ``kind`` to a path with ``target`` in it.
 
     That write leaves its files behind but never marks them complete.
     """
-    write = DataFrameWriter.parquet
+    write = getattr(DataFrameWriter, kind)
     remaining = iter(range(writes_before, -1, -1))
 
     def failing(writer: DataFrameWriter, path: str, *args, **kwargs) -> None:
@@ -24,6 +26,6 @@ def stopped_while_writing(target: str, writes_before: int = 0) -> Iterator[None]
             Path(path, "_SUCCESS").unlink()
             raise RuntimeError("stopped on purpose")
 
-    with patch.object(DataFrameWriter, "parquet", failing):
+    with patch.object(DataFrameWriter, kind, failing):
         with pytest.raises(Exception, match="stopped on purpose"):
             yield

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 from electorate.session import build_session
 
+# Tests run thousands of tiny jobs, for which the optimising compiler costs more than it gains.
+_QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def local_session() -> SparkSession:
     """A small session whose time zone has an odd offset and summer time, to expose its use."""
@@ -14,7 +17,7 @@ def local_session() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": _QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",

@@ -48,6 +48,7 @@ _ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "INT": pa.int32(),
     "BINARY": pa.binary(),
+    "BOOLEAN": pa.bool_(),
     "STRING": pa.string(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
 }
@@ -170,6 +171,8 @@ def awkward_wiki(seed: int = 0) -> Wiki:
     _add_series(wiki, chance)
     for records in tables.values():
         chance.shuffle(records)
+    _add_votes(wiki, chance)
+    _add_change_logs(wiki, pages, chance)
     return wiki
 
 
@@ -244,3 +247,35 @@ def _add_series(wiki: Wiki, chance: random.Random) -> None:
     lines += ['2024/03/01,5,"GRTV"', '2024/03/01,0,"grtv"', '2024/01/06,5,""', "", "<!-- note -->"]
     lines += ['2024/01/07,5,"a,b"', '2024/01/08,5,"grtv"\u2028']
     wiki.tables["series_lines"] = [(7 * number - 3, line) for number, line in enumerate(lines)]
+
+
+def _add_votes(wiki: Wiki, chance: random.Random) -> None:
+    users = [None, 54_321, *(account[0] for account in wiki.tables["accounts"])]
+    openings = [AS_OF, AS_OF, *(_change_time(chance) for _ in range(25))]
+    choices = ["support", "oppose", "Support", "oppose ", "", None]
+    ballots = [
+        (number, chance.randint(-1, 24), chance.choice(users), chance.choice(choices))
+        for number in chance.sample(range(-100, 5_000), 900)
+    ]
+    wiki.tables["votes"] = list(enumerate(openings))
+    wiki.tables["ballots"] = ballots + chance.sample(ballots, 50)
+
+
+def _add_change_logs(wiki: Wiki, pages: list[int], chance: random.Random) -> None:
+    users = [None, 54_321, *(account[0] for account in wiki.tables["accounts"])]
+    times = [AS_OF + SECOND, *(_change_time(chance) for _ in range(25))]
+    moves = [
+        (number, chance.choice(pages), *chance.choices([0, 0, 1, None], k=2), chance.choice(times))
+        for number in range(60)
+    ]
+    flags = [
+        (number, chance.choice(users), chance.choice(["bot", "bot", "Bot"]), chance.random() < 0.6)
+        + (chance.choice(times),)
+        for number in range(120)
+    ]
+    wiki.tables["page_log"] = moves + chance.sample(moves, 10)
+    wiki.tables["membership_log"] = flags + chance.sample(flags, 10)
+
+
+def _change_time(chance: random.Random) -> datetime:
+    return _edgy_time(chance) + chance.choice([0, 0, 0.5]) * SECOND

@@ -8,7 +8,8 @@ import pytest
 from electorate import cli
 from electorate.plans.catalog import QUERIES
 from electorate.sources.database import Database
-from tests.support.results import values
+from electorate.sources.extract import IncompleteExtract
+from tests.support.results import rows, values
 from tests.support.wiki import arrow_table, awkward_wiki
 
 
@@ -35,6 +36,21 @@ def test_query_refuses_options_that_would_have_no_effect(run, boundary_dir, outp
         run(f"query late_edit_audit {boundary_dir} {output_dir} --as-of 2024-03-01 --tenure 1d")
 
 
+def test_a_query_that_stores_its_result_needs_the_instant(run, boundary_dir, output_dir):
+    with pytest.raises(SystemExit, match="needs --as-of"):
+        run(f"query append_series {boundary_dir} {output_dir}")
+
+
+def test_daily_dumps_can_be_compared_and_republished(spark, run, boundary_dir, output_dir):
+    for day in (1, 2):
+        run(f"daily {boundary_dir} {output_dir} --as-of 2024-03-0{day}T05:42")
+    run(f"query snapshot_changes {boundary_dir} {output_dir} --dumps {output_dir}/snapshots")
+    run(f"republish {output_dir}/snapshots {boundary_dir} {output_dir}")
+    changes = spark.read.parquet(f"{output_dir}/results/snapshot_changes")
+    assert rows(changes.select("user_id", "change")) == [(4, "left"), (7, "joined")]
+    assert values(spark.read.parquet(f"{output_dir}/republished/report"), "cnt") == [5, 5]
+
+
 def test_an_impossible_policy_is_explained(run, boundary_dir, output_dir):
     with pytest.raises(SystemExit, match="must not be empty"):
         run(f"daily {boundary_dir} {output_dir} --recent-window 0d")
@@ -57,6 +73,7 @@ def arrivals(tmp_path):
         ("ingest", "accepted"),
         ("series", "series_points"),
         ("namespaces", "namespaces"),
+        ("authors", "settled"),
     ],
 )
 def test_stream_stores_what_has_arrived(spark, run, awkward_dir, arrivals, output_dir, job, table):
@@ -79,6 +96,13 @@ def test_extract_takes_connection_options_from_a_file(spark, run, tmp_path):
     extraction.assert_called_once_with(spark, database, "out", {"wiki_pages": "page"})
 
 
+def test_a_run_from_a_database_that_keeps_changing_fails_the_command(run, tmp_path):
+    with patch.object(cli.Extraction, "run", side_effect=IncompleteExtract("kept changing")):
+        with pytest.raises(SystemExit, match="kept changing"):
+            run(f"daily-from-database jdbc:x {tmp_path}/extracts {tmp_path}/output")
+    assert not list(tmp_path.iterdir())
+
+
 def test_list_describes_every_query(run, capsys):
     run("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -72,7 +72,7 @@ def test_heavy_actors_are_all_found_and_labelled(spark, folder):
 def test_heavy_actors_stand_out_among_far_more_actors_than_a_sketch_holds(spark):
     actor = F.expr("CASE WHEN id % 200 = 0 THEN -1 WHEN id % 400 = 1 THEN -2 ELSE id END")
     revisions = spark.range(400_000, numPartitions=3).select(actor.alias("rev_actor"))
-    found = heavy_actors(replace(Wiki().log(spark), revisions=revisions), DEFAULT_POLICY)
+    found = heavy_actors(Wiki().log(spark).with_revisions(revisions), DEFAULT_POLICY)
     assert rows(found) == [(-1, None, False, pytest.approx(2_000, abs=400))]
 
 

@@ -50,10 +50,12 @@ def test_only_real_fourteen_digit_times_are_parsed(spark, inputs):
     assert parsed == [parse_strictly(value) for value in inputs]
 
 
-def test_packed_times_may_be_bytes_or_integers(spark):
+def test_packed_times_may_be_bytes_integers_or_doubles(spark):
     unpack = packed_time.try_unpack_time("x")
     assert evaluate(spark, unpack, [b"20240301054200", b"\xff" * 14], "BINARY") == [AS_OF, None]
     assert evaluate(spark, unpack, [20240301054200, -2024030105420]) == [AS_OF, None]
+    doubles = [20240301054200.0, 20240301054200.5, float("nan"), 1e300, None]
+    assert evaluate(spark, unpack, doubles, "DOUBLE") == [AS_OF, None, None, None, None]
 
 
 def test_strict_parsing_names_the_malformed_value(spark):

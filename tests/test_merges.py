@@ -1,18 +1,21 @@
 """Stored tables reach the same state however their changes are divided, repeated or interrupted."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from electorate import DEFAULT_POLICY, EditLog, cohort
-from electorate.jobs import archive, merges
+from electorate.jobs import archive, merges, refresh
+from electorate.operators.eligibility import verdicts_at
 from electorate.plans import feeds
+from electorate.plans.archive import read_snapshot
 from electorate.plans.defaults import LAST_FEED_RUN
 from electorate.sources.extract import read_table
 from tests.support.faults import stopped_while_writing
 from tests.support.results import defined_rows, rows, values
-from tests.support.wiki import AS_OF, boundary_wiki, raw_table
+from tests.support.wiki import ARTICLE, AS_OF, OLD, TALK, Wiki, boundary_wiki, packed, raw_table
 
 
 def rows_in_last_version(table):
@@ -20,7 +23,7 @@ def rows_in_last_version(table):
 
 
 def test_revision_merge_survives_a_stop_and_a_repeat(spark, awkward_dir, output_dir):
-    with stopped_while_writing("stored_revisions", writes_before=1):
+    with stopped_while_writing("stored_revisions/00000001"):
         feeds.merge_revision_feed(spark, awkward_dir, output_dir)
     feeds.merge_revision_feed(spark, awkward_dir, output_dir)
     merged = feeds.merge_revision_feed(spark, awkward_dir, output_dir)
@@ -54,24 +57,40 @@ def test_older_page_changes_never_undo_newer_ones(spark, output_dir):
     ]
 
 
-def test_refresh_stores_the_new_cohort_and_a_repeat_writes_nothing(spark, awkward_dir, output_dir):
-    changes = feeds.refresh_cohort_from_feeds(spark, awkward_dir, output_dir=output_dir)
-    assert set(values(changes, "change")) == {"joined", "left", "stayed"}
-    repeated = feeds.refresh_cohort_from_feeds(spark, awkward_dir, output_dir=output_dir)
-    assert set(values(repeated, "change")) == {"stayed"}
-
-    both = (read_table(spark, awkward_dir, feed) for feed in ("revision_feed", "page_feed"))
-    merged = merges.with_feeds(EditLog.read(spark, awkward_dir), *both)
-    table = merges.cohort_table(spark, output_dir)
+@pytest.mark.parametrize("stop_in", ["/cohort_changes/", "/cohort/00000001"])
+def test_a_refresh_reports_the_same_changes_after_a_stop_and_a_repeat(
+    spark, awkward_dir, output_dir, stop_in
+):
+    with stopped_while_writing(stop_in):
+        feeds.refresh_cohort_from_feeds(spark, awkward_dir, output_dir=output_dir)
+    expected = defined_rows(awkward_dir, "refresh_cohort_from_feeds")
+    assert {row[1] for row in expected} == {"joined", "left", "stayed"}
+    for _ in range(2):
+        changes = feeds.refresh_cohort_from_feeds(spark, awkward_dir, output_dir=output_dir)
+        assert rows(changes) == expected
+
+    pages = feeds.merge_page_feed(spark, awkward_dir)
+    merged = replace(EditLog.read(spark, awkward_dir), wiki_pages=pages)
+    merged = merged.with_revisions(feeds.merge_revision_feed(spark, awkward_dir))
+    table = refresh.cohort_table(spark, output_dir)
     assert rows(table.read()) == rows(cohort(merged, LAST_FEED_RUN))
     assert rows_in_last_version(table) == 0
 
 
+def test_a_corrected_first_edit_no_longer_gives_tenure(spark, tmp_path):
+    wiki = Wiki()
+    wiki.account(1, 201, (1, TALK, OLD), (200, ARTICLE, AS_OF))
+    wiki.tables["revision_feed"] = [(0, TALK, 101, packed(AS_OF), AS_OF)]
+    changes = feeds.refresh_cohort_from_feeds(spark, wiki.write(tmp_path))
+    assert rows(changes) == [(1, "left", 200, 200)]
+
+
 def test_a_member_whose_account_is_gone_leaves(spark, output_dir):
-    wiki, table = boundary_wiki(), merges.cohort_table(spark, output_dir)
+    wiki, table = boundary_wiki(), refresh.cohort_table(spark, output_dir)
     table.replace(cohort(wiki.log(spark), AS_OF))
     del wiki.tables["accounts"][0]
-    changes = merges.refresh_cohort(wiki.log(spark), table, AS_OF, DEFAULT_POLICY)
+    verdicts = verdicts_at(wiki.log(spark), AS_OF, DEFAULT_POLICY)
+    changes = refresh.refresh_cohort(verdicts, output_dir, AS_OF)
     assert rows(changes.where("change != 'stayed'")) == [(1, "left", 0, 0)]
     assert values(table.read()) == [4, 6, 9, 10]
 
@@ -79,7 +98,7 @@ def test_a_member_whose_account_is_gone_leaves(spark, output_dir):
 class TestDumpHistory:
     @pytest.fixture
     def entries(self, spark, awkward_dir, output_dir):
-        return archive.load_dumps(read_table(spark, awkward_dir, "snapshot_lines"), output_dir)
+        return read_snapshot(spark, awkward_dir, output_dir)
 
     @pytest.fixture
     def dumps(self, entries):

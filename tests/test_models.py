@@ -165,6 +165,12 @@ class TestRegistrationEstimate:
         for *_, first_edit, estimate in rows(registration.estimate_registrations(accounts)):
             assert estimate == first_edit
 
+    def test_a_few_training_rows_are_learned_from(self, spark):
+        known = [(user_id, OLD, AS_OF) for user_id in range(11, 24) if user_id % 5][:10]
+        accounts = spark.createDataFrame([(1, None, AS_OF), *known], self.SCHEMA)
+        estimated = rows(registration.estimate_registrations(accounts))
+        assert estimated[0][-1] == estimated[1][2] != estimated[0][3]
+
     def test_ids_that_only_roughly_follow_time_still_help(self, spark):
         chance, records = random.Random(5), []
         for user_id in range(6_000):
@@ -190,6 +196,19 @@ class TestForecast:
             abs(baseline - actual) for _, actual, baseline, _ in days
         )
 
+    def test_history_from_long_ago_moves_the_forecast(self, spark):
+        def last_prediction(*waves):
+            wiki = Wiki()
+            for user_id, start in enumerate(start for wave in waves for start in wave):
+                yearly = ((200, ARTICLE, start + 300 * year * ONE_DAY) for year in range(8))
+                wiki.account(user_id, 200, *yearly)
+            days = forecast.backtest_cohort_size(wiki.log(spark), AS_OF, DEFAULT_POLICY)
+            return rows(days)[-1][-1]
+
+        newcomer = [AS_OF - 200 * ONE_DAY]
+        steady_growth = [datetime(2005, 1, 1) + 100 * step * ONE_DAY for step in range(12)]
+        assert last_prediction(newcomer) == 1 < last_prediction(newcomer, steady_growth)
+
     def test_a_wiki_without_edits_expects_no_voters(self, spark, empty_dir):
         days = rows(estimates.cohort_size_forecast(spark, empty_dir))
         assert days == [(self.ORIGIN + timedelta(day), 0, 0, 0.0) for day in range(1, 91)]

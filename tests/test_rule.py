@@ -1,6 +1,5 @@
 """The voting rule and the cohort's profile, on accounts that sit on each boundary."""
 
-from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -75,7 +74,7 @@ def test_every_parameter_of_the_policy_takes_effect(log, change, expected):
 
 
 def test_layout_of_the_input_does_not_matter(log):
-    shuffled = replace(log, revisions=log.revisions.repartition(13))
+    shuffled = log.with_revisions(log.revisions.repartition(13))
     assert rows(cohort(shuffled, AS_OF)) == rows(cohort(log, AS_OF))
 
 

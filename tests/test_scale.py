@@ -7,11 +7,12 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from electorate import DEFAULT_POLICY, EditLog, cohort
+from electorate import DEFAULT_POLICY, EditLog, Policy, cohort
+from electorate.jobs import landing
 from electorate.operators import audits, editing, spells
 from electorate.operators.activity import actors_of
 from electorate.operators.eligibility import contenders
-from electorate.operators.skew import HotKeys
+from electorate.operators.skew import HotKeys, first_per_group
 from electorate.plans import rule
 from electorate.session import materialize
 from tests.support.results import rows, values
@@ -79,13 +80,42 @@ def test_the_gates_on_small_tables_reach_their_scans(spark, configure, boundary_
     assert lines_with(plan, "PushedFilters", "EqualTo(ug_group,bot)")
 
 
+@pytest.mark.parametrize(
+    "query, pushed",
+    [
+        (rule.recent_edit_counts, "GreaterThan(rev_timestamp"),
+        (rule.tenured_accounts, "LessThanOrEqual(rev_timestamp"),
+        (lambda *at: EditLog.read(*at).until(AS_OF).revisions, "LessThanOrEqual(rev_timestamp"),
+    ],
+    ids=["recent", "tenured", "until"],
+)
+def test_time_filters_reach_the_scan_of_the_log(spark, configure, boundary_dir, query, pushed):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    assert lines_with(final_plan(query(spark, boundary_dir)), "PushedFilters", pushed)
+
+
+def test_time_filters_prune_the_months_of_a_landed_log(spark, configure, boundary_dir, output_dir):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    landing.land_extract(spark, boundary_dir, output_dir)
+    landed = landing.read_landed(spark, output_dir).until(AS_OF).revisions
+    assert rows(landed) == rows(EditLog.read(spark, boundary_dir).until(AS_OF).revisions)
+    assert lines_with(final_plan(landed), "PartitionFilters: [isnotnull(month", "<= 2024-03)]")
+
+
+def test_on_a_large_cluster_even_a_slight_share_is_hot_and_salted_by_its_size(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "20000"})
+    key = F.expr("CASE WHEN id % 2000 = 1 THEN -1 WHEN id % 10 = 0 THEN -2 ELSE id END")
+    table = spark.range(400_000, numPartitions=2).withColumn("key", key)
+    assert HotKeys(table, "id", ["key"]).salts == {"key": {-1: 64, -2: 8192}}
+
+
 def test_a_hot_key_is_spread_evenly_even_if_its_rows_are_all_alike(spark, configure):
     configure({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
     table = spark.range(30_000).withColumn("key", F.expr("IF(id % 3 = 0, -7, id)"))
     lookup = spark.range(-10, 20_000).selectExpr("id AS key", "-id AS found")
     configure({"spark.sql.shuffle.partitions": "40"})
 
-    joined = HotKeys(table, "id").join(table, lookup, "key", "left")
+    joined = HotKeys(table, "id", ["key"]).join(table, lookup, "key", "left")
     assert rows(joined) == rows(table.join(lookup, "key", "left").select(joined.columns))
     per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert max(values(per_task, "count")) < 2_500
@@ -127,3 +157,12 @@ def test_an_account_with_half_of_all_actors_is_split(spark, configure, skewed):
 def test_busy_accounts_are_thinned_before_the_shuffle(skewed):
     plan = final_plan(spells.decisive_ledger(skewed, DEFAULT_POLICY))
     assert lines_with(plan, "WindowGroupLimit", "Partial")
+
+
+def test_high_thresholds_thin_busy_accounts_in_salted_parts_first(spark, skewed):
+    ledger = spells.decisive_ledger(skewed, Policy(min_total_edits=5_000))
+    assert "pmod(hash(" in ledger._jdf.queryExecution().executedPlan().toString()
+
+    numbers = spark.range(30_000).selectExpr("-id AS value", "int(id = 7) AS side")
+    first = first_per_group(numbers, ["side"], ["value"], 5_000)
+    assert rows(first) == [*((n - 30_000, 0, n) for n in range(1, 5_001)), (-7, 1, 1)]
