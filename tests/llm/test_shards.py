@@ -29,7 +29,7 @@ def test_order_is_well_mixed_and_depends_on_the_key():
     first, second = (permute(numbers, 10_000, key) for key in "ab")
     assert np.abs(np.corrcoef([numbers, first, second]) - np.eye(3)).max() < 0.05
     assert permute(numbers[77:78], 10_000, "a") == first[77]
-    assert permute(numbers, 10**12, "a").max() in range(9 * 10**11, 10**12)
+    assert 9 * 10**11 <= permute(numbers, 10**12, "a").max() < 10**12
 
 
 def test_files_follow_the_permutation_and_can_be_resumed_anywhere(spark, output_dir):
