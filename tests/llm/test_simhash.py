@@ -77,8 +77,14 @@ def test_groups_equal_those_of_all_pairs(spark, distance):
     assert dict(rows(found)) == expected_groups(prints, distance)
 
 
-@pytest.mark.parametrize(("exaggeration", "block_size"), [(1, 16), (5_000, 1_000_000)])
-def test_crowded_buckets_lose_no_link_when_split_or_enumerated(spark, exaggeration, block_size):
+@pytest.mark.parametrize(
+    ("exaggeration", "block_size", "enumerates"),
+    [(1, 16, False), (5_000, 1_000_000, False), (50_000, 1_000_000, True)],
+)
+def test_crowded_buckets_lose_no_link_when_split_or_enumerated(
+    spark, exaggeration, block_size, enumerates
+):
+    """Enumeration costs as much as 104,050 candidates, and the best part here offers about ten."""
     prints = clustered_prints()
     listed = list(enumerate(prints.view("i8").tolist()))
     stored = table(spark, listed, "node LONG, f LONG").selectExpr("node", "f AS fingerprint")
@@ -87,7 +93,7 @@ def test_crowded_buckets_lose_no_link_when_split_or_enumerated(spark, exaggerati
 
     links = rows(pigeonhole.near_links(stored, plan))
 
-    assert (plan.thresholds(prints)[:, -1] == 2).any() == (exaggeration > 1)
+    assert (plan.thresholds(prints)[:, -1] == 2).any() == enumerates
     assert smallest_reachable(range(len(prints)), links) == expected_groups(prints, 2)
     assert len(links) < 2 * len(prints)
 
