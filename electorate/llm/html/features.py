@@ -1,6 +1,7 @@
 """What the labeller reads about each block: its tag path, its hashed words and its place."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 from math import log1p
 from zlib import crc32
 
@@ -10,7 +11,7 @@ from electorate.llm.bits import bits_of
 from electorate.llm.html.blocks import PATH_BITS, Block
 
 _WORD_BUCKETS = 64
-_MEASURES = 9
+_MEASURES = 11
 
 FEATURES = len(PATH_BITS) + _WORD_BUCKETS + _MEASURES
 
@@ -39,9 +40,19 @@ def block_features(blocks: Sequence[Block]) -> np.ndarray:
             block.box.depth - block.shared_depth > 2,
             block.box.depth - shared > 1,
             block.box.depth - shared > 2,
+            side < 0,
+            side > 0,
         )
-        for block, shared in zip(blocks, shared_with_next, strict=True)
+        for block, shared, side in zip(blocks, shared_with_next, _sides(blocks), strict=True)
     ]
     paths = bits_of(np.array([block.path for block in blocks], np.uint64))[:, : len(PATH_BITS)]
     # The few words of a short block say little, so they are not scaled up to a whole.
     return np.hstack([paths, bags / (counts[:, None] + 8), measures], dtype=np.float32)
+
+
+def _sides(blocks: Sequence[Block]) -> list[int]:
+    """Negative, zero or positive for each block before, inside or after the fullest container."""
+    anchor = max(range(len(blocks)), key=lambda place: blocks[place].box.parent.chars)
+    depth = blocks[anchor].box.parent.depth
+    regions = list(accumulate(block.shared_depth < depth for block in blocks))
+    return [region - regions[anchor] for region in regions]
