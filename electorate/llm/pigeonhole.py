@@ -196,6 +196,8 @@ def _verify(batches: Batches, distance: int) -> Batches:
             probe = np.repeat(np.arange(some.start, some.stop), counts[some])
             entry = ranges(first[some], counts[some])
             near = np.bitwise_count((own_prints[probe] ^ prints[entry]).view("u8")) <= distance
+            # Both ends of a pair find it, so the greater one alone reports it.
+            near[near] = nodes[entry[near]] < own_nodes[probe[near]]
             links = stars(pa.array(own_nodes[probe[near]]), pa.array(nodes[entry[near]]))
             yield pa.record_batch(list(links), names=["node", "near"])
 
