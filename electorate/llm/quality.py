@@ -27,6 +27,7 @@ RULES = {
 }
 
 _PHRASE_WORDS = 3
+_START_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -121,54 +122,82 @@ def _tally(name: str, condition: Column) -> list[Column]:
 
 
 def _judged(docs: DataFrame, carried: Column) -> DataFrame:
-    # A generator keeps the optimizer from copying the measuring into every rule and filter.
-    measured = docs.select(carried, F.inline(F.array(let(text_of("text"), _measurements))))
+    """``carried``, the measurements and ``failed_rules``."""
+    text = F.col("text")
+    views = {
+        "words": words(text),
+        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        # Little of prose is left here, so counting kinds of characters in it is cheap.
+        "unusual": F.regexp_replace(text, "[a-z ]+", ""),
+        "keys": F.sort_array(let(F.transform("words", lambda w: F.xxhash64(w)), _phrase_keys)),
+        "counts": F.array(_measurements()),
+    }
+    rows = docs.select(carried, text_of("text").alias("text"))
+    for name, view in views.items():
+        rows = rows.withColumn(name, view)
+    # An outer generator keeps the optimizer from copying the measuring into every rule and filter.
+    measured = rows.select("*", F.inline_outer("counts")).drop("text", *views)
     bits = (F.expr(f"IF({fails}, {1 << bit}L, 0L)") for bit, fails in enumerate(RULES.values()))
     return measured.withColumn("failed_rules", reduce(lambda a, b: a.bitwiseOR(b), bits))
 
 
-def _measurements(text: Column) -> Column:
-    def measure(found: Column, lines: Column) -> Column:
-        counts = {
-            "n_words": F.size(found),
-            "word_chars": F.length(F.concat_ws("", found)),
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_digits": F.regexp_count(text, F.lit("[0-9]")),
-            "n_lines": F.size(lines),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(_phrases(found), _repeated_words),
-        }
-        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
-
-    filled = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(words(text), lambda found: let(filled, lambda lines: measure(found, lines)))
-
-
-def _phrases(found: Column) -> Column:
-    """Every window of consecutive words, as text."""
-    openers = F.slice(found, 1, F.greatest(F.size(found) - _PHRASE_WORDS + 1, F.lit(0)))
-    return F.transform(
-        openers,
-        lambda _, start: F.concat_ws(" ", *(F.get(found, start + i) for i in range(_PHRASE_WORDS))),
-    )
+def _measurements() -> Column:
+    counts = {
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.array_join("words", "")),
+        "n_symbols": F.regexp_count("unusual", F.lit("[#*$%&|<>]")),
+        "n_capitals": F.regexp_count("unusual", F.lit(r"\p{Lu}")),
+        "n_digits": F.regexp_count("unusual", F.lit("[0-9]")),
+        "n_lines": F.size("lines"),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": let(_suspected_repeats(F.col("words"), F.col("keys")), _repeated_words),
+    }
+    return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _repeated_words(phrases: Column) -> Column:
-    """How many words lie in a phrase that occurs twice. Sorting puts equal phrases side by side."""
+def _phrase_keys(word_hashes: Column) -> Column:
+    """A number for every window of consecutive words: its hash, and in the low bits its start."""
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["phrase"].isin(*(F.get(ordered, place + i)["phrase"] for i in (-1, 1)))
+    def key(hashed: Column, start: Column) -> Column:
+        # Each place in the window contributes other bits of its word's hash, so order matters.
+        for i in range(1, _PHRASE_WORDS):
+            hashed = hashed.bitwiseXOR(F.shiftright(F.get(word_hashes, start + i), 8 * i))
+        return F.shiftleft(hashed, _START_BITS).bitwiseOR(start.cast("long"))
 
-        def positions(entry: Column) -> Column:
-            return F.array(*(entry["start"] + i for i in range(_PHRASE_WORDS)))
+    count = F.greatest(F.size(word_hashes) - _PHRASE_WORDS + 1, F.lit(0))
+    # An array that is known to hold no null is sorted as primitive numbers.
+    return F.transform(F.slice(word_hashes, 1, count), lambda h, i: F.zeroifnull(key(h, i)))
 
-        repeated = F.filter(ordered, has_twin)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeated, positions))))
 
-    placed = F.transform(
-        phrases, lambda phrase, start: F.struct(phrase.alias("phrase"), start.alias("start"))
-    )
-    has_repeats = F.size(F.array_distinct(phrases)) < F.size(phrases)
-    return F.when(has_repeats, let(F.sort_array(placed), covered)).otherwise(0)
+def _suspected_repeats(found: Column, keys: Column) -> Column:
+    """The phrases whose hash occurs twice in the sorted ``keys``, with equal ones side by side.
+
+    Only these few are spelled out. They are in order already unless hashes collide, so sorting them
+    takes one pass even in a text that is all repeats.
+    """
+
+    def shares_hash(key: Column, place: Column) -> Column:
+        before, after = (key.bitwiseXOR(F.get(keys, place + i)) for i in (-1, 1))
+        return (F.shiftright(before, _START_BITS) == 0) | (F.shiftright(after, _START_BITS) == 0)
+
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        phrase = F.concat_ws(" ", *(F.get(found, start + i) for i in range(_PHRASE_WORDS)))
+        hashed = F.shiftright(key, _START_BITS)
+        return F.struct(hashed.alias("hash"), phrase.alias("phrase"), start.alias("start"))
+
+    return F.sort_array(F.transform(F.filter(keys, shares_hash), spelled))
+
+
+def _repeated_words(suspects: Column) -> Column:
+    """How many words lie in a phrase that occurs twice. The texts decide, not their hashes."""
+
+    def has_twin(entry: Column, place: Column) -> Column:
+        before, after = (F.get(suspects, place + i)["phrase"] for i in (-1, 1))
+        return (entry["phrase"] == before) | (entry["phrase"] == after)
+
+    def positions(entry: Column) -> Column:
+        return F.array(*(entry["start"] + i for i in range(_PHRASE_WORDS)))
+
+    repeated = F.filter(suspects, has_twin)
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, positions))))

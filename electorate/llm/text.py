@@ -16,8 +16,8 @@ def text_of(column: str) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The words of ``text``, in order."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The words of ``text``, in order. Splitting at spaces is faster than matching ``WORD``."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def lower_ascii(text: Column) -> Column:

@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 DOCUMENTS = "doc_id LONG, text STRING, source STRING"
 
 # Names that the operators use for columns of their own.
-CLASHING = "row salt draw size copies place findings blob_id fingerprint n_words task slot".split()
+CLASHING = (
+    "row salt draw size copies place findings blob_id fingerprint n_words words keys task slot"
+).split()
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

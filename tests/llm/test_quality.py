@@ -51,6 +51,13 @@ def test_measurements_equal_brute_force(spark, output_dir):
     assert rows(found) == [(n, *plain_measurements(text or "")) for n, text in enumerate(texts)]
 
 
+def test_phrases_that_only_share_a_hash_are_no_repeats(spark, output_dir):
+    # Among this many distinct phrases, about 30 pairs collide in 32 bits.
+    distinct = " ".join(f"w{n}" for n in range(500_000))
+    found = quality.rule_ledger(documents(spark, [distinct, f"{distinct} w7 w8 w9"]), output_dir)
+    assert rows(found.select("doc_id", "n_repeat_words")) == [(0, 0), (1, 6)]
+
+
 def test_each_rule_sets_its_own_bit_and_spares_texts_on_its_limit(ledger):
     bits = [failed for _, failed in rows(ledger.select("doc_id", "failed_rules"))]
     assert bits == [*(1 << bit for bit in range(len(quality.RULES))), 0, 0, 0, 0b1001]
@@ -71,7 +78,7 @@ def test_filter_keeps_whole_rows_without_python_or_shuffle(spark):
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert rows(kept) == rows(docs.where("length(text) > 0"))
     assert not re.search("Python|Arrow|Exchange", plan)
-    assert plan.count("sort_array") == 1
+    assert plan.count("xxhash64") == plan.count("array_remove") == plan.count("flatten") == 1
 
 
 def test_verdicts_agree_with_the_sample_labels(spark):
