@@ -7,6 +7,7 @@ findings back to every path that holds the blob. The ledger keeps positions, nev
 
 import hashlib
 import re
+from codecs import BOM_UTF32_BE
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from electorate.llm.batches import map_records
 from electorate.llm.tables import look_up
-from electorate.llm.text import text_of
+from electorate.llm.text import let, text_of
 from electorate.session import materialize
 from electorate.sinks.versioned_table import VersionedTable
 
@@ -122,7 +123,8 @@ def redact_secrets(
     """All rows and columns of ``docs``, with ``mark`` in place of what ``scan_versions`` finds.
 
     Findings that overlap get one mark. Rows without any stay as they are, null texts included. In
-    the others ``n_chars``, if there is such a column, follows the new text.
+    the others, bytes that aren't UTF-8 become U+FFFD, and ``n_chars``, if there is such a column,
+    follows the new text.
     """
     texts = docs.select(F.struct("doc_id").alias("path"), text_of("text").alias("text"))
     paths = texts.select("path", _blob_id())
@@ -134,7 +136,7 @@ def redact_secrets(
         redacted = redacted.withField("n_chars", length)
     return (
         look_up(rows, findings, "blob_id", spread_by="doc_id")
-        .withColumn("text", _without_findings(F.col("row.text"), mark))
+        .withColumn("text", _without_findings(text_of("row.text"), mark))
         .select(F.when(F.isnull("findings"), F.col("row")).otherwise(redacted).alias("row"))
         .select("row.*")
     )
@@ -183,19 +185,20 @@ def _scan(rules: Sequence[SecretRule], blobs: Iterator[tuple]) -> Iterator[tuple
 
 
 def _without_findings(text: Column, mark: str) -> Column:
-    """Join the stretches between the ``findings``, which are ordered by start."""
+    """Join the stretches between the ``findings``, which are ordered by start, in linear time.
 
-    def stretch(start: Column, end: Column) -> Column:
-        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
+    With starts and ends sorted apart, text is left wherever a start doesn't precede the end before.
+    """
+    ends = F.array_prepend(F.sort_array("findings.end"), 0)
+    starts = F.array_append("findings.start", F.length(text).cast("long"))
 
-    def step(done: Column, finding: Column) -> Column:
-        marked = F.concat(done["text"], stretch(done["end"], finding["start"]), F.lit(mark))
-        return F.struct(
-            F.when(finding["start"] >= done["end"], marked).otherwise(done["text"]).alias("text"),
-            F.greatest(done["end"], finding["end"]).alias("end"),
-        )
+    def between(wide: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            cut = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+            # Decoding drops one leading byte order mark, which must not be the text's own.
+            return F.when(start <= end, F.decode(F.concat(F.lit(BOM_UTF32_BE), cut), "UTF-32"))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], stretch(done["end"], F.length(text)))
+        return F.array_join(F.zip_with(ends, starts, stretch), mark)
 
-    return F.aggregate("findings", F.expr("named_struct('text', '', 'end', 0L)"), step, finish)
+    # At four bytes per code point, a position is found without counting from the beginning.
+    return F.when(F.isnotnull("findings"), let(F.encode(text, "UTF-32"), between))
