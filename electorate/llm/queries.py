@@ -2,6 +2,7 @@
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import replace
 from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
@@ -60,11 +61,14 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every document's secrets as ``kind:start:end``, with counts and a digest of the base kinds.
 
+    A base finding is its whole match, so that of an assignment starts at the name.
     With the ``output_dir`` of an earlier call, only new texts are scanned.
     """
     ledger = f"{output_folder(spark, output_dir)}/secret_ledger"
-    scanned = secret_scan.scan_versions(read_table(spark, data_dir, "documents"), ledger)
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    rules = [replace(rule, whole_match=rule.kind in base_kinds) for rule in secret_scan.RULES]
+    docs = read_table(spark, data_dir, "documents")
+    scanned = secret_scan.scan_versions(docs, ledger, rules=rules)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))

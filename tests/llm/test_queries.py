@@ -41,13 +41,25 @@ def test_digest_columns_of_a_tiny_corpus(spark, output_dir):
     # The password is made up for the test.
     docs = documents(spark, [None, "password=" + "a" * 24])
     docs.write.parquet(table_path(output_dir, "documents"))
-    (digest,) = spark.sql("SELECT sha2('assign:9:33,hex:9:33', 256)").first()
+    (digest,) = spark.sql("SELECT sha2('assign:0:33,hex:9:33', 256)").first()
     assert rows(queries.secret_findings(spark, output_dir))[1][:5] == (1, 1, 0, 1, digest)
     assert rows(queries.near_duplicates(spark, output_dir))[0] == (0, "0" * 16, 0)
     only_end_id = (0, 0, 1, zlib.crc32(b"\x01\0\0\0"), 1, 0)
     assert rows(queries.packed_pieces(spark, output_dir))[0][:6] == only_end_id
 
 
+def test_an_assignment_is_reported_whole_if_its_value_is_long_enough(spark, output_dir):
+    # The credentials are made up for the test.
+    docs = documents(spark, ["😀 API_Key : 'sixsix' passwd=five5", "token=AKIA" + "MADEUP00" * 2])
+    docs.write.parquet(table_path(output_dir, "documents"))
+    found = queries.secret_findings(spark, output_dir)
+    assert rows(found.drop("base_sha256")) == [
+        (0, 1, 0, 0, "assign:2:19"),
+        (1, 1, 1, 0, "assign:0:26,access:6:26"),
+    ]
+    assert found.where("base_sha256 != sha2(spans, 256)").isEmpty()
+
+
 def test_shards_hold_every_packed_piece(spark, output_dir):
     folder = sample_tables("sf0.001")
     index = queries.training_shards(spark, folder, output_dir)
