@@ -126,3 +126,10 @@ def test_prefilters_pass_every_wanted_key(spark, prefilter, step, most_passed):
     passed = table.where(prefilter(wanted, "key"))
     assert wanted.subtract(passed).isEmpty()
     assert passed.count() <= most_passed * 100_000
+
+
+def test_the_filter_for_scattered_keys_is_small_enough_to_be_compiled(spark):
+    table = spark.range(100_000)
+    plan = table.where(near_keys(table.where("id % 97 = 0"), "id"))._jdf.queryExecution()
+    debug = spark._jvm.org.apache.spark.sql.execution.debug.package
+    assert debug.codegenStringSeq(plan.executedPlan()).head()._3().maxMethodCodeSize() < 4_000
