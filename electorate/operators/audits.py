@@ -14,18 +14,18 @@ from electorate.operators.activity import (
     sum_activity,
     timed_revisions,
     with_article_flag,
-    with_namespace,
 )
 from electorate.operators.eligibility import COUNTER, counter_suffices, judge
 from electorate.operators.ordering import with_range_blocks, with_running_max
 from electorate.policy import Policy
+from electorate.session import materialize
 from electorate.sources.extract import EditLog
 
 # The checks of each table: how many copies of a row offend, given what ``find_violations`` adds.
 CHECKS = {
     "revisions": {
-        "revision_without_page": "int(page_namespace IS NULL)",
-        "revision_without_actor": "int(actor_id IS NULL)",
+        "revision_without_page": "int(rev_page_unknown)",
+        "revision_without_actor": "int(rev_actor_unknown)",
         "revision_after_run": "int(rev_timestamp > run_start)",
     },
     "actors": {"actor_without_account": "int(user_id IS NULL)"},
@@ -43,8 +43,10 @@ CHECKS = {
 
 def find_violations(log: EditLog, as_of: datetime) -> DataFrame:
     """One row per check and offending ``record``, as JSON, with the number of such ``copies``."""
-    actors = log.actors.selectExpr("actor_id AS rev_actor", "actor_id")
-    revisions = log.hot_keys.join(with_namespace(log.revisions, log), actors, "rev_actor", "left")
+    pages = log.wiki_pages.where("page_namespace IS NOT NULL").selectExpr("page_id AS rev_page")
+    actors = log.actors.selectExpr("actor_id AS rev_actor")
+    revisions = _flag_unknown(log.revisions, pages, "rev_page", log)
+    revisions = _flag_unknown(revisions, actors, "rev_actor", log)
     users = log.accounts.select("user_id")
     actor_counts = account_actors(log).groupBy("user_id").agg(F.count("*").alias("actors"))
     examined = {
@@ -145,6 +147,18 @@ def late_edit_audit(log: EditLog) -> DataFrame:
     )
 
 
+def _flag_unknown(revisions: DataFrame, known: DataFrame, key: str, log: EditLog) -> DataFrame:
+    """Add ``KEY_unknown``: whether ``known`` lacks the revision's ``key``.
+
+    The unknown values are written out first: if they prove few, the log is not shuffled.
+    """
+    flag = f"{key}_unknown"
+    unknown = log.stored_revisions.select(key).distinct().join(known, key, "left_anti")
+    unknown = materialize(unknown).withColumn(flag, F.lit(True))
+    flagged = log.hot_keys.join(revisions, unknown, key, "left")
+    return flagged.withColumn(flag, F.isnull(key) | F.isnotnull(flag))
+
+
 def _offenders(rows: DataFrame, table: str, columns: list[str]) -> DataFrame:
     outcomes = [f"'{name}', bigint({copies})" for name, copies in CHECKS[table].items()]
     record = F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
