@@ -41,10 +41,13 @@ def only_articles(revisions: DataFrame, log: EditLog, policy: Policy) -> DataFra
     return log.hot_keys.join(revisions, article_pages(log, policy), "rev_page")
 
 
-def with_article_flag(revisions: DataFrame, log: EditLog, policy: Policy) -> DataFrame:
+def with_article_flag(
+    revisions: DataFrame, log: EditLog, policy: Policy, small_tasks: bool = False
+) -> DataFrame:
     """Add ``is_article``. Revisions of other and of missing pages stay: they give tenure."""
     articles = article_pages(log, policy).withColumn("is_article", F.lit(True))
-    return log.hot_keys.join(revisions, articles, "rev_page", "left").fillna({"is_article": False})
+    flagged = log.hot_keys.join(revisions, articles, "rev_page", "left", small_tasks=small_tasks)
+    return flagged.fillna({"is_article": False})
 
 
 def account_actors(log: EditLog) -> DataFrame:

@@ -46,30 +46,32 @@ def edits_by_author_status(log: EditLog, policy: Policy) -> DataFrame:
     """
     spells = actors_of(merge_periods(exact_periods(log, policy)), log)
     spells = materialize(spells.select("rev_actor", "starts", "ends"))
+    authors = _known_authors(log, policy)
+    revisions = log.hot_keys.join_busy_in_place(timed_revisions(log), authors, "rev_actor", "left")
     # An account's spells are disjoint, and at most ``min_recent_edits`` of them end per window.
     revisions = log.hot_keys.join(
-        timed_revisions(log), spells, "rev_actor", "left", also="starts <= at AND at < ends"
+        revisions, spells, "rev_actor", "left", also="starts <= at AND at < ends"
     )
     status = F.expr("""CASE
         WHEN user_id IS NULL THEN 'no_account'
         WHEN is_bot THEN 'bot'
-        WHEN could_vote THEN 'eligible'
+        WHEN starts IS NOT NULL THEN 'eligible'
         ELSE 'not_eligible' END""")
+    judged = revisions.withColumns({"month": utc_month(F.col("at")), "status": status})
+    # Articles are counted apart: a shuffle by page scatters the edits that sum up by actor.
+    articles = materialize(
+        with_article_flag(judged, log, policy, small_tasks=True)
+        .groupBy("month", "status")
+        .agg(F.count_if("is_article").alias("article_revisions"))
+    )
     return (
-        with_article_flag(revisions, log, policy)
-        .groupBy(
-            "rev_actor",
-            utc_month(F.col("at")).alias("month"),
-            F.isnotnull("starts").alias("could_vote"),
-        )
-        .agg(F.count("*").alias("edits"), F.count_if("is_article").alias("article_edits"))
-        .join(_known_authors(log, policy), "rev_actor", "left")
-        .groupBy("month", status.alias("status"))
-        .agg(
-            F.sum("edits").alias("revision_count"),
-            F.sum("article_edits").alias("article_revisions"),
-            F.count("*").alias("actor_count"),
-        )
+        judged.groupBy("rev_actor", "month", "status")
+        .count()
+        .groupBy("month", "status")
+        .agg(F.sum("count").alias("revision_count"), F.count("*").alias("actor_count"))
+        # An inner join would push a null test into the scan, and parse each time anew there.
+        .join(articles, ["month", "status"], "left")
+        .select("month", "status", "revision_count", "article_revisions", "actor_count")
     )
 
 

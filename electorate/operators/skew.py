@@ -8,6 +8,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from electorate.session import materialize
+
+# How many rows of a large table go to a task that holds them in memory to sort or group them.
+ROWS_PER_TASK = 1_000_000
+# What a key and its values count against the broadcast threshold.
+_BYTES_PER_KEY = 16
 # A key that would fill one task on its own is expected this often in the sample.
 _SAMPLES_PER_TASK = 200
 # A hot key is cut into pieces of at most a quarter of a task's share.
@@ -29,27 +35,79 @@ class HotKeys:
         self._table = table
         self._row_id = row_id
         self._keys = list(keys)
+        self._busy: dict[str, DataFrame] = {}
 
     def join(
-        self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", also: str = "true"
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        key: str,
+        how: str = "inner",
+        also: str = "true",
+        small_tasks: bool = False,
     ) -> DataFrame:
-        """An inner or left join with ``lookup`` on the integer ``key`` and on ``also``."""
+        """An inner or left join with ``lookup`` on the integer ``key`` and on ``also``.
+
+        With ``small_tasks`` a shuffle has ``tasks`` parts, for a next step that holds their rows.
+        """
         lookup = lookup.withColumnRenamed(key, "lookup_key")
-        condition = f"{key} = lookup_key AND {also}"
-        if not will_be_broadcast(lookup) and (salts := self.salts[key]):
+        equal = {key: "lookup_key"}
+        shuffled = not will_be_broadcast(lookup)
+        if shuffled and (salts := self.salts[key]):
             # A hash lets a retried task salt alike. Grouped rows have no id, but are distinct.
             identity = self._row_id if self._row_id in rows.columns else "*"
             salt = f"pmod(hash({identity}), {_salt_count(key, salts)})"
             every_salt = f"explode(sequence(0, {_salt_count('lookup_key', salts)} - 1))"
             rows = rows.withColumn("salt", F.expr(salt))
             lookup = lookup.withColumn("lookup_salt", F.expr(every_salt))
-            condition += " AND salt = lookup_salt"
+            equal["salt"] = "lookup_salt"
+        if shuffled and small_tasks and self.tasks:
+            rows = rows.repartition(self.tasks, *equal)
+            lookup = lookup.repartition(self.tasks, *equal.values())
+        condition = " AND ".join([*(f"{left} = {right}" for left, right in equal.items()), also])
         return rows.join(lookup, F.expr(condition), how).drop("lookup_key", "salt", "lookup_salt")
 
+    def join_busy_in_place(
+        self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
+    ) -> DataFrame:
+        """Like ``join``, for a ``key`` of which a small share of the values holds most rows.
+
+        The part of ``lookup`` for the values in a sample is broadcast, and only the rows of all
+        other values are shuffled. ``lookup`` must have one narrow row per value.
+        """
+        room = _broadcast_threshold(rows) // _BYTES_PER_KEY
+        if will_be_broadcast(lookup) or room < 1 or not self.tasks:
+            return self.join(rows, lookup, key, how)
+        if key not in self._busy:
+            sample = self._table.select(key).sample(min(room / self.size, 1.0), seed=0)
+            self._busy[key] = materialize(sample.distinct())
+        busy = F.broadcast(self._busy[key])
+        theirs = F.broadcast(lookup.join(busy, key, "left_semi"))
+        in_place = rows.join(busy, key, "left_semi").join(theirs, key, how)
+        others = rows.join(busy, key, "left_anti").select(rows.columns)
+        return self.join(others, lookup, key, how).unionByName(in_place)
+
+    @cached_property
+    def size(self) -> int:
+        """The number of rows in the table."""
+        return self._table.count()
+
+    @cached_property
+    def tasks(self) -> int | None:
+        """How many tasks share the table at ``ROWS_PER_TASK``, or ``None`` if one could hold it.
+
+        Adaptive execution sizes tasks by compressed bytes, of which narrow rows take so few that
+        one task gets many millions.
+        """
+        if self.size <= ROWS_PER_TASK:
+            return None
+        cores = self._table.sparkSession.sparkContext.defaultParallelism
+        return max(math.ceil(self.size / ROWS_PER_TASK), cores)
+
     @cached_property
     def salts(self) -> dict[str, dict[int, int]]:
         """Per key column, into how many pieces each hot value is cut: fewer values than tasks."""
-        tasks, size = shuffle_partitions(self._table), max(self._table.count(), 1)
+        tasks, size = max(shuffle_partitions(self._table), self.tasks or 1), max(self.size, 1)
         sampled = min(size, tasks * _SAMPLES_PER_TASK)
         sample = self._table.select(self._keys).sample(sampled / size, seed=0)
         counts = sample.unpivot([], self._keys, "key", "value").groupBy("key", "value").count()
@@ -74,6 +132,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``rows`` divided by ``keys`` among so many ``tasks``, or else as many as Spark sees fit."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare one side of a join so that adaptive execution can split hot keys of the other.
 
@@ -115,5 +178,8 @@ def first_per_group(
 def will_be_broadcast(rows: DataFrame) -> bool:
     """The planner's own size test, which PySpark doesn't expose."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return size <= _broadcast_threshold(rows)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -17,7 +17,7 @@ from electorate.functions.instants import date_literal, epoch_seconds, run_date
 from electorate.operators.activity import daily_slots, edits_of, tally, with_article_flag
 from electorate.operators.eligibility import contenders
 from electorate.operators.ordering import before, so_far
-from electorate.operators.skew import first_per_group
+from electorate.operators.skew import first_per_group, spread
 from electorate.policy import Policy
 from electorate.sources.extract import EditLog
 
@@ -25,15 +25,17 @@ from electorate.sources.extract import EditLog
 _NEVER = epoch_seconds(datetime(9999, 1, 1))
 
 
-def eligible_periods(ledger: DataFrame, policy: Policy, known_at: str = "at") -> DataFrame:
+def eligible_periods(
+    ledger: DataFrame, policy: Policy, known_at: str = "at", tasks: int | None = None
+) -> DataFrame:
     """The periods in which accounts pass the three edit gates, split wherever a count changes.
 
     Each has the ``article_edits`` and ``recent_edits`` that hold throughout it. A ledger row counts
     from the time in its ``known_at`` column. One task sorts an account's rows, so the ledger must
-    limit their number, as those of this module do.
+    limit their number, as those of this module do. The accounts are divided among ``tasks``.
     """
     expires_at = F.greatest(known_at, policy.recent_window.after(F.col("at")))
-    by_account = ledger.repartition("user_id").withColumn("expires_at", expires_at)
+    by_account = spread(ledger, tasks, "user_id").withColumn("expires_at", expires_at)
     events = by_account.select(
         "user_id",
         policy.tenure.after(F.col("at")).alias("tenured_at"),
@@ -55,9 +57,9 @@ def eligible_periods(ledger: DataFrame, policy: Policy, known_at: str = "at") ->
     )
 
 
-def contender_edits(log: EditLog, policy: Policy) -> DataFrame:
+def contender_edits(log: EditLog, policy: Policy, small_tasks: bool = False) -> DataFrame:
     """The edits, with ``is_article``, of the accounts that counter and groups allow to vote."""
-    return with_article_flag(edits_of(contenders(log, policy), log), log, policy)
+    return with_article_flag(edits_of(contenders(log, policy), log), log, policy, small_tasks)
 
 
 def decisive_ledger(log: EditLog, policy: Policy) -> DataFrame:
@@ -70,7 +72,7 @@ def decisive_ledger(log: EditLog, policy: Policy) -> DataFrame:
     span; counts beyond the thresholds are not meaningful.
     """
     earliest = max(policy.min_total_edits, policy.min_recent_edits, 1)
-    edits = contender_edits(log, policy).selectExpr(
+    edits = contender_edits(log, policy, small_tasks=True).selectExpr(
         "user_id",
         "at",
         f"floor(at / {policy.recent_window.shortest_seconds}) AS span",
@@ -79,10 +81,9 @@ def decisive_ledger(log: EditLog, policy: Policy) -> DataFrame:
     )
     groups = ["user_id", "span", "is_article", "direction"]
     needed = f"IF(is_article, IF(direction = 1, {earliest}, {policy.min_recent_edits}), 1)"
+    ranked = first_per_group(edits, groups, [F.expr("at * direction")], earliest)
     return (
-        first_per_group(edits, groups, [F.expr("at * direction")], earliest)
-        .where(f"place <= {needed}")
-        .repartition("user_id")
+        spread(ranked.where(f"place <= {needed}"), log.hot_keys.tasks, "user_id")
         .groupBy("user_id", "at")
         # An edit may have been kept from both directions.
         .agg(
@@ -95,7 +96,7 @@ def decisive_ledger(log: EditLog, policy: Policy) -> DataFrame:
 
 def exact_periods(log: EditLog, policy: Policy) -> DataFrame:
     """The periods of eligibility in epoch seconds."""
-    periods = eligible_periods(decisive_ledger(log, policy), policy)
+    periods = eligible_periods(decisive_ledger(log, policy), policy, tasks=log.hot_keys.tasks)
     return periods.select("user_id", "starts", "ends")
 
 

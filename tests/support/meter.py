@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 class Work:
     read: int = 0
     shuffled: int = 0
+    tasks_per_stage: list[int] = field(default_factory=list)
 
 
 @contextmanager
@@ -30,3 +31,4 @@ def metered(spark: SparkSession) -> Iterator[Work]:
     while (stage := stages.next()).stageId() > last_before:
         work.read += stage.inputRecords()
         work.shuffled += stage.shuffleWriteRecords()
+        work.tasks_per_stage.append(stage.numCompleteTasks())

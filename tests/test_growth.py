@@ -1,16 +1,23 @@
 """Once pages and actors outgrow a broadcast, jobs return the same rows at a bounded cost."""
 
+import math
+
 import pytest
 
+from electorate.operators import skew
 from electorate.plans.catalog import QUERIES
 from electorate.plans.definitions import definition
+from electorate.sources.extract import read_table
 from tests.support.meter import metered
-from tests.support.results import assert_matches_sql
+from tests.support.results import assert_matches_sql, rows
 from tests.support.wiki import AS_OF, SECOND, Wiki, packed
 
 REVISIONS = 60_000
 # Pages and actors exceed this, and a few hundred of their keys don't.
 FEW_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "6k"}
+IN_SMALL_TASKS = [
+    "edits_by_author_status",
+]
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +36,22 @@ def busy_dir(tmp_path_factory):
     return wiki.write(tmp_path_factory.mktemp("busy"))
 
 
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    configure(FEW_BROADCASTS)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10_000)
+
+
+@pytest.fixture
+def tasks(spark, configure, monkeypatch, awkward_dir):
+    """More tasks than Spark would choose, among which the awkward log must be divided."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    size = read_table(spark, awkward_dir, "revisions").count()
+    per_task = size // (spark.sparkContext.defaultParallelism + 10)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", per_task)
+    return math.ceil(size / per_task)
+
+
 def checked_work(spark, name, folder):
     """The work of a query, whose rows must match its definition."""
     with metered(spark) as work:
@@ -39,3 +62,22 @@ def checked_work(spark, name, folder):
 def test_validation_shuffles_keys_and_not_the_log(spark, configure, busy_dir):
     configure(FEW_BROADCASTS)
     assert checked_work(spark, "validate_edit_log", busy_dir).shuffled < 0.5 * REVISIONS
+
+
+@pytest.mark.parametrize("name", IN_SMALL_TASKS)
+def test_the_number_of_tasks_follows_the_size_of_the_log(spark, awkward_dir, tasks, name):
+    work = checked_work(spark, name, awkward_dir)
+    assert sum(count >= tasks for count in work.tasks_per_stage) >= 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_joining_busy_keys_in_place_loses_and_doubles_no_row(spark, as_if_large, how):
+    key = "CASE id % 10 WHEN 0 THEN id WHEN 1 THEN NULL ELSE id % 10 END AS key"
+    table = spark.range(20_000).selectExpr("id", key)
+    lookup = spark.range(3, 15_000).selectExpr("id AS key", "-id AS found")
+    joined = skew.HotKeys(table, "id", ["key"]).join_busy_in_place(table, lookup, "key", how)
+    assert rows(joined) == rows(table.join(lookup, "key", how).select("id", "key", "found"))
+
+
+def test_busy_and_rare_authors_get_their_status(spark, as_if_large, busy_dir):
+    checked_work(spark, "edits_by_author_status", busy_dir)
