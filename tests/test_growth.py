@@ -17,6 +17,7 @@ REVISIONS = 60_000
 FEW_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "6k"}
 IN_SMALL_TASKS = [
     "edits_by_author_status",
+    "last_minute_voters",
 ]
 
 
