@@ -64,14 +64,14 @@ class VersionedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows whose ``sorted_by`` value, or else whose key, occurs in ``wanted``."""
-        parts = self._stored()
-        # A table small enough to be broadcast is read faster than the ranges are found.
-        if self.sorted_by and not all(map(will_be_broadcast, parts)):
-            nearby = near_keys(wanted, self.sorted_by)
-            parts = [part.where(nearby) for part in parts]
         columns = [self.sorted_by] if self.sorted_by else self.key
+        parts = self._stored_near(wanted)
         return self._resolve(*(having_keys(part, wanted, *columns) for part in parts))
 
+    def near(self, wanted: DataFrame) -> DataFrame:
+        """The rows of ``lookup`` and perhaps more, for a caller that joins them with ``wanted``."""
+        return self._resolve(*self._stored_near(wanted))
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         if self.bucketed:
@@ -119,6 +119,14 @@ class VersionedTable:
             changes = changes.withColumn("version", F.col("_metadata.file_path"))
         return [self._load(full, self.schema), changes]
 
+    def _stored_near(self, wanted: DataFrame) -> list[DataFrame]:
+        parts = self._stored()
+        # A table small enough to be broadcast is read faster than the ranges are found.
+        if self.sorted_by and not all(map(will_be_broadcast, parts)):
+            nearby = near_keys(wanted, self.sorted_by)
+            parts = [part.where(nearby) for part in parts]
+        return parts
+
     def _resolve(self, rows: DataFrame, changes: DataFrame | None = None) -> DataFrame:
         if changes is not None:
             untouched = rows.join(changes, list(self.key), "left_anti")

@@ -6,21 +6,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from electorate.folders import exists
 from electorate.functions.packed_time import unpack_time
-from electorate.operators.skew import HotKeys
+from electorate.operators.skew import HotKeys, as_lookup
 from electorate.session import materialize
 from electorate.sinks.versioned_table import VersionedTable
 from electorate.streaming.batches import process_arrivals
 
 _REVISION = "rev_id BIGINT, rev_page BIGINT, rev_actor BIGINT, edited_at TIMESTAMP"
-_ATTRIBUTED = f"{_REVISION}, user_id BIGINT"
+_SETTLED = f"{_REVISION}, user_id BIGINT, status STRING"
+_ACTOR = "rev_actor BIGINT, user_id BIGINT"
 
 
 @dataclass(frozen=True)
 class _WaitingRoom:
-    """The ``known`` rows of a table, and the revisions ``held`` until their ``key`` is among them.
+    """The ``known`` rows of a table, and other rows ``held`` until their ``key`` is among them.
 
-    Revisions leave in the one batch that brings their key. Nothing is deleted for that: a held row
+    Rows leave in the one batch that brings their key. Nothing is deleted for that: a held row
     whose key is known is spent, and goes with the next compaction.
     """
 
@@ -34,17 +36,33 @@ class _WaitingRoom:
         spark, fold = self.known.spark, self.still_waiting
         return VersionedTable(spark, self.folder, self.schema, fold=fold, sorted_by=self.key)
 
-    def admit(self, revisions: DataFrame, newcomers: DataFrame, label: str) -> DataFrame:
-        """Note the ``newcomers``; return ``revisions`` and those released, with ``is_known``."""
-        released = self.held.lookup(self.known.merge(newcomers, label))
-        due = materialize(released.unionByName(revisions.select(released.columns)))
-        found = materialize(self.known.lookup(due).withColumn("is_known", F.lit(True)))
-        joined = HotKeys(due, "rev_id", [self.key]).join(due, found, self.key, "left")
-        return materialize(joined.fillna({"is_known": False}))
+    def known_for(self, rows: DataFrame) -> DataFrame:
+        """Each ``key`` of ``rows`` once, with what is known of it and ``is_known``."""
+        keys = materialize(rows.select(self.key).distinct())
+        found = self.known.near(keys).withColumn("is_known", F.lit(True))
+        return keys.join(found, self.key, "left").fillna({"is_known": False})
+
+    def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` whose ``key`` is known, with what is known of it, and all the others."""
+        keys, hot_keys = materialize(self.known_for(rows)), self.hot_keys(rows)
+        known = keys.where("is_known").drop("is_known")
+        unknown = materialize(keys.where("NOT is_known").select(self.key))
+        passing = hot_keys.join_busy_in_place(rows, known, self.key)
+        waiting = hot_keys.join_busy_in_place(rows, unknown, self.key)
+        return passing, waiting.unionByName(rows.where(F.isnull(self.key)))
 
     def still_waiting(self, held: DataFrame) -> DataFrame:
         """The rows of ``held`` that are not spent."""
-        return held.join(self.known.lookup(held), self.key, "left_anti")
+        return self.divide(held)[1]
+
+    def released_by(self, newcomers: DataFrame) -> DataFrame:
+        """The held rows that wait for one of the ``newcomers``, joined with it."""
+        nearby = self.held.near(newcomers)
+        return self.hot_keys(nearby).join_busy_in_place(nearby, newcomers, self.key)
+
+    def hot_keys(self, rows: DataFrame) -> HotKeys:
+        """Joins by ``key`` for ``rows`` with the held columns, of which the first is their id."""
+        return HotKeys(rows, self.schema.split()[0], [self.key])
 
 
 def settle_revisions(
@@ -55,38 +73,60 @@ def settle_revisions(
     Each row must be delivered once. Returns all revisions with ``user_id`` and a ``status``. Those
     ``released`` or ``anonymous`` are in the table ``settled``; the others wait for as long as it
     takes, as ``awaits_actor`` or ``awaits_account``.
+
+    An actor waits for its account, and is *ready* once that is known or if it has none. A revision
+    waits only until its actor is ready, so it is written twice at most.
+
+    Raises:
+        ValueError: ``folder`` holds state in which revisions wait for their account themselves.
     """
     spark = revisions.sparkSession
-    for_actor = _room(spark, folder, "actor", "rev_actor BIGINT, user_id BIGINT", _REVISION)
-    for_account = _room(spark, folder, "account", "user_id BIGINT", _ATTRIBUTED)
-    settled = VersionedTable(spark, f"{folder}/settled", f"{_ATTRIBUTED}, status STRING")
+    if exists(spark, f"{folder}/known_actors"):
+        raise ValueError(f"The state in {folder} has an older layout; start in a new folder")
+    for_actor = _room(spark, folder, "ready_actors", _ACTOR, "awaiting_actor", _REVISION)
+    for_account = _room(spark, folder, "known_accounts", "user_id BIGINT", "pending_actors", _ACTOR)
+    settled = VersionedTable(spark, f"{folder}/settled", _SETTLED)
+
+    def admit_authors(batch: DataFrame, label: str) -> DataFrame:
+        """Note the actors and accounts of a batch; return the actors that it makes ready."""
+        new_accounts = for_account.known.merge(batch.where("user_id IS NOT NULL"), label)
+        new_actors = batch.selectExpr("actor_id AS rev_actor", "actor_user AS user_id")
+        new_actors = materialize(new_actors.where("rev_actor IS NOT NULL"))
+        named = new_actors.where("user_id IS NOT NULL")
+        named = materialize(named.join(as_lookup(for_account.known_for(named)), "user_id"))
+        anonymous = new_actors.where("user_id IS NULL")
+        ready = _together(anonymous, named.where("is_known"), for_account.released_by(new_accounts))
+        # A row is stored where it goes before the table that it leaves may be compacted.
+        stored = for_actor.known.merge(ready, label)
+        for_account.held.merge(named.where("NOT is_known"), label)
+        return stored
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        edited_at = unpack_time("rev_timestamp")
-        edits = batch.where("rev_id IS NOT NULL").withColumn("edited_at", edited_at)
-        new_actors = batch.selectExpr("actor_id AS rev_actor", "actor_user AS user_id")
-        by_actor = for_actor.admit(edits, new_actors.where("rev_actor IS NOT NULL"), label)
-        named = by_actor.where("user_id IS NOT NULL")
-        by_account = for_account.admit(named, batch.where("user_id IS NOT NULL"), label)
-        done = by_actor.where("user_id IS NULL").unionByName(by_account).where("is_known")
+        released = for_actor.released_by(admit_authors(batch, label))
+        edits = batch.where("rev_id IS NOT NULL").select(
+            "rev_id", "rev_page", "rev_actor", unpack_time("rev_timestamp").alias("edited_at")
+        )
+        passing, early = for_actor.divide(edits)
         status = F.expr("IF(user_id IS NULL, 'anonymous', 'released')")
-        # A row is stored where it goes before the table that it leaves may be compacted.
-        settled.merge(done.withColumn("status", status), label)
-        for_account.held.merge(by_account.where("NOT is_known"), label)
-        for_actor.held.merge(by_actor.where("NOT is_known"), label)
+        settled.merge(passing.unionByName(released).withColumn("status", status), label)
+        for_actor.held.merge(early, label)
 
     process_arrivals(_together(revisions, actors, accounts.select("user_id")), folder, apply_batch)
-    waiting = (
-        room.still_waiting(room.held.read()).withColumn("status", F.lit(status))
-        for status, room in {"awaits_actor": for_actor, "awaits_account": for_account}.items()
+    held = for_actor.held.read()
+    pending = materialize(for_account.still_waiting(for_account.held.read()))
+    waiting = for_actor.hot_keys(held).join_busy_in_place(
+        for_actor.still_waiting(held), pending, "rev_actor", "left"
     )
-    return _together(settled.read(), *waiting)
+    awaited = F.expr("IF(user_id IS NULL, 'awaits_actor', 'awaits_account')")
+    return _together(settled.read(), waiting.withColumn("status", awaited))
 
 
-def _room(spark: SparkSession, folder: str, name: str, known: str, held: str) -> _WaitingRoom:
-    key = known.split()[0]
-    table = VersionedTable(spark, f"{folder}/known_{name}s", known, sorted_by=key)
-    return _WaitingRoom(key, table, f"{folder}/awaiting_{name}", held)
+def _room(
+    spark: SparkSession, folder: str, known: str, known_schema: str, held: str, held_schema: str
+) -> _WaitingRoom:
+    key = known_schema.split()[0]
+    table = VersionedTable(spark, f"{folder}/{known}", known_schema, sorted_by=key)
+    return _WaitingRoom(key, table, f"{folder}/{held}", held_schema)
 
 
 def _together(*parts: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Counting the rows that Spark reads and shuffles, from the session's own task records."""
+"""Counting the rows that Spark reads, shuffles and writes, from the session's own task records."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 class Work:
     read: int = 0
     shuffled: int = 0
+    written: int = 0
     tasks_per_stage: list[int] = field(default_factory=list)
 
 
@@ -31,4 +32,5 @@ def metered(spark: SparkSession) -> Iterator[Work]:
     while (stage := stages.next()).stageId() > last_before:
         work.read += stage.inputRecords()
         work.shuffled += stage.shuffleWriteRecords()
+        work.written += stage.outputRecords()
         work.tasks_per_stage.append(stage.numCompleteTasks())

@@ -8,6 +8,8 @@ from electorate.operators import skew
 from electorate.plans.catalog import QUERIES
 from electorate.plans.definitions import definition
 from electorate.sources.extract import read_table
+from electorate.sources.feeds import stream_table
+from electorate.streaming.authors import settle_revisions
 from tests.support.meter import metered
 from tests.support.results import assert_matches_sql, rows
 from tests.support.wiki import AS_OF, SECOND, Wiki, packed
@@ -53,6 +55,18 @@ def tasks(spark, configure, monkeypatch, awkward_dir):
     return math.ceil(size / per_task)
 
 
+@pytest.fixture
+def stream(spark, busy_dir, tmp_path):
+    """Deliver the rows of a table that meet a condition, and open all delivered ones."""
+
+    def deliver(table, condition="true"):
+        folder = str(tmp_path / table)
+        read_table(spark, busy_dir, table).where(condition).write.mode("append").parquet(folder)
+        return stream_table(spark, folder, table)
+
+    return deliver
+
+
 def checked_work(spark, name, folder):
     """The work of a query, whose rows must match its definition."""
     with metered(spark) as work:
@@ -82,3 +96,28 @@ def test_joining_busy_keys_in_place_loses_and_doubles_no_row(spark, as_if_large,
 
 def test_busy_and_rare_authors_get_their_status(spark, as_if_large, busy_dir):
     checked_work(spark, "edits_by_author_status", busy_dir)
+
+
+def test_a_revision_with_a_late_author_is_written_twice_at_most(
+    spark, as_if_large, busy_dir, stream, output_dir
+):
+    early = stream("revisions"), stream("actors", "actor_id > 4"), stream("accounts", "user_id > 8")
+    with metered(spark) as work:
+        settle_revisions(*early, output_dir)
+        late = stream("actors", "actor_id <= 4"), stream("accounts", "user_id <= 8")
+        found = settle_revisions(early[0], *late, output_dir)
+    statement = """
+        SELECT rev_id, actor_user AS user_id, CASE
+            WHEN actor_id IS NULL THEN 'awaits_actor' WHEN actor_user IS NULL THEN 'anonymous'
+            WHEN accounts.user_id IS NULL THEN 'awaits_account' ELSE 'released' END AS status
+        FROM revisions LEFT JOIN actors ON rev_actor = actor_id
+        LEFT JOIN accounts ON actor_user = accounts.user_id"""
+    assert_matches_sql(found.select("rev_id", "user_id", "status"), busy_dir, statement)
+    assert work.written < 2.5 * REVISIONS
+    assert work.shuffled < 1.5 * REVISIONS
+
+
+def test_waiting_revisions_in_the_older_layout_are_refused(stream, tmp_path):
+    (tmp_path / "state" / "known_actors").mkdir(parents=True)
+    with pytest.raises(ValueError, match="older layout"):
+        settle_revisions(*map(stream, ("revisions", "actors", "accounts")), str(tmp_path / "state"))
