@@ -20,6 +20,7 @@ FEW_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "6k"}
 IN_SMALL_TASKS = [
     "edits_by_author_status",
     "last_minute_voters",
+    "time_to_eligibility",
 ]
 
 
