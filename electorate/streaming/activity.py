@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from electorate.functions.instants import run_date
-from electorate.operators.activity import tally
+from electorate.operators.activity import tally, with_article_flag
 from electorate.policy import Policy
 from electorate.session import materialize
 from electorate.sinks.versioned_table import VersionedTable
 from electorate.sources.extract import EditLog
-from electorate.streaming.batches import process_edits
+from electorate.streaming.batches import edits_by, known_actors, process_arrivals
 
 _TOTALS_SCHEMA = "run_day DATE, edits BIGINT, article_edits BIGINT, editors BIGINT"
 _EDITORS_SCHEMA = "run_day DATE, user_id BIGINT"
@@ -31,16 +31,22 @@ def update_daily_totals(
     counted = VersionedTable(spark, f"{folder}/editor_days", _EDITORS_SCHEMA, sorted_by="run_day")
     run_day = run_date(F.col("at"), as_of).alias("run_day")
     sums = [F.sum(name).alias(name) for name in ("edits", "article_edits", "editors")]
-
-    def apply_batch(edits: DataFrame, label: str) -> None:
-        arrived = materialize(tally(edits, run_day, "user_id"))
-        known = counted.lookup(arrived).withColumn("editors", F.lit(0))
-        added = materialize(arrived.join(known, _EDITOR_DAY, "left").fillna({"editors": 1}))
-        stored = totals.lookup(arrived)
+    actors = known_actors(log)
+
+    def apply_batch(batch: DataFrame, label: str) -> None:
+        arrived = log.with_revisions(batch)
+        edits = edits_by(actors, arrived)
+        days = materialize(tally(with_article_flag(edits, arrived, policy), run_day))
+        # Editors are found without pages: a shuffle by page scatters the edits of an editor's day.
+        editors = edits.select(run_day, "user_id").distinct()
+        new_editors = materialize(editors.join(counted.lookup(days), _EDITOR_DAY, "left_anti"))
+        gains = new_editors.groupBy("run_day").agg(F.count("*").alias("editors"))
+        added = days.join(gains, "run_day", "left").fillna({"editors": 0})
+        stored = totals.lookup(days)
         both = added.select(stored.columns).union(stored)
         totals.merge(both.groupBy("run_day").agg(*sums), label)
         # Editors are noted last: after a stop in between, the batch finds the same ones new.
-        counted.merge(added.where("editors = 1"), label)
+        counted.merge(new_editors, label)
 
-    process_edits(revisions, log, policy, folder, apply_batch)
+    process_arrivals(revisions, folder, apply_batch)
     return totals.read()

@@ -38,11 +38,20 @@ def process_edits(
     Revisions that reach no account are left out. Each must be delivered once, and not before
     ``log`` knows its actor and its page; ``streaming.authors`` holds back those that come early.
     """
-    actors = materialize(actors_of(log.accounts.select("user_id"), log))
+    actors = known_actors(log)
 
     def attribute(batch: DataFrame, label: str) -> None:
         arrived = log.with_revisions(batch)
-        edits = arrived.hot_keys.join(timed_revisions(arrived), actors, "rev_actor")
-        apply_batch(with_article_flag(edits, arrived, policy), label)
+        apply_batch(with_article_flag(edits_by(actors, arrived), arrived, policy), label)
 
     process_arrivals(revisions, folder, attribute)
+
+
+def known_actors(log: EditLog) -> DataFrame:
+    """The ``rev_actor`` values that reach an account, with ``user_id``, stored for all batches."""
+    return materialize(actors_of(log.accounts.select("user_id"), log))
+
+
+def edits_by(actors: DataFrame, arrived: EditLog) -> DataFrame:
+    """The timed revisions of ``actors``, with ``user_id``. Those of busy ones are not shuffled."""
+    return arrived.hot_keys.join_busy_in_place(timed_revisions(arrived), actors, "rev_actor")

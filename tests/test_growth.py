@@ -4,14 +4,16 @@ import math
 
 import pytest
 
+from electorate import DEFAULT_POLICY, EditLog
 from electorate.operators import skew
 from electorate.plans.catalog import QUERIES
 from electorate.plans.definitions import definition
 from electorate.sources.extract import read_table
 from electorate.sources.feeds import stream_table
+from electorate.streaming.activity import update_daily_totals
 from electorate.streaming.authors import settle_revisions
 from tests.support.meter import metered
-from tests.support.results import assert_matches_sql, rows
+from tests.support.results import assert_matches_sql, defined_rows, rows
 from tests.support.wiki import AS_OF, SECOND, Wiki, packed
 
 REVISIONS = 60_000
@@ -123,3 +125,15 @@ def test_waiting_revisions_in_the_older_layout_are_refused(stream, tmp_path):
     (tmp_path / "state" / "known_actors").mkdir(parents=True)
     with pytest.raises(ValueError, match="older layout"):
         settle_revisions(*map(stream, ("revisions", "actors", "accounts")), str(tmp_path / "state"))
+
+
+def test_daily_totals_shuffle_most_revisions_once(spark, as_if_large, busy_dir, stream, output_dir):
+    revisions, log = stream("revisions"), EditLog.read(spark, busy_dir)
+    with metered(spark) as work:
+        totals = update_daily_totals(revisions, log, output_dir, AS_OF, DEFAULT_POLICY)
+    selection = """
+        SELECT (edited_at + INTERVAL '18:17:59')::DATE, count(*), count(*) FILTER (is_article),
+            count(DISTINCT user_id)
+        FROM defined GROUP BY 1"""
+    assert rows(totals) == defined_rows(busy_dir, "attribute_edits", selection)
+    assert work.shuffled < 1.3 * REVISIONS
