@@ -40,7 +40,7 @@ def yearly_examples(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
     last = f"floor(({now} - starts) / {_YEAR})"
     next_year = F.lag("years_back").over(Window.partitionBy("user_id").orderBy("years_back"))
     voters = (
-        eligible_periods(ledger, policy)
+        eligible_periods(ledger, policy, tasks=log.hot_keys.tasks)
         .withColumn(
             "years_back", F.expr(f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL))")
         )

@@ -101,10 +101,12 @@ def statistics_history(log: EditLog, as_of: datetime, policy: Policy) -> DataFra
 def calendar_rule_gap(log: EditLog, as_of: datetime, fixed: Policy, calendar: Policy) -> DataFrame:
     """Per date, the voters under each of two policies that differ only in their spans."""
     ledger = materialize(daily_ledger(log, as_of, fixed))
-    fixed_spells, calendar_spells = (
-        materialize(merge_periods(as_run_dates(eligible_periods(ledger, policy), as_of)))
-        for policy in (fixed, calendar)
-    )
+
+    def spells_under(policy: Policy) -> DataFrame:
+        periods = eligible_periods(ledger, policy, tasks=log.hot_keys.tasks)
+        return materialize(merge_periods(as_run_dates(periods, as_of)))
+
+    fixed_spells, calendar_spells = spells_under(fixed), spells_under(calendar)
     spells = {
         "cnt_fixed": fixed_spells,
         "cnt_calendar": calendar_spells,

@@ -102,7 +102,7 @@ def exact_periods(log: EditLog, policy: Policy) -> DataFrame:
 
 def daily_ledger(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
     """A ledger of contenders that is exact at every daily run: two rows per day at most."""
-    return tally(contender_edits(log, policy), "user_id", *daily_slots(as_of))
+    return tally(contender_edits(log, policy, small_tasks=True), "user_id", *daily_slots(as_of))
 
 
 def as_run_dates(periods: DataFrame, as_of: datetime) -> DataFrame:
@@ -113,7 +113,8 @@ def as_run_dates(periods: DataFrame, as_of: datetime) -> DataFrame:
 
 def daily_periods(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
     """The periods of eligibility as run dates, with the counts that those runs find."""
-    return as_run_dates(eligible_periods(daily_ledger(log, as_of, policy), policy), as_of)
+    ledger = daily_ledger(log, as_of, policy)
+    return as_run_dates(eligible_periods(ledger, policy, tasks=log.hot_keys.tasks), as_of)
 
 
 def merge_periods(periods: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ IN_SMALL_TASKS = [
     "last_minute_voters",
     "time_to_eligibility",
     "eligibility_spells",
+    "catch_up_missed_runs",
 ]
 
 
