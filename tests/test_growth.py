@@ -138,3 +138,9 @@ def test_daily_totals_shuffle_most_revisions_once(spark, as_if_large, busy_dir,
         FROM defined GROUP BY 1"""
     assert rows(totals) == defined_rows(busy_dir, "attribute_edits", selection)
     assert work.shuffled < 1.3 * REVISIONS
+
+
+def test_the_forecast_recomputes_its_history_in_small_tasks(spark, awkward_dir, tasks):
+    with metered(spark) as work:
+        assert rows(QUERIES["cohort_size_forecast"](spark, awkward_dir))
+    assert sum(count >= tasks for count in work.tasks_per_stage) >= 2
