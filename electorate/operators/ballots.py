@@ -12,7 +12,7 @@ from electorate.functions.packed_time import try_unpack_time
 from electorate.operators.distribution import VALUE_BLOCK_BITS
 from electorate.operators.eligibility import counter_suffices, with_bot_flag
 from electorate.operators.ordering import BLOCK, so_far, with_running_sums
-from electorate.operators.skew import HotKeys, as_lookup
+from electorate.operators.skew import HotKeys, as_lookup, spread
 from electorate.operators.spells import decisive_ledger, eligible_periods, merge_periods
 from electorate.policy import Policy
 from electorate.session import materialize
@@ -111,16 +111,17 @@ def _careers(log: EditLog, policy: Policy) -> DataFrame:
 
     At most ``min_recent_edits`` spells end per recent window, so the list is short.
     """
-    ledger = materialize(decisive_ledger(log, policy))
+    ledger, tasks = materialize(decisive_ledger(log, policy)), log.hot_keys.tasks
     total = F.sum("article_edits").over(so_far(Window.partitionBy("user_id").orderBy("at")))
     milestones = (
-        ledger.withColumn("enough_at", F.when(total >= policy.min_total_edits, F.col("at")))
+        spread(ledger, tasks, "user_id")
+        .withColumn("enough_at", F.when(total >= policy.min_total_edits, F.col("at")))
         .groupBy("user_id")
         .agg(F.min("at").alias("first_at"), F.min("enough_at").alias("lifetime_at"))
         .withColumn("tenured_at", policy.tenure.after(F.col("first_at")))
     )
     spells = (
-        merge_periods(eligible_periods(ledger, policy))
+        merge_periods(eligible_periods(ledger, policy, tasks=tasks))
         .groupBy("user_id")
         .agg(F.collect_list(F.struct("starts", "ends")).alias("spells"))
     )

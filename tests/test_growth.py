@@ -26,6 +26,7 @@ IN_SMALL_TASKS = [
     "eligibility_spells",
     "catch_up_missed_runs",
     "eligibility_history",
+    "vote_turnout",
 ]
 
 
