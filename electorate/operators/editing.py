@@ -25,7 +25,8 @@ def attribute_edits(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
     """Each revision of a known account, with its namespace and its side of both cutoffs."""
     instant = seconds_literal(as_of)
     is_article = F.isnotnull("page_namespace") & F.col("page_namespace").isin(*policy.namespaces)
-    edits = log.hot_keys.join(timed_revisions(log), _known_authors(log, policy), "rev_actor")
+    authors = _known_authors(log, policy)
+    edits = log.hot_keys.join_busy_in_place(timed_revisions(log), authors, "rev_actor")
     return with_namespace(edits, log).select(
         "rev_id",
         "user_id",

@@ -146,3 +146,7 @@ def test_the_forecast_recomputes_its_history_in_small_tasks(spark, awkward_dir,
     with metered(spark) as work:
         assert rows(QUERIES["cohort_size_forecast"](spark, awkward_dir))
     assert sum(count >= tasks for count in work.tasks_per_stage) >= 2
+
+
+def test_attribution_shuffles_most_revisions_once(spark, as_if_large, busy_dir):
+    assert checked_work(spark, "attribute_edits", busy_dir).shuffled < 1.3 * REVISIONS
