@@ -27,6 +27,7 @@ IN_SMALL_TASKS = [
     "catch_up_missed_runs",
     "eligibility_history",
     "vote_turnout",
+    "ballot_check",
 ]
 
 
