@@ -11,7 +11,10 @@ from electorate.functions.packed_time import is_malformed_time
 from electorate.operators.activity import (
     account_actors,
     edit_totals,
+    edits_of,
+    is_recent,
     sum_activity,
+    tally,
     timed_revisions,
     with_article_flag,
 )
@@ -99,15 +102,25 @@ def counter_drift(log: EditLog, policy: Policy) -> DataFrame:
 def repeated_edit_impact(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
     """The accounts with edits that share page and second, judged with and without the surplus."""
     instant = seconds_literal(as_of)
-    sets_of_copies = (
-        log.hot_keys.join(timed_revisions(log), account_actors(log), "rev_actor")
-        .groupBy("user_id", "rev_page", "at")
-        .agg(F.count("*").alias("copies"))
+    edits = log.hot_keys.join_busy_in_place(timed_revisions(log), account_actors(log), "rev_actor")
+    sets_of_copies = log.hot_keys.repeated(edits, "rev_page", "user_id", "at")
+    deductions = materialize(
+        with_article_flag(sets_of_copies, log, policy).selectExpr(
+            "user_id",
+            "at",
+            "at AS last_at",
+            "1 - copies AS edits",
+            "IF(is_article, 1 - copies, 0) AS article_edits",
+            "false AS as_logged",
+        )
     )
+    their_edits = edits_of(deductions.select("user_id").distinct(), log)
+    flagged = with_article_flag(their_edits, log, policy, small_tasks=True)
     ledger = (
-        with_article_flag(sets_of_copies, log, policy)
-        .selectExpr("*", "stack(2, true, copies, false, 1L) AS (as_logged, edits)")
-        .selectExpr("*", "at AS last_at", "IF(is_article, edits, 0) AS article_edits")
+        tally(flagged, "user_id", is_recent(instant, policy))
+        .withColumn("as_logged", F.explode(F.lit([True, False])))
+        .select(deductions.columns)
+        .union(deductions)
     )
 
     def surplus(column: str) -> Column:

@@ -87,6 +87,25 @@ class HotKeys:
         others = rows.join(busy, key, "left_anti").select(rows.columns)
         return self.join(others, lookup, key, how).unionByName(in_place)
 
+    def repeated(self, rows: DataFrame, key: str, *others: str) -> DataFrame:
+        """The values of ``key`` and ``others`` that several ``rows`` share, with their ``copies``.
+
+        Nearly every row is a group of its own, so a large table is counted in small tasks first.
+        The rows of a hot ``key`` are salted for that, and all of their counts go on to be summed.
+        """
+        columns, copies = [key, *others], F.sum("copies").alias("copies")
+        rows = rows.withColumn("copies", F.lit(1))
+        if self.tasks:
+            pieces = _salt_count(key, self.salts[key]) if self.salts[key] else "1"
+            rows = (
+                rows.withColumn("salt", F.expr(f"pmod(hash({self._row_id}), {pieces})"))
+                .repartition(self.tasks, *columns, "salt")
+                .groupBy(*columns, "salt")
+                .agg(F.count("*").alias("copies"))
+                .where(f"copies > 1 OR {pieces} > 1")
+            )
+        return rows.groupBy(*columns).agg(copies).where("copies > 1")
+
     @cached_property
     def size(self) -> int:
         """The number of rows in the table."""

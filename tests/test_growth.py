@@ -28,6 +28,7 @@ IN_SMALL_TASKS = [
     "eligibility_history",
     "vote_turnout",
     "ballot_check",
+    "repeated_edit_impact",
 ]
 
 
@@ -151,3 +152,12 @@ def test_the_forecast_recomputes_its_history_in_small_tasks(spark, awkward_dir,
 
 def test_attribution_shuffles_most_revisions_once(spark, as_if_large, busy_dir):
     assert checked_work(spark, "attribute_edits", busy_dir).shuffled < 1.3 * REVISIONS
+
+
+def test_copies_are_found_even_if_salting_parts_them(spark, as_if_large):
+    table = spark.range(20_000).selectExpr(
+        "id", "IF(id < 10000, -1, id DIV 2) AS key", "IF(id % 100 < 50, id DIV 2, -id) AS value"
+    )
+    expected = table.groupBy("key", "value").count().where("count > 1")
+    repeated = skew.HotKeys(table, "id", ["key"]).repeated(table, "key", "value")
+    assert rows(repeated) == rows(expected)
