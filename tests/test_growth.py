@@ -29,6 +29,7 @@ IN_SMALL_TASKS = [
     "vote_turnout",
     "ballot_check",
     "repeated_edit_impact",
+    "statistics_history",
 ]
 
 
