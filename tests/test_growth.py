@@ -30,6 +30,7 @@ IN_SMALL_TASKS = [
     "ballot_check",
     "repeated_edit_impact",
     "statistics_history",
+    "cohort_retention",
 ]
 
 
