@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from electorate import DEFAULT_POLICY, EditLog
+from electorate import DEFAULT_POLICY, EditLog, cohort
 from electorate.operators import skew
 from electorate.plans.catalog import QUERIES
 from electorate.plans.definitions import definition
@@ -12,6 +12,7 @@ from electorate.sources.extract import read_table
 from electorate.sources.feeds import stream_table
 from electorate.streaming.activity import update_daily_totals
 from electorate.streaming.authors import settle_revisions
+from electorate.streaming.cohort import update_cohort
 from tests.support.meter import metered
 from tests.support.results import assert_matches_sql, defined_rows, rows
 from tests.support.wiki import AS_OF, SECOND, Wiki, packed
@@ -163,3 +164,11 @@ def test_copies_are_found_even_if_salting_parts_them(spark, as_if_large):
     expected = table.groupBy("key", "value").count().where("count > 1")
     repeated = skew.HotKeys(table, "id", ["key"]).repeated(table, "key", "value")
     assert rows(repeated) == rows(expected)
+
+
+def test_the_cohort_shuffles_most_revisions_once(spark, as_if_large, busy_dir, stream, output_dir):
+    revisions, log = stream("revisions"), EditLog.read(spark, busy_dir)
+    with metered(spark) as work:
+        members = update_cohort(revisions, log, output_dir, AS_OF, DEFAULT_POLICY)
+    assert rows(members) == rows(cohort(log, AS_OF)) != []
+    assert work.shuffled < 1.3 * REVISIONS
