@@ -70,6 +70,19 @@ def edits_of(accounts: DataFrame, log: EditLog) -> DataFrame:
     return log.hot_keys.join(timed_revisions(log), actors, "rev_actor")
 
 
+def by_busy_account(log: EditLog) -> Column:
+    """Whether ``user_id`` has so many edits that they must shrink before they meet in a task."""
+    busy = log.hot_keys.busy_owners(account_actors(log), "rev_actor", "user_id")
+    return F.col("user_id").isin(busy) if busy else F.lit(False)
+
+
+def single_entries(edits: DataFrame) -> DataFrame:
+    """A ledger with one row for each of the ``edits``."""
+    return edits.selectExpr(
+        "user_id", "at", "at AS last_at", "1L AS edits", "bigint(is_article) AS article_edits"
+    )
+
+
 def tally(edits: DataFrame, *keys: Column | str) -> DataFrame:
     """The ledger columns of revisions with ``at`` and ``is_article``, per value of ``keys``."""
     return edits.groupBy(*keys).agg(

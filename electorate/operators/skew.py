@@ -106,6 +106,17 @@ class HotKeys:
             )
         return rows.groupBy(*columns).agg(copies).where("copies > 1")
 
+    def busy_owners(self, owners: DataFrame, key: str, owner: str) -> list[int]:
+        """Each ``owner`` whose values of ``key`` would together fill a quarter of a task.
+
+        They are found in a sample, and there are about four for each task at most.
+        """
+        fraction = min(_SAMPLES_PER_TASK / ROWS_PER_TASK, 1.0)
+        sample = self._table.select(key).sample(fraction, seed=0)
+        counts = owners.join(sample, key).groupBy(owner).count()
+        busy = counts.where(F.col("count") > fraction * ROWS_PER_TASK / _PIECES_PER_TASK)
+        return [value for value, _ in busy.collect()]
+
     @cached_property
     def size(self) -> int:
         """The number of rows in the table."""
@@ -174,22 +185,30 @@ def having_keys(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
 
 
 def first_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    count: int,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` counted from 1.
 
     A hot group is thinned before it meets in one task. Spark does that in the map tasks for counts
-    up to its ``windowGroupLimitThreshold``; for larger ones, salted parts are ranked first.
+    up to its ``windowGroupLimitThreshold``; for larger ones, salted parts are ranked first. So they
+    are if the rankings must be divided among a number of ``tasks``.
     """
 
-    def leading(rows: DataFrame, *salt: Column) -> DataFrame:
+    def leading(rows: DataFrame, *salt: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys, *salt).orderBy(*order))
-        return rows.withColumn("place", place).where(F.col("place") <= count)
+        divided = rows.repartition(tasks, *keys, *salt) if tasks else rows
+        return divided.withColumn("place", place).where(F.col("place") <= count)
 
-    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salts = shuffle_partitions(rows)
+    map_side_limit = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    if tasks or count > int(map_side_limit):
+        salts = tasks or shuffle_partitions(rows)
         while salts > 1:
-            rows = leading(rows, F.pmod(F.hash(*rows.columns), F.lit(salts))).drop("place")
+            salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+            rows = leading(salted, "salt").drop("place", "salt")
             salts //= _RANKING_FAN_IN
     return leading(rows)
 

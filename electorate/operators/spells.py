@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from electorate.functions.instants import date_literal, epoch_seconds, run_date
-from electorate.operators.activity import daily_slots, edits_of, tally, with_article_flag
+from electorate.operators.activity import (
+    by_busy_account,
+    daily_slots,
+    edits_of,
+    single_entries,
+    tally,
+    with_article_flag,
+)
 from electorate.operators.eligibility import contenders
 from electorate.operators.ordering import before, so_far
 from electorate.operators.skew import first_per_group, spread
@@ -65,6 +72,20 @@ def contender_edits(log: EditLog, policy: Policy, small_tasks: bool = False) ->
 def decisive_ledger(log: EditLog, policy: Policy) -> DataFrame:
     """A ledger of contenders that decides the rule exactly at every second.
 
+    In a large log only busy accounts are thinned. The edits of all others are left as they are,
+    so that nothing holds them in memory before the sweep, whose tasks follow the size of the log.
+    """
+    edits = contender_edits(log, policy, small_tasks=True)
+    if not log.hot_keys.tasks:
+        return _thinned(edits, policy)
+    is_busy = by_busy_account(log)
+    thinned = _thinned(edits.where(is_busy), policy, log.hot_keys.tasks)
+    return single_entries(edits.where(~is_busy)).select(thinned.columns).union(thinned)
+
+
+def _thinned(edits: DataFrame, policy: Policy, tasks: int | None = None) -> DataFrame:
+    """A ledger of those ``edits`` that can change a verdict.
+
     Time is cut into spans no longer than the recent window, so every window consists of the end
     of one span and the beginnings of later ones. The gates only ask whether a count reaches its
     threshold. A span's earliest and latest article edits, as many as the thresholds, therefore
@@ -72,7 +93,9 @@ def decisive_ledger(log: EditLog, policy: Policy) -> DataFrame:
     span; counts beyond the thresholds are not meaningful.
     """
     earliest = max(policy.min_total_edits, policy.min_recent_edits, 1)
-    edits = contender_edits(log, policy, small_tasks=True).selectExpr(
+    edits = edits.selectExpr(
+        # With the id, salting parts even the copies of one edit.
+        "rev_id",
         "user_id",
         "at",
         f"floor(at / {policy.recent_window.shortest_seconds}) AS span",
@@ -81,9 +104,9 @@ def decisive_ledger(log: EditLog, policy: Policy) -> DataFrame:
     )
     groups = ["user_id", "span", "is_article", "direction"]
     needed = f"IF(is_article, IF(direction = 1, {earliest}, {policy.min_recent_edits}), 1)"
-    ranked = first_per_group(edits, groups, [F.expr("at * direction")], earliest)
+    ranked = first_per_group(edits, groups, [F.expr("at * direction")], earliest, tasks)
     return (
-        spread(ranked.where(f"place <= {needed}"), log.hot_keys.tasks, "user_id")
+        spread(ranked.where(f"place <= {needed}"), tasks, "user_id")
         .groupBy("user_id", "at")
         # An edit may have been kept from both directions.
         .agg(

@@ -13,6 +13,8 @@ class Work:
     shuffled: int = 0
     written: int = 0
     tasks_per_stage: list[int] = field(default_factory=list)
+    # The shuffled rows that a task receives on average, in the stage where they are most.
+    rows_per_task: float = 0
 
 
 @contextmanager
@@ -34,3 +36,5 @@ def metered(spark: SparkSession) -> Iterator[Work]:
         work.shuffled += stage.shuffleWriteRecords()
         work.written += stage.outputRecords()
         work.tasks_per_stage.append(stage.numCompleteTasks())
+        received = stage.shuffleReadRecords() / max(stage.numCompleteTasks(), 1)
+        work.rows_per_task = max(work.rows_per_task, received)

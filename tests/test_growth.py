@@ -6,6 +6,7 @@ import pytest
 
 from electorate import DEFAULT_POLICY, EditLog, cohort
 from electorate.operators import skew
+from electorate.operators.activity import by_busy_account
 from electorate.plans.catalog import QUERIES
 from electorate.plans.definitions import definition
 from electorate.sources.extract import read_table
@@ -14,7 +15,7 @@ from electorate.streaming.activity import update_daily_totals
 from electorate.streaming.authors import settle_revisions
 from electorate.streaming.cohort import update_cohort
 from tests.support.meter import metered
-from tests.support.results import assert_matches_sql, defined_rows, rows
+from tests.support.results import assert_matches_sql, defined_rows, rows, values
 from tests.support.wiki import AS_OF, SECOND, Wiki, packed
 
 REVISIONS = 60_000
@@ -33,6 +34,10 @@ IN_SMALL_TASKS = [
     "statistics_history",
     "cohort_retention",
 ]
+TASK_ROWS = 4_000
+SMALL_IN_EVERY_STAGE = [
+    "last_minute_voters",
+]
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +56,28 @@ def busy_dir(tmp_path_factory):
     return wiki.write(tmp_path_factory.mktemp("busy"))
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """A made-up wiki of 100 steady editors, and one whose 25 actors make a fifth of all edits."""
+    wiki = Wiki()
+    wiki.tables.clear()
+    wiki.tables["wiki_pages"] = [(page, int(page % 9 == 0)) for page in range(1, 499)]
+    wiki.tables["actors"] = [(actor, min(actor, 100)) for actor in range(125)]
+    wiki.tables["accounts"] = [(user, f"User {user}", 500, None) for user in range(101)]
+    wiki.tables["revisions"] = [
+        (n, n % 499, n % 125, packed(AS_OF - (n - 5) * (1_000 + n % 125 * 20) * SECOND))
+        for n in range(REVISIONS)
+    ]
+    return wiki.write(tmp_path_factory.mktemp("crowded"))
+
+
+@pytest.fixture
+def few_partitions(configure, monkeypatch):
+    """A log that has outgrown the shuffle partitions of its session."""
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", TASK_ROWS)
+
+
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
     configure(FEW_BROADCASTS)
@@ -172,3 +199,13 @@ def test_the_cohort_shuffles_most_revisions_once(spark, as_if_large, busy_dir, s
         members = update_cohort(revisions, log, output_dir, AS_OF, DEFAULT_POLICY)
     assert rows(members) == rows(cohort(log, AS_OF)) != []
     assert work.shuffled < 1.3 * REVISIONS
+
+
+@pytest.mark.parametrize("name", SMALL_IN_EVERY_STAGE)
+def test_no_stage_gathers_the_log_in_a_few_tasks(spark, few_partitions, crowded_dir, name):
+    assert checked_work(spark, name, crowded_dir).rows_per_task < 1.5 * TASK_ROWS
+
+
+def test_an_account_is_busy_by_the_sum_of_its_actors(spark, few_partitions, crowded_dir):
+    log = EditLog.read(spark, crowded_dir)
+    assert values(log.accounts.where(by_busy_account(log))) == [100]
