@@ -41,6 +41,35 @@ def eligible_periods(
     from the time in its ``known_at`` column. One task sorts an account's rows, so the ledger must
     limit their number, as those of this module do. The accounts are divided among ``tasks``.
     """
+    return passing_periods(_sweep(ledger, policy, known_at, tasks), policy)
+
+
+def turning_points(ledger: DataFrame, policy: Policy, tasks: int | None = None) -> DataFrame:
+    """Each account's first event, and the few at which one of its counts crosses a threshold.
+
+    Each ``ends`` at the next of them. Its counts are those at its ``moment``.
+    """
+    total, recent = policy.min_total_edits, policy.min_recent_edits
+    turns = _sweep(ledger, policy, "at", tasks).where(f"""event_no = 1
+        OR (article_edits >= {total}) != (article_edits - article_change >= {total})
+        OR (recent_edits >= {recent}) != (recent_edits - recent_change >= {recent})""")
+    timeline = Window.partitionBy("user_id").orderBy("event_no")
+    return turns.withColumn("ends", F.lead("moment", default=_NEVER).over(timeline))
+
+
+def passing_periods(events: DataFrame, policy: Policy) -> DataFrame:
+    """The periods after those ``events`` that leave their account passing the three edit gates."""
+    # Events that share a second give empty periods, except for the last, which includes them all.
+    return events.selectExpr(
+        "user_id", "greatest(moment, tenured_at) AS starts", "ends", "article_edits", "recent_edits"
+    ).where(
+        f"starts < ends AND article_edits >= {policy.min_total_edits} "
+        f"AND recent_edits >= {policy.min_recent_edits}"
+    )
+
+
+def _sweep(ledger: DataFrame, policy: Policy, known_at: str, tasks: int | None) -> DataFrame:
+    """Each account's events, numbered by ``moment``, with the counts that hold until ``ends``."""
     expires_at = F.greatest(known_at, policy.recent_window.after(F.col("at")))
     by_account = spread(ledger, tasks, "user_id").withColumn("expires_at", expires_at)
     events = by_account.select(
@@ -48,19 +77,17 @@ def eligible_periods(
         policy.tenure.after(F.col("at")).alias("tenured_at"),
         F.expr(f"""stack(2,
             {known_at}, article_edits, article_edits,
-            expires_at, 0L, -article_edits) AS (moment, article_edits, recent_edits)"""),
+            expires_at, 0L, -article_edits) AS (moment, article_change, recent_change)"""),
     )
     timeline = Window.partitionBy("user_id").orderBy("moment")
-    # Events that share a second give empty periods, except for the last, which includes them all.
-    return events.select(
-        "user_id",
-        F.greatest("moment", F.min("tenured_at").over(so_far(timeline))).alias("starts"),
-        F.lead("moment", default=_NEVER).over(timeline).alias("ends"),
-        F.sum("article_edits").over(so_far(timeline)).alias("article_edits"),
-        F.sum("recent_edits").over(so_far(timeline)).alias("recent_edits"),
-    ).where(
-        f"starts < ends AND article_edits >= {policy.min_total_edits} "
-        f"AND recent_edits >= {policy.min_recent_edits}"
+    return events.withColumns(
+        {
+            "event_no": F.row_number().over(timeline),
+            "ends": F.lead("moment", default=_NEVER).over(timeline),
+            "tenured_at": F.min("tenured_at").over(so_far(timeline)),
+            "article_edits": F.sum("article_change").over(so_far(timeline)),
+            "recent_edits": F.sum("recent_change").over(so_far(timeline)),
+        }
     )
 
 
@@ -119,8 +146,8 @@ def _thinned(edits: DataFrame, policy: Policy, tasks: int | None = None) -> Data
 
 def exact_periods(log: EditLog, policy: Policy) -> DataFrame:
     """The periods of eligibility in epoch seconds."""
-    periods = eligible_periods(decisive_ledger(log, policy), policy, tasks=log.hot_keys.tasks)
-    return periods.select("user_id", "starts", "ends")
+    turns = turning_points(decisive_ledger(log, policy), policy, log.hot_keys.tasks)
+    return passing_periods(turns, policy).select("user_id", "starts", "ends")
 
 
 def daily_ledger(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from electorate import DEFAULT_POLICY, EditLog, cohort
-from electorate.operators import skew
+from electorate.operators import skew, spells
 from electorate.operators.activity import by_busy_account
 from electorate.plans.catalog import QUERIES
 from electorate.plans.definitions import definition
@@ -37,6 +37,7 @@ IN_SMALL_TASKS = [
 TASK_ROWS = 4_000
 SMALL_IN_EVERY_STAGE = [
     "last_minute_voters",
+    "time_to_eligibility",
 ]
 
 
@@ -209,3 +210,8 @@ def test_no_stage_gathers_the_log_in_a_few_tasks(spark, few_partitions, crowded_
 def test_an_account_is_busy_by_the_sum_of_its_actors(spark, few_partitions, crowded_dir):
     log = EditLog.read(spark, crowded_dir)
     assert values(log.accounts.where(by_busy_account(log))) == [100]
+
+
+def test_a_steady_editor_has_one_period_and_not_one_per_edit(spark, few_partitions, crowded_dir):
+    periods = spells.exact_periods(EditLog.read(spark, crowded_dir), DEFAULT_POLICY)
+    assert values(periods.where("user_id < 100")) == list(range(100))
