@@ -93,6 +93,13 @@ def tally(edits: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def merge_entries(ledger: DataFrame, *keys: Column | str) -> DataFrame:
+    """A ledger with its rows summed into one per value of ``keys``."""
+    sums = (F.sum(name).alias(name) for name in ("edits", "article_edits"))
+    extremes = F.min("at").alias("at"), F.max("last_at").alias("last_at")
+    return ledger.groupBy(*keys).agg(*extremes, *sums)
+
+
 def coarse_ledger(log: EditLog, policy: Policy, *slots: Column) -> DataFrame:
     """A ledger with a few ``slots`` of time for each actor.
 

@@ -18,6 +18,7 @@ from electorate.operators.activity import (
     by_busy_account,
     daily_slots,
     edits_of,
+    merge_entries,
     single_entries,
     tally,
     with_article_flag,
@@ -151,8 +152,18 @@ def exact_periods(log: EditLog, policy: Policy) -> DataFrame:
 
 
 def daily_ledger(log: EditLog, as_of: datetime, policy: Policy) -> DataFrame:
-    """A ledger of contenders that is exact at every daily run: two rows per day at most."""
-    return tally(contender_edits(log, policy, small_tasks=True), "user_id", *daily_slots(as_of))
+    """A ledger of contenders that is exact at every daily run: two rows per day at most.
+
+    Few edits of most accounts share a day, so the sums take nearly as much memory as the edits.
+    A large log is therefore summed in the tasks of the sweep, and only busy accounts ahead of them.
+    """
+    edits, keys = contender_edits(log, policy, small_tasks=True), ("user_id", *daily_slots(as_of))
+    if not log.hot_keys.tasks:
+        return tally(edits, *keys)
+    is_busy = by_busy_account(log)
+    entries = single_entries(edits.where(~is_busy))
+    summed = tally(edits.where(is_busy), *keys).select(entries.columns)
+    return merge_entries(spread(entries.union(summed), log.hot_keys.tasks, "user_id"), *keys)
 
 
 def as_run_dates(periods: DataFrame, as_of: datetime) -> DataFrame:

@@ -215,3 +215,17 @@ def test_an_account_is_busy_by_the_sum_of_its_actors(spark, few_partitions, crow
 def test_a_steady_editor_has_one_period_and_not_one_per_edit(spark, few_partitions, crowded_dir):
     periods = spells.exact_periods(EditLog.read(spark, crowded_dir), DEFAULT_POLICY)
     assert values(periods.where("user_id < 100")) == list(range(100))
+
+
+def test_no_stage_of_the_daily_sweep_gathers_the_log(spark, few_partitions, crowded_dir):
+    with metered(spark) as work:
+        assert rows(spells.daily_periods(EditLog.read(spark, crowded_dir), AS_OF, DEFAULT_POLICY))
+    assert work.rows_per_task < 1.5 * TASK_ROWS
+
+
+def test_the_forecast_shuffles_most_revisions_once(spark, few_partitions, crowded_dir):
+    with metered(spark) as work:
+        actual = rows(QUERIES["cohort_size_forecast"](spark, crowded_dir).select("date", "actual"))
+    history = defined_rows(crowded_dir, "eligibility_history", "SELECT date, cnt FROM defined")
+    assert actual == history[-90:]
+    assert work.shuffled < 1.5 * REVISIONS
