@@ -4,16 +4,21 @@ An account is judged when the vote opened, by its edits up to then and by today'
 and namespaces. The log is reduced to one row per account first, so it never meets the ballots.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from electorate.functions.instants import utc_year, zoneless_as_utc
 from electorate.functions.packed_time import try_unpack_time
 from electorate.operators.distribution import VALUE_BLOCK_BITS
 from electorate.operators.eligibility import counter_suffices, with_bot_flag
-from electorate.operators.ordering import BLOCK, so_far, with_running_sums
-from electorate.operators.skew import HotKeys, as_lookup, spread
-from electorate.operators.spells import decisive_ledger, eligible_periods, merge_periods
+from electorate.operators.ordering import BLOCK, with_running_sums
+from electorate.operators.skew import HotKeys, as_lookup
+from electorate.operators.spells import (
+    decisive_ledger,
+    merge_periods,
+    passing_periods,
+    turning_points,
+)
 from electorate.policy import Policy
 from electorate.session import materialize
 from electorate.sources.extract import EditLog
@@ -111,17 +116,15 @@ def _careers(log: EditLog, policy: Policy) -> DataFrame:
 
     At most ``min_recent_edits`` spells end per recent window, so the list is short.
     """
-    ledger, tasks = materialize(decisive_ledger(log, policy)), log.hot_keys.tasks
-    total = F.sum("article_edits").over(so_far(Window.partitionBy("user_id").orderBy("at")))
-    milestones = (
-        spread(ledger, tasks, "user_id")
-        .withColumn("enough_at", F.when(total >= policy.min_total_edits, F.col("at")))
-        .groupBy("user_id")
-        .agg(F.min("at").alias("first_at"), F.min("enough_at").alias("lifetime_at"))
-        .withColumn("tenured_at", policy.tenure.after(F.col("first_at")))
+    turns = materialize(turning_points(decisive_ledger(log, policy), policy, log.hot_keys.tasks))
+    enough_at = F.when(F.col("article_edits") >= policy.min_total_edits, F.col("moment"))
+    milestones = turns.groupBy("user_id").agg(
+        F.min("moment").alias("first_at"),
+        F.min(enough_at).alias("lifetime_at"),
+        F.min("tenured_at").alias("tenured_at"),
     )
     spells = (
-        merge_periods(eligible_periods(ledger, policy, tasks=tasks))
+        merge_periods(passing_periods(turns, policy))
         .groupBy("user_id")
         .agg(F.collect_list(F.struct("starts", "ends")).alias("spells"))
     )

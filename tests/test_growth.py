@@ -16,7 +16,7 @@ from electorate.streaming.authors import settle_revisions
 from electorate.streaming.cohort import update_cohort
 from tests.support.meter import metered
 from tests.support.results import assert_matches_sql, defined_rows, rows, values
-from tests.support.wiki import AS_OF, SECOND, Wiki, packed
+from tests.support.wiki import AS_OF, ONE_DAY, SECOND, Wiki, packed
 
 REVISIONS = 60_000
 # Pages and actors exceed this, and a few hundred of their keys don't.
@@ -38,6 +38,7 @@ TASK_ROWS = 4_000
 SMALL_IN_EVERY_STAGE = [
     "last_minute_voters",
     "time_to_eligibility",
+    "ballot_check",
 ]
 
 
@@ -69,6 +70,8 @@ def crowded_dir(tmp_path_factory):
         (n, n % 499, n % 125, packed(AS_OF - (n - 5) * (1_000 + n % 125 * 20) * SECOND))
         for n in range(REVISIONS)
     ]
+    wiki.tables["votes"] = [(vote, AS_OF - vote * 90 * ONE_DAY) for vote in range(28)]
+    wiki.tables["ballots"] = [(n, n % 29, n % 103, "yes" if n % 3 else "no") for n in range(2_000)]
     return wiki.write(tmp_path_factory.mktemp("crowded"))
 
 
