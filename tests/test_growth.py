@@ -232,3 +232,7 @@ def test_the_forecast_shuffles_most_revisions_once(spark, few_partitions, crowde
     history = defined_rows(crowded_dir, "eligibility_history", "SELECT date, cnt FROM defined")
     assert actual == history[-90:]
     assert work.shuffled < 1.5 * REVISIONS
+
+
+def test_the_history_shuffles_most_revisions_once(spark, few_partitions, crowded_dir):
+    assert checked_work(spark, "eligibility_history", crowded_dir).shuffled < 1.5 * REVISIONS
