@@ -40,6 +40,7 @@ SMALL_IN_EVERY_STAGE = [
     "time_to_eligibility",
     "ballot_check",
     "statistics_history",
+    "cohort_retention",
 ]
 
 
