@@ -42,11 +42,22 @@ def only_articles(revisions: DataFrame, log: EditLog, policy: Policy) -> DataFra
 
 
 def with_article_flag(
-    revisions: DataFrame, log: EditLog, policy: Policy, small_tasks: bool = False
+    revisions: DataFrame,
+    log: EditLog,
+    policy: Policy,
+    small_tasks: bool = False,
+    busy_in_place: bool = False,
 ) -> DataFrame:
-    """Add ``is_article``. Revisions of other and of missing pages stay: they give tenure."""
+    """Add ``is_article``. Revisions of other and of missing pages stay: they give tenure.
+
+    With ``busy_in_place`` the revisions are read twice, and those of busy pages are not shuffled.
+    """
     articles = article_pages(log, policy).withColumn("is_article", F.lit(True))
-    flagged = log.hot_keys.join(revisions, articles, "rev_page", "left", small_tasks=small_tasks)
+    hot_keys = log.hot_keys
+    if busy_in_place:
+        flagged = hot_keys.join_busy_in_place(revisions, articles, "rev_page", "left")
+    else:
+        flagged = hot_keys.join(revisions, articles, "rev_page", "left", small_tasks=small_tasks)
     return flagged.fillna({"is_article": False})
 
 

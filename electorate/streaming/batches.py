@@ -42,7 +42,8 @@ def process_edits(
 
     def attribute(batch: DataFrame, label: str) -> None:
         arrived = log.with_revisions(batch)
-        apply_batch(with_article_flag(edits_by(actors, arrived), arrived, policy), label)
+        edits = edits_by(actors, arrived)
+        apply_batch(with_article_flag(edits, arrived, policy, busy_in_place=True), label)
 
     process_arrivals(revisions, folder, attribute)
 

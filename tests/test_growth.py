@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from electorate import DEFAULT_POLICY, EditLog, cohort
 from electorate.operators import skew, spells
@@ -238,3 +239,15 @@ def test_the_forecast_shuffles_most_revisions_once(spark, few_partitions, crowde
 
 def test_the_history_shuffles_most_revisions_once(spark, few_partitions, crowded_dir):
     assert checked_work(spark, "eligibility_history", crowded_dir).shuffled < 1.5 * REVISIONS
+
+
+def test_the_cohort_does_not_shuffle_the_edits_of_busy_pages(
+    spark, as_if_large, busy_dir, stream, output_dir
+):
+    page = F.expr("IF(rev_id % 11 = 0, rev_page, rev_id % 11)")
+    revisions, log = stream("revisions").withColumn("rev_page", page), EditLog.read(spark, busy_dir)
+    with metered(spark) as work:
+        members = update_cohort(revisions, log, output_dir, AS_OF, DEFAULT_POLICY)
+    whole = log.with_revisions(log.revisions.withColumn("rev_page", page))
+    assert rows(members) == rows(cohort(whole, AS_OF)) != []
+    assert work.shuffled < 0.5 * REVISIONS
