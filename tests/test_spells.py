@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 
 from electorate import Days, Months, Policy
-from electorate.operators import lifecycle, spells
+from electorate.operators import lifecycle, skew, spells
 from electorate.operators.voter_rolls import voter_rolls
 from tests.support.brute_force import Judge, cutoff
 from tests.support.results import rows, values
@@ -114,3 +114,10 @@ def test_recurring_dates_fall_on_the_last_day_of_shorter_months(spark):
     )
     dates = values(spells.on_recurring_dates(periods, date(2024, 3, 31), 1), "date")
     assert [f"{day:%m-%d}" for day in dates] == ["11-30", "12-31", "01-31", "02-29", "03-31"]
+
+
+@pytest.mark.parametrize("policy", [POLICIES[0], POLICIES[3], POLICIES[5]])
+def test_spells_are_the_same_if_only_busy_accounts_are_thinned(spark, monkeypatch, wiki, policy):
+    expected = rows(spells.eligibility_spells(wiki.log(spark), AS_OF, policy))
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 400)
+    assert rows(spells.eligibility_spells(wiki.log(spark), AS_OF, policy)) == expected
