@@ -76,9 +76,10 @@ def edits_of(accounts: DataFrame, log: EditLog) -> DataFrame:
     """The timed revisions of some accounts, with their ``user_id``.
 
     Their actors are written out first: if they prove few, the log is filtered without a shuffle.
+    Otherwise the join sorts every revision, so its tasks follow the size of the log.
     """
     actors = materialize(actors_of(accounts.select("user_id"), log))
-    return log.hot_keys.join(timed_revisions(log), actors, "rev_actor")
+    return log.hot_keys.join(timed_revisions(log), actors, "rev_actor", small_tasks=True)
 
 
 def by_busy_account(log: EditLog) -> Column:

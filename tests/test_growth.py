@@ -44,6 +44,9 @@ SMALL_IN_EVERY_STAGE = [
     "cohort_retention",
     "eligibility_spells",
 ]
+SMALL_WITHOUT_BROADCASTS = [
+    "eligibility_spells",
+]
 
 
 @pytest.fixture(scope="module")
@@ -252,3 +255,9 @@ def test_the_cohort_does_not_shuffle_the_edits_of_busy_pages(
     whole = log.with_revisions(log.revisions.withColumn("rev_page", page))
     assert rows(members) == rows(cohort(whole, AS_OF)) != []
     assert work.shuffled < 0.5 * REVISIONS
+
+
+@pytest.mark.parametrize("name", SMALL_WITHOUT_BROADCASTS)
+def test_no_shuffled_join_gathers_the_log(spark, configure, few_partitions, crowded_dir, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert checked_work(spark, name, crowded_dir).rows_per_task < 1.5 * TASK_ROWS
