@@ -12,6 +12,8 @@ from electorate.session import materialize
 
 # How many rows of a large table go to a task that holds them in memory to sort or group them.
 ROWS_PER_TASK = 1_000_000
+# A broadcast of so many narrow rows takes about as much memory as such a task.
+ROWS_PER_BROADCAST = 2_000_000
 # What a key and its values count against the broadcast threshold.
 _BYTES_PER_KEY = 16
 # A key that would fill one task on its own is expected this often in the sample.
@@ -52,7 +54,7 @@ class HotKeys:
         """
         lookup = lookup.withColumnRenamed(key, "lookup_key")
         equal = {key: "lookup_key"}
-        shuffled = not will_be_broadcast(lookup)
+        shuffled = not self.may_broadcast(lookup)
         if shuffled and (salts := self.salts[key]):
             # A hash lets a retried task salt alike. Grouped rows have no id, but are distinct.
             identity = self._row_id if self._row_id in rows.columns else "*"
@@ -64,6 +66,8 @@ class HotKeys:
         if shuffled and small_tasks and self.tasks:
             rows = rows.repartition(self.tasks, *equal)
             lookup = lookup.repartition(self.tasks, *equal.values())
+        if shuffled:
+            lookup = without_broadcast(lookup)
         condition = " AND ".join([*(f"{left} = {right}" for left, right in equal.items()), also])
         return rows.join(lookup, F.expr(condition), how).drop("lookup_key", "salt", "lookup_salt")
 
@@ -76,7 +80,7 @@ class HotKeys:
         other values are shuffled. ``lookup`` must have one narrow row per value.
         """
         room = _broadcast_threshold(rows) // _BYTES_PER_KEY
-        if will_be_broadcast(lookup) or room < 1 or not self.tasks:
+        if self.may_broadcast(lookup) or room < 1 or not self.tasks:
             return self.join(rows, lookup, key, how)
         if key not in self._busy:
             sample = self._table.select(key).sample(min(room / self.size, 1.0), seed=0)
@@ -87,6 +91,16 @@ class HotKeys:
         others = rows.join(busy, key, "left_anti").select(rows.columns)
         return self.join(others, lookup, key, how).unionByName(in_place)
 
+    def may_broadcast(self, lookup: DataFrame) -> bool:
+        """Whether ``lookup`` is small enough, in bytes and in rows, for every task to hold it.
+
+        The planner goes by compressed bytes, and ids in order take so few that tens of millions
+        pass. The rows are counted only beside a large table, so that short jobs stay short.
+        """
+        if not will_be_broadcast(lookup):
+            return False
+        return will_be_broadcast(self._table) or lookup.count() <= ROWS_PER_BROADCAST
+
     def repeated(self, rows: DataFrame, key: str, *others: str) -> DataFrame:
         """The values of ``key`` and ``others`` that several ``rows`` share, with their ``copies``.
 
@@ -176,6 +190,11 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def without_broadcast(rows: DataFrame) -> DataFrame:
+    """Prepare one side of a join so that it is shuffled even if it looks small on disk."""
+    return rows.hint("merge") if will_be_broadcast(rows) else rows
+
+
 def having_keys(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """The ``rows`` whose ``key`` occurs in ``wanted``, however often it repeats on either side.
 

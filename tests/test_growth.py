@@ -95,6 +95,15 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 10_000)
 
 
+@pytest.fixture
+def compact_log(spark, configure, crowded_dir):
+    """A log of which all tables but the revisions take few enough bytes to be broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    # Adaptive execution sees uncompressed sizes, by which a really long table would not pass.
+    configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    return EditLog.read(spark, crowded_dir)
+
+
 @pytest.fixture
 def tasks(spark, configure, monkeypatch, awkward_dir):
     """More tasks than Spark would choose, among which the awkward log must be divided."""
@@ -124,6 +133,10 @@ def checked_work(spark, name, folder):
     return work
 
 
+def broadcasts_on(result, key):
+    return f"BroadcastHashJoin [{key}" in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_validation_shuffles_keys_and_not_the_log(spark, configure, busy_dir):
     configure(FEW_BROADCASTS)
     assert checked_work(spark, "validate_edit_log", busy_dir).shuffled < 0.5 * REVISIONS
@@ -261,3 +274,23 @@ def test_the_cohort_does_not_shuffle_the_edits_of_busy_pages(
 def test_no_shuffled_join_gathers_the_log(spark, configure, few_partitions, crowded_dir, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert checked_work(spark, name, crowded_dir).rows_per_task < 1.5 * TASK_ROWS
+
+
+def test_no_shuffled_join_of_the_daily_sweep_gathers_the_log(
+    spark, configure, few_partitions, crowded_dir
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with metered(spark) as work:
+        assert rows(spells.daily_periods(EditLog.read(spark, crowded_dir), AS_OF, DEFAULT_POLICY))
+    assert work.rows_per_task < 1.5 * TASK_ROWS
+
+
+def test_too_many_pages_are_not_broadcast_however_well_they_compress(
+    spark, monkeypatch, compact_log, crowded_dir
+):
+    assert broadcasts_on(spells.contender_edits(compact_log, DEFAULT_POLICY), "rev_page")
+    monkeypatch.setattr(skew, "ROWS_PER_BROADCAST", 200)
+    edits = spells.contender_edits(compact_log, DEFAULT_POLICY)
+    assert not broadcasts_on(edits, "rev_page")
+    assert broadcasts_on(edits, "rev_actor")
+    checked_work(spark, "eligibility_history", crowded_dir)
