@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from electorate.functions.instants import run_date, seconds_literal, utc_date
-from electorate.operators.skew import as_lookup
+from electorate.operators.skew import as_lookup, without_broadcast
 from electorate.policy import Policy
 from electorate.session import materialize
 from electorate.sources.extract import EditLog
@@ -69,7 +69,10 @@ def account_actors(log: EditLog) -> DataFrame:
 
 def actors_of(accounts: DataFrame, log: EditLog) -> DataFrame:
     """The rows of ``accounts``, once for each of their actors, with its ``rev_actor``."""
-    return account_actors(log).join(as_lookup(accounts), "user_id")
+    actors = account_actors(log)
+    if not log.hot_keys.may_broadcast(actors):
+        actors = without_broadcast(actors)
+    return actors.join(as_lookup(accounts), "user_id")
 
 
 def edits_of(accounts: DataFrame, log: EditLog) -> DataFrame:

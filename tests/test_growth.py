@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from electorate import DEFAULT_POLICY, EditLog, cohort
 from electorate.operators import skew, spells
-from electorate.operators.activity import by_busy_account
+from electorate.operators.activity import actors_of, by_busy_account
 from electorate.plans.catalog import QUERIES
 from electorate.plans.definitions import definition
 from electorate.sources.extract import read_table
@@ -46,6 +46,7 @@ SMALL_IN_EVERY_STAGE = [
 ]
 SMALL_WITHOUT_BROADCASTS = [
     "eligibility_spells",
+    "statistics_history",
 ]
 
 
@@ -294,3 +295,12 @@ def test_too_many_pages_are_not_broadcast_however_well_they_compress(
     assert not broadcasts_on(edits, "rev_page")
     assert broadcasts_on(edits, "rev_actor")
     checked_work(spark, "eligibility_history", crowded_dir)
+
+
+def test_too_many_actors_are_not_broadcast_however_well_they_compress(
+    spark, monkeypatch, compact_log, crowded_dir
+):
+    assert broadcasts_on(actors_of(compact_log.accounts, compact_log), "user_id")
+    monkeypatch.setattr(skew, "ROWS_PER_BROADCAST", 100)
+    assert not broadcasts_on(actors_of(compact_log.accounts, compact_log), "user_id")
+    checked_work(spark, "statistics_history", crowded_dir)
