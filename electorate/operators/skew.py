@@ -50,7 +50,7 @@ class HotKeys:
     ) -> DataFrame:
         """An inner or left join with ``lookup`` on the integer ``key`` and on ``also``.
 
-        With ``small_tasks`` a shuffle has ``tasks`` parts, for a next step that holds their rows.
+        With ``small_tasks`` a shuffle has at least ``tasks`` parts, for steps that hold their rows.
         """
         lookup = lookup.withColumnRenamed(key, "lookup_key")
         equal = {key: "lookup_key"}
@@ -64,8 +64,10 @@ class HotKeys:
             lookup = lookup.withColumn("lookup_salt", F.expr(every_salt))
             equal["salt"] = "lookup_salt"
         if shuffled and small_tasks and self.tasks:
-            rows = rows.repartition(self.tasks, *equal)
-            lookup = lookup.repartition(self.tasks, *equal.values())
+            # Spark would raise a lower count itself, and may then shuffle a side twice.
+            parts = max(self.tasks, shuffle_partitions(rows))
+            rows = rows.repartition(parts, *equal)
+            lookup = lookup.repartition(parts, *equal.values())
         if shuffled:
             lookup = without_broadcast(lookup)
         condition = " AND ".join([*(f"{left} = {right}" for left, right in equal.items()), also])

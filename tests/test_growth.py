@@ -47,6 +47,7 @@ SMALL_IN_EVERY_STAGE = [
 SMALL_WITHOUT_BROADCASTS = [
     "eligibility_spells",
     "statistics_history",
+    "cohort_retention",
 ]
 
 
@@ -304,3 +305,17 @@ def test_too_many_actors_are_not_broadcast_however_well_they_compress(
     monkeypatch.setattr(skew, "ROWS_PER_BROADCAST", 100)
     assert not broadcasts_on(actors_of(compact_log.accounts, compact_log), "user_id")
     checked_work(spark, "statistics_history", crowded_dir)
+
+
+def test_a_join_in_small_tasks_shuffles_each_side_once(spark, configure, as_if_large):
+    configure({"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism + 10)})
+    table = spark.range(20_000).selectExpr("id", "id + 1 AS key")
+    lookup = spark.range(20_000).selectExpr("id + 2 AS key")
+    joined = skew.HotKeys(table, "id", ["key"]).join(table, lookup, "key", small_tasks=True)
+    # A branch that proves empty makes Spark plan the join anew.
+    nothing = spark.range(1).where("hash(id) = 0")
+    for _ in range(5):
+        nothing = nothing.groupBy("id").count().selectExpr("count AS id")
+    with metered(spark) as work:
+        assert values(joined.select("id").union(nothing), "id") == list(range(1, 20_000))
+    assert work.shuffled == 40_000
